@@ -276,3 +276,9 @@ _FAILED_SQL = ", ".join(
 TRIP_QUARANTINE_SQL = f"""
 SELECT *, list_filter([{_FAILED_SQL}], lambda x: x IS NOT NULL) AS failed
 FROM trip_records WHERE NOT coalesce({_KEPT}, false)"""
+
+DETAIL_SINK_SQL = f"""
+SELECT * EXCLUDE (pickup_year, pickup_month), pickup_year, pickup_month FROM ({ENRICH_TRIPS_SQL})"""
+
+HOURLY_SINK_SQL = f"""
+SELECT * EXCLUDE (pickup_year, pickup_month), pickup_year, pickup_month FROM ({HOURLY_STATS_SQL})"""
