@@ -21,9 +21,9 @@ TEXT_FIELDS = ("title", "director", "description")
 KEYWORD_FIELDS = ("genre", "title.keyword", "director.keyword")
 
 
-def _field_values(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id") -> DataFrame:
+def _field_values(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id", carry: tuple[str, ...] = ()) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
-    return docs.select(key, F.inline(pairs))
+    return docs.select(key, *carry, F.inline(pairs))
 
 
 def field_tokens(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id") -> DataFrame:
@@ -32,12 +32,17 @@ def field_tokens(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id") -> DataF
     return vals.select(key, "field", tokens(F.col("value")).alias("tokens"))
 
 
-def text_postings(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id") -> DataFrame:
-    """One row per document, text field and distinct token, with tf and dl."""
-    toks = field_tokens(docs, fields, key).withColumn("dl", F.size("tokens").cast("bigint"))
-    exploded = toks.select(key, "field", "dl", F.explode("tokens").alias("term"))
-    return exploded.groupBy("field", "term", key, "dl").agg(F.count(F.lit(1)).alias("tf")).select(
-        "field", "term", key, "tf", "dl"
+def text_postings(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document, text field and distinct token, with tf and dl.
+
+    ``carry`` names per-document columns kept alongside the key.
+    """
+    vals = _field_values(docs.select(key, *carry, *fields), fields, key, carry).filter(F.col("value").isNotNull())
+    toks = vals.select(key, *carry, "field", tokens(F.col("value")).alias("tokens"))
+    toks = toks.withColumn("dl", F.size("tokens").cast("bigint"))
+    exploded = toks.select(key, *carry, "field", "dl", F.explode("tokens").alias("term"))
+    return exploded.groupBy("field", "term", key, "dl", *carry).agg(F.count(F.lit(1)).alias("tf")).select(
+        "field", "term", key, "tf", "dl", *carry
     )
 
 

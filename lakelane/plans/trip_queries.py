@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakelane.functions import trips as T
 from lakelane.operators import trips as ops
-from lakelane.plans import trip_etl
+from lakelane.plans import incremental, trip_etl
 from lakelane.session import fresh_dir
 from lakelane.sources import sinks
 from lakelane.sources.tables import read_table, read_trips
@@ -89,7 +89,8 @@ def increment_rows(
     if landed_before is not None:
         files = files.filter(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
     trips = read_trips(spark, folder, dataset)
-    return trips.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_semi")
+    listed = trips.join(files.select(F.col("file_key").alias("source_file")), "source_file", "left_semi")
+    return listed.select(*trips.columns)
 
 
 def touched_months(spark: SparkSession, folder: str, cutoff: str = "2024-03-01 00:00:00") -> DataFrame:
@@ -282,3 +283,50 @@ SELECT * EXCLUDE (pickup_year, pickup_month), pickup_year, pickup_month FROM ({E
 
 HOURLY_SINK_SQL = f"""
 SELECT * EXCLUDE (pickup_year, pickup_month), pickup_year, pickup_month FROM ({HOURLY_STATS_SQL})"""
+
+
+CUTOFF = "2024-03-01 00:00:00"
+
+
+def _split_at_cutoff(spark: SparkSession, folder: str, cutoff: str):
+    """Detail and hourly tables built from files landed before ``cutoff``, and the later rows."""
+    target = fresh_dir(spark, "increment")
+    detail_path, hourly_path = f"{target}/detailed", f"{target}/hourly_stats"
+    before = increment_rows(spark, folder, landed_before=cutoff)
+    trip_etl.write_detail(ops.enrich(before), detail_path)
+    trip_etl.write_hourly(trip_etl.hourly_from_written_detail(spark, detail_path), hourly_path)
+    return detail_path, hourly_path, increment_rows(spark, folder, landed_from=cutoff)
+
+
+def hourly_stats_upsert(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Merge files landed from ``cutoff`` on into an hourly table of the earlier files."""
+    detail_path, hourly_path, later = _split_at_cutoff(spark, folder, cutoff)
+    incremental.apply_increment(spark, later, detail_path, hourly_path)
+    return spark.read.parquet(hourly_path).select(*ops.HOURLY_COLUMNS)
+
+
+def detail_month_replace(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Rewrite the detail months touched by files landed from ``cutoff`` on."""
+    detail_path, hourly_path, later = _split_at_cutoff(spark, folder, cutoff)
+    incremental.apply_increment(spark, later, detail_path, hourly_path)
+    return trip_etl.read_detail(spark, detail_path)
+
+
+def listed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return increment_rows(spark, folder)
+
+
+HOURLY_STATS_UPSERT_SQL = hourly_sql(
+    "(SELECT * FROM trip_records WHERE source_file IN "
+    "(SELECT file_key FROM trip_files WHERE dataset = 'trip_records'))"
+)
+
+DETAIL_MONTH_REPLACE_SQL = f"""
+SELECT * EXCLUDE (pickup_year, pickup_month), pickup_year, pickup_month FROM ({ENRICH_TRIPS_SQL.replace(
+    "FROM trip_records WHERE",
+    "FROM trip_records WHERE source_file IN (SELECT file_key FROM trip_files WHERE dataset = 'trip_records') AND",
+)})"""
+
+LISTED_TRIPS_SQL = """
+SELECT * FROM trip_records
+WHERE source_file IN (SELECT file_key FROM trip_files WHERE dataset = 'trip_records')"""
