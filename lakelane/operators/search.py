@@ -58,9 +58,15 @@ def normalize_requests(requests: DataFrame, with_filters: bool = False) -> DataF
 
 
 def distinct_queries(requests: DataFrame, with_filters: bool = False) -> DataFrame:
-    """One row per query key with the largest k asked for it."""
+    """One row per query key with the largest k asked for it and a compact id.
+
+    ``qid`` is unique (``monotonically_increasing_id``) and is fixed by a
+    checkpoint, so later joins and aggregates key on one long instead of the
+    digest. The table holds one row per distinct query, a fraction of the log.
+    """
     cols = ["qkey", "field", "terms"] + (list(FILTER_COLUMNS) if with_filters else [])
-    return requests.groupBy(*cols).agg(F.max("k").alias("kmax"))
+    grouped = requests.groupBy(*cols).agg(F.max("k").alias("kmax"))
+    return grouped.withColumn("qid", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
 def bm25_scores(
@@ -68,33 +74,34 @@ def bm25_scores(
     postings: DataFrame,
     stats: DataFrame,
     term_stats: DataFrame,
-    carry: tuple[str, ...] = (),
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """``(qkey, *carry, _id, score)`` for every document holding a query term.
+    """``(qid, _id, score)`` for every document holding a query term.
 
-    ``queries`` has ``qkey``, ``field``, ``terms`` and the ``carry`` columns;
-    ``stats`` is the per-field statistics table (one row per text field, so
-    broadcasting it is bounded); ``term_stats`` has ``df`` per field and term.
+    ``queries`` has ``qid``, ``field`` and ``terms``; ``stats`` is the
+    per-field statistics table (one row per text field, so broadcasting it is
+    bounded); ``term_stats`` has ``df`` per field and term. The idf and the
+    field's average length are attached to each query term before the join,
+    so each posting pair only adds its term-frequency part.
     """
-    qterms = queries.select("qkey", *carry, "field", F.explode("terms").alias("term"))
+    qterms = queries.select("qid", "field", F.explode("terms").alias("term"))
     qterms = qterms.join(term_stats.select("field", "term", "df"), ["field", "term"])
     qterms = qterms.join(
         F.broadcast(stats.select("field", F.col("n_docs").alias("N"), F.col("n_tokens").alias("T"))), "field"
     )
+    n = F.col("N").cast("double")
+    idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    qterms = qterms.select("qid", "field", "term", idf.alias("idf"), (F.col("T").cast("double") / n).alias("avgdl"))
     salted_q = qterms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted_p = postings.select("field", "term", "_id", "tf", "dl").withColumn(
         "_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int")
     )
     pairs = salted_q.join(salted_p, ["field", "term", "_salt"])
-    n = F.col("N").cast("double")
-    avgdl = F.col("T").cast("double") / n
-    idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("tf").cast("double")
-    norm = tf + K1 * (1.0 - B + B * F.col("dl").cast("double") / avgdl)
-    part = idf * tf * (K1 + 1.0) / norm
-    scored = pairs.groupBy("qkey", *carry, "_id").agg(F.sum(part).alias("_raw"))
-    return scored.select("qkey", *carry, "_id", F.round("_raw", SCORE_DECIMALS).alias("score"))
+    norm = tf + K1 * (1.0 - B + B * F.col("dl").cast("double") / F.col("avgdl"))
+    part = F.col("idf") * tf * (K1 + 1.0) / norm
+    scored = pairs.groupBy("qid", "_id").agg(F.sum(part).alias("_raw"))
+    return scored.select("qid", "_id", F.round("_raw", SCORE_DECIMALS).alias("score"))
 
 
 def top_hits(scores: DataFrame, kmax_bound: int, k_col: str = "kmax") -> DataFrame:
@@ -103,7 +110,7 @@ def top_hits(scores: DataFrame, kmax_bound: int, k_col: str = "kmax") -> DataFra
     ``kmax_bound`` is a literal upper bound on k, which lets Spark cut each
     query's candidates to that many rows per task before the shuffle.
     """
-    w = Window.partitionBy("qkey").orderBy(F.col("score").desc(), F.col("_id").asc())
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("_id").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(kmax_bound))
     return ranked.filter(F.col("rank") <= F.col(k_col)).withColumn("rank", F.col("rank").cast("int"))
 
@@ -114,13 +121,13 @@ def fan_out(requests: DataFrame, hits: DataFrame, salts: int = DEFAULT_SALTS) ->
     Requests are salted by id and the (at most k per query) hits replicated
     per salt, so a query asked by a large share of requests is spread out.
     """
-    req = requests.select("request_id", "qkey", F.col("k").alias("_k")).withColumn(
+    req = requests.select("request_id", "qid", F.col("k").alias("_k")).withColumn(
         "_salt", F.pmod(F.col("request_id"), F.lit(salts)).cast("int")
     )
-    rep = hits.select("qkey", "rank", "_id", "score").withColumn(
+    rep = hits.select("qid", "rank", "_id", "score").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
-    joined = req.join(rep, ["qkey", "_salt"])
+    joined = req.join(rep, ["qid", "_salt"])
     return joined.filter(F.col("rank") <= F.col("_k")).select("request_id", "rank", "_id", "score")
 
 
@@ -151,20 +158,22 @@ def answer_requests(
     queries = distinct_queries(reqs, with_filters)
     if kmax_bound is None:
         # One scalar: the largest k asked. It bounds the per-task group limit.
-        kmax_bound = int(requests.agg(F.max("k")).first()[0] or 0)
+        kmax_bound = int(queries.agg(F.max("kmax")).first()[0] or 0)
+    keyed = reqs.join(queries.select("qkey", "qid"), "qkey")
     if kmax_bound <= 0:
-        return reqs.select(
+        return keyed.select(
             "request_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("_id"), F.lit(0.0).alias("score")
         ).limit(0)
-    carry = ("kmax",) + (FILTER_COLUMNS if with_filters else ())
-    scores = bm25_scores(queries, postings, stats, term_stats, carry=carry, salts=salts)
+    scores = bm25_scores(queries, postings, stats, term_stats, salts=salts)
+    carry = ["qid", "kmax"] + (list(FILTER_COLUMNS) if with_filters else [])
+    scores = scores.join(queries.select(*carry), "qid")
     if with_filters:
         doc_cols = docs.select(
             "_id", F.col("genre").alias("d_genre"), F.col("year").alias("d_year"), F.col("rating").alias("d_rating")
         )
         scores = scores.join(doc_cols, "_id").filter(passes_filters())
     hits = top_hits(scores, kmax_bound)
-    return fan_out(reqs, hits, salts)
+    return fan_out(keyed, hits, salts)
 
 
 def match(

@@ -181,3 +181,40 @@ def busiest_hours(hourly: DataFrame, k: int = 10) -> DataFrame:
     keyed = hourly.filter(F.col("pickup_year").isNotNull())
     order = [F.col("total_revenue").desc_nulls_last()] + [F.col(c).asc() for c in T.HOUR_KEYS]
     return ranked_top(keyed, order, k)
+
+
+def pickup_zone_stats(trips: DataFrame) -> DataFrame:
+    """Per pickup zone, over kept trips: trips, revenue, mean fare and mean distance.
+
+    A zone holding a large share of all trips only grows the map-side partial
+    aggregates; the shuffle carries one row per zone and task.
+    """
+    kept = clean(trips.select("pulocationid", "vendorid", "passenger_count", "trip_distance", "fare_amount", "total_amount"))
+    aggs = (
+        T.exact_sum_parts("trip_distance", "dist")
+        + T.exact_sum_parts("fare_amount", "fare")
+        + T.exact_sum_parts("total_amount", "rev")
+        + [F.count(F.lit(1)).alias("trips")]
+    )
+    return kept.groupBy("pulocationid").agg(*aggs).select(
+        "pulocationid",
+        "trips",
+        T.exact_sum("rev").alias("total_revenue"),
+        T.exact_mean("fare").alias("avg_fare"),
+        T.exact_mean("dist").alias("avg_distance"),
+    )
+
+
+def duplicate_report(trips: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Per landed file: rows, distinct rows and rows that repeat an earlier identical row.
+
+    Rows are compared on every column (NULLs and NaNs compare equal here).
+    Identical rows are counted by a grouped aggregate on the whole row, so no
+    file's rows are gathered in one task.
+    """
+    per_row = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy(file_col).agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"),
+    )

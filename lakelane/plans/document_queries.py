@@ -29,12 +29,16 @@ def landings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class LoadedIndex:
-    """Index tables of the current landings, built lazily over one checkpoint."""
+    """Index tables of the current landings.
+
+    Typed elements and text postings are materialized once (checkpointed to
+    the shared folder); the other tables are derived lazily from them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.mapped = D.mapped_current(landings(spark, folder)).checkpoint(eager=True)
         self.documents = D.documents_of(self.mapped)
-        self.postings = I.text_postings(self.documents)
+        self.postings = I.text_postings(self.documents).checkpoint(eager=True)
         self.keywords = I.keyword_postings(self.documents)
         self.stats = I.field_stats(self.documents)
         self.term_stats = I.term_statistics(self.postings)

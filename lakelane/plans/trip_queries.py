@@ -75,6 +75,14 @@ def file_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ops.file_row_audit(read_table(spark, folder, "trip_files"), read_trips(spark, folder))
 
 
+def pickup_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.pickup_zone_stats(read_trips(spark, folder))
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.duplicate_report(read_trips(spark, folder))
+
+
 def increment_rows(
     spark: SparkSession, folder: str, landed_from=None, landed_before=None, dataset: str = "trip_records"
 ) -> DataFrame:
@@ -330,3 +338,21 @@ SELECT * EXCLUDE (pickup_year, pickup_month), pickup_year, pickup_month FROM ({E
 LISTED_TRIPS_SQL = """
 SELECT * FROM trip_records
 WHERE source_file IN (SELECT file_key FROM trip_files WHERE dataset = 'trip_records')"""
+
+PICKUP_ZONE_STATS_SQL = f"""
+SELECT pulocationid, count(*) AS trips, {_exact_sum_sql('total_amount')} AS total_revenue,
+       {_exact_mean_sql('fare_amount')} AS avg_fare, {_exact_mean_sql('trip_distance')} AS avg_distance
+FROM trip_records WHERE {_KEPT} GROUP BY pulocationid"""
+
+# Columns of the landed trip table, in file order.
+TRIP_RECORD_COLUMNS = (
+    "vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, ratecodeid, "
+    "store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount, extra, mta_tax, tip_amount, "
+    "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, year, month, source_file"
+)
+
+DUPLICATE_REPORT_SQL = f"""
+WITH g AS (SELECT source_file, count(*) AS n FROM trip_records GROUP BY {TRIP_RECORD_COLUMNS})
+SELECT source_file, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(n - 1) AS BIGINT) AS repeated_rows
+FROM g GROUP BY source_file"""

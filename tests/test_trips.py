@@ -32,6 +32,8 @@ WITH_SQL = [
     (Q.trip_etl_job, Q.HOURLY_STATS_SQL),
     (Q.hourly_stats_upsert, Q.HOURLY_STATS_UPSERT_SQL),
     (Q.detail_month_replace, Q.DETAIL_MONTH_REPLACE_SQL),
+    (Q.pickup_zone_stats, Q.PICKUP_ZONE_STATS_SQL),
+    (Q.duplicate_report, Q.DUPLICATE_REPORT_SQL),
     (Q.csv_sink, "SELECT * FROM trip_records"),
     (Q.parquet_sink, "SELECT * FROM trip_records"),
 ]
