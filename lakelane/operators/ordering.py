@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelane.session import materialize
+
 
 def running_offsets(
     df: DataFrame,
@@ -23,16 +25,16 @@ def running_offsets(
     """Add ``out``: the sum of ``value`` over all rows that come before each row.
 
     Rows are ordered by ``order_by``, which must be unique per row. The
-    range-partitioned rows are checkpointed so that partition ids and totals
-    come from one and the same partitioning.
+    range-partitioned rows are written once to the shared folder so that
+    partition ids and totals come from one and the same partitioning.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(max(1, n_parts), *order_by)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "ranges")
     before = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum(value).alias("_total"))

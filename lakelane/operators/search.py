@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lakelane.functions.text import distinct_tokens
 from lakelane.operators.index import TEXT_FIELDS
 from lakelane.operators.trips import ranked_top
+from lakelane.session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -61,12 +62,13 @@ def distinct_queries(requests: DataFrame, with_filters: bool = False) -> DataFra
     """One row per query key with the largest k asked for it and a compact id.
 
     ``qid`` is unique (``monotonically_increasing_id``) and is fixed by a
-    checkpoint, so later joins and aggregates key on one long instead of the
+    single write to the shared folder, so later joins and aggregates key on one
+    long instead of the
     digest. The table holds one row per distinct query, a fraction of the log.
     """
     cols = ["qkey", "field", "terms"] + (list(FILTER_COLUMNS) if with_filters else [])
     grouped = requests.groupBy(*cols).agg(F.max("k").alias("kmax"))
-    return grouped.withColumn("qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return materialize(grouped.withColumn("qid", F.monotonically_increasing_id()), "queries")
 
 
 def bm25_scores(

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``movie_batches.parquet``
 (and ``search_requests.parquet``) and returns a DataFrame. Index-backed
-queries type and number the current landings once, checkpoint that to the
+queries type and number the current landings once, write that to the
 shared folder, and derive the index tables from it.
 """
 
@@ -16,7 +16,7 @@ from lakelane.operators import documents as D
 from lakelane.operators import index as I
 from lakelane.operators import search as S
 from lakelane.plans import document_load as L
-from lakelane.session import fresh_dir
+from lakelane.session import fresh_dir, materialize
 from lakelane.sources.json_arrays import read_json_arrays, write_json_arrays
 from lakelane.sources.tables import read_table
 
@@ -31,14 +31,14 @@ def landings(spark: SparkSession, folder: str) -> DataFrame:
 class LoadedIndex:
     """Index tables of the current landings.
 
-    Typed elements and text postings are materialized once (checkpointed to
-    the shared folder); the other tables are derived lazily from them.
+    Typed elements and text postings are written once to the shared folder;
+    the other tables are derived lazily from them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.mapped = D.mapped_current(landings(spark, folder)).checkpoint(eager=True)
+        self.mapped = materialize(D.mapped_current(landings(spark, folder)), "typed-elements")
         self.documents = D.documents_of(self.mapped)
-        self.postings = I.text_postings(self.documents).checkpoint(eager=True)
+        self.postings = materialize(I.text_postings(self.documents), "text-postings")
         self.keywords = I.keyword_postings(self.documents)
         self.stats = I.field_stats(self.documents)
         self.term_stats = I.term_statistics(self.postings)
@@ -101,7 +101,7 @@ def replace_index(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "replace_index")
     all_landings = landings(spark, folder)
     superseded = all_landings.join(D.latest_landings(all_landings).select("batch_id"), "batch_id", "left_anti")
-    L.publish(spark, L.build_index(D.mapped_current(superseded).checkpoint(eager=True)), root)
+    L.publish(spark, L.build_index(materialize(D.mapped_current(superseded), "typed-elements")), root)
     L.load_documents(spark, all_landings, root)
     current = L.open_index(spark, root)
     parts = [current[name].select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name in L.INDEX_TABLES]

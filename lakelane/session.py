@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +41,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet file holding table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (a checkpoint of an unpersisted plan computes it twice), keeps
+    column pruning and statistics for later reads, and survives the loss of
+    any executor. Values computed per row, such as generated ids, are fixed
+    by the write.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -10,7 +10,9 @@ nothing.
 The documents table and its text postings are partitioned into key buckets
 (a hash of ``object_key``); a micro-batch rewrites only the buckets its
 landings touch, and the postings of those buckets are rebuilt from the
-merged documents, so they always follow replaced documents.
+merged documents, so they always follow replaced documents. Writes carry a
+rebalance hint on the bucket, so adaptive execution sizes the files and
+splits a bucket that holds a very large object.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from lakelane.functions import mapping as M
 from lakelane.operators import documents as D
 from lakelane.operators import index as I
 from lakelane.plans.incremental import path_exists
+from lakelane.session import materialize
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -32,7 +35,9 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-DEFAULT_BUCKETS = 64
+# Key buckets of the document store; a micro-batch rewrites the buckets it touches,
+# so more buckets mean smaller rewrites for batches that touch few object keys.
+DEFAULT_BUCKETS = 16
 STORE_COLUMNS = ("object_key", "position", "landed_at", "batch_id", *M.MAPPED_FIELDS, "_source")
 
 
@@ -48,11 +53,14 @@ def merge_landings(
     spark: SparkSession, landings: DataFrame, documents_path: str, postings_path: str, buckets: int
 ) -> None:
     """Upsert one batch of landings into the documents and postings tables."""
-    mapped = D.map_elements(D.elements(landings, keep=("batch_id", "object_key", "landed_at")))
-    incoming = D.latest_documents(mapped).withColumn("key_bucket", key_bucket(buckets))
-    touched = [r[0] for r in incoming.select("key_bucket").distinct().collect()]
+    # Buckets of the landed object keys (at most ``buckets`` values), found
+    # without parsing bodies; a bucket whose elements are all rejected is
+    # rewritten unchanged.
+    touched = [r[0] for r in landings.select(key_bucket(buckets).alias("b")).distinct().collect()]
     if not touched:
         return
+    mapped = D.map_elements(D.elements(landings, keep=("batch_id", "object_key", "landed_at")))
+    incoming = D.latest_documents(mapped).withColumn("key_bucket", key_bucket(buckets))
     rows = incoming.select(*STORE_COLUMNS, "key_bucket")
     if path_exists(spark, documents_path):
         earlier = spark.read.parquet(documents_path).filter(F.col("key_bucket").isin(touched))
@@ -62,16 +70,19 @@ def merge_landings(
     best = rows.groupBy("key_bucket", "object_key", "position").agg(F.max_by(payload, order).alias("_d"))
     merged = best.select(
         "object_key", "position", *[F.col(f"_d.{c}").alias(c) for c in STORE_COLUMNS[2:]], "key_bucket"
-    ).checkpoint(eager=True)
+    )
+    merged = materialize(merged, "document-buckets")
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "key_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("key_bucket")
         .parquet(documents_path)
     )
     postings = I.text_postings(merged.withColumn("doc_key", doc_key()), key="doc_key", carry=("key_bucket",))
     (
-        postings.write.mode("overwrite")
+        postings.hint("rebalance", "key_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("key_bucket")
         .parquet(postings_path)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lakelane.functions import trips as TR
 from lakelane.operators import trips as ops
 from lakelane.plans import incremental, trip_etl
+from lakelane.session import materialize
 from lakelane.sources.lake import PARTITION_COLUMNS
 
 
@@ -106,7 +107,7 @@ def merge_hours(spark: SparkSession, updated: DataFrame, hourly_path: str) -> No
         cond = [earlier[k].eqNullSafe(updated[k]) for k in TR.HOUR_KEYS]
         kept = earlier.join(updated, cond, "left_anti").select(*ops.HOURLY_COLUMNS)
         rows = kept.unionByName(updated.select(*ops.HOURLY_COLUMNS))
-    trip_etl.write_hourly(rows.checkpoint(eager=True), hourly_path, replace="touched")
+    trip_etl.write_hourly(materialize(rows, "hourly-months"), hourly_path, replace="touched")
 
 
 def run_streaming_hourly(
