@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from lakelane.session import materialize
 
+# Inputs up to this many rows are totalled in one ordered window.
+SINGLE_TASK_ROWS = 100_000
+
 
 def running_offsets(
     df: DataFrame,
@@ -24,11 +27,18 @@ def running_offsets(
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows that come before each row.
 
-    Rows are ordered by ``order_by``, which must be unique per row. The
+    Rows are ordered by ``order_by``, which must be unique per row. Small
+    inputs (at most ``SINGLE_TASK_ROWS`` rows, checked by a count) use one
+    ordered window. Otherwise the
     range-partitioned rows are written once to the shared folder so that
     partition ids and totals come from one and the same partitioning.
     """
     spark = df.sparkSession
+    if df.count() <= SINGLE_TASK_ROWS:
+        # Size checked: few enough rows (one per landed file, say) for one
+        # ordered window, which skips the range sampling and the extra write.
+        before_all = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(before_all), F.lit(0)).cast("bigint"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(max(1, n_parts), *order_by)

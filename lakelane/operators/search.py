@@ -11,8 +11,9 @@ Batches of requests are answered together:
 
 - equal requests (same field, distinct query terms and filters) are scored
   once and the answer is fanned out to each request id;
-- the join of query terms with postings is salted by document id, so a very
-  common term is spread over several tasks;
+- the query terms are broadcast to the postings scan when their count is
+  below a fixed bound (no posting moves); above it the join is shuffled on
+  (field, term, salt), the salt spreading a very common term over tasks;
 - top-k per query uses ``row_number() <= k`` with a literal bound, which Spark
   plans as a per-task group limit before the shuffle, so a query hitting most
   documents sends at most k rows per task to the final ranking.
@@ -32,6 +33,9 @@ K1 = 1.2
 B = 0.75
 SCORE_DECIMALS = 6
 DEFAULT_SALTS = 8
+# Largest number of (query, term) rows broadcast to the postings scan; a row
+# is under 100 bytes, so the broadcast stays within a few tens of megabytes.
+BROADCAST_QUERY_TERMS = 250_000
 
 FILTER_COLUMNS = ("genre", "year_from", "year_to", "min_rating")
 
@@ -94,11 +98,18 @@ def bm25_scores(
     n = F.col("N").cast("double")
     idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     qterms = qterms.select("qid", "field", "term", idf.alias("idf"), (F.col("T").cast("double") / n).alias("avgdl"))
-    salted_q = qterms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_p = postings.select("field", "term", "_id", "tf", "dl").withColumn(
-        "_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int")
-    )
-    pairs = salted_q.join(salted_p, ["field", "term", "_salt"])
+    qterms = materialize(qterms, "query-terms")
+    posting_cols = postings.select("field", "term", "_id", "tf", "dl")
+    if qterms.count() <= BROADCAST_QUERY_TERMS:
+        # Size checked: the query side is broadcast and postings stay where
+        # they are, so no posting is shuffled and a common term costs nothing extra.
+        pairs = posting_cols.join(F.broadcast(qterms), ["field", "term"])
+    else:
+        # Too many query terms to broadcast: shuffle both sides on
+        # (field, term, salt), building hash tables on the query side.
+        salted_q = qterms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted_p = posting_cols.withColumn("_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int"))
+        pairs = salted_p.join(salted_q.hint("shuffle_hash"), ["field", "term", "_salt"])
     tf = F.col("tf").cast("double")
     norm = tf + K1 * (1.0 - B + B * F.col("dl").cast("double") / F.col("avgdl"))
     part = F.col("idf") * tf * (K1 + 1.0) / norm

@@ -8,6 +8,8 @@ shared folder, and derive the index tables from it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,16 @@ def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
     return D.upsert_documents(landings(spark, folder))
 
 
+def _database() -> str:
+    return f"movies_{uuid.uuid4().hex[:10]}"
+
+
 def document_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the loader into a fresh index folder; return the published documents."""
+    """Run the loader into a fresh index folder; return the published documents by name."""
     root = fresh_dir(spark, "document_load")
-    report = L.load_documents(spark, landings(spark, folder), root)
-    return spark.read.parquet(f"{report.version_path}/documents")
+    database = _database()
+    L.load_documents(spark, landings(spark, folder), root, database)
+    return spark.table(f"{database}.documents")
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,12 +106,15 @@ def replace_index(spark: SparkSession, folder: str) -> DataFrame:
     Returns the size of each table of the index that is current afterwards.
     """
     root = fresh_dir(spark, "replace_index")
+    database = _database()
     all_landings = landings(spark, folder)
     superseded = all_landings.join(D.latest_landings(all_landings).select("batch_id"), "batch_id", "left_anti")
-    L.publish(spark, L.build_index(materialize(D.mapped_current(superseded), "typed-elements")), root)
-    L.load_documents(spark, all_landings, root)
-    current = L.open_index(spark, root)
-    parts = [current[name].select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name in L.INDEX_TABLES]
+    L.publish(spark, L.build_index(materialize(D.mapped_current(superseded), "typed-elements")), root, database)
+    L.load_documents(spark, all_landings, root, database)
+    parts = [
+        spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name in L.INDEX_TABLES
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
