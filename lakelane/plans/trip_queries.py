@@ -146,7 +146,7 @@ def trip_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.select(*ops.HOURLY_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) stating what the trip queries return, used by
+# Result SQL (DuckDB dialect) stating what the trip queries return, used by
 # the tests as an independent second implementation. Ratios round half up on
 # the shortest decimal form (text, then decimal); money sums are exact
 # decimal sums, with NaN carried through.

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-import movie_reference as R
+import movie_rules as R
 from lakelane.operators import documents as D
 from lakelane.plans import document_queries as Q
 
