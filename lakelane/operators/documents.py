@@ -77,18 +77,32 @@ def current_landings(landings: DataFrame) -> DataFrame:
     return landings.join(ids, "batch_id", "left_semi")
 
 
-def numbered_elements(current: DataFrame) -> DataFrame:
+def landing_counts(current: DataFrame) -> DataFrame:
+    """One row per landing: ``batch_id``, ``object_key``, element count ``_n``
+    and ``is_array`` (false when the body is not a JSON array)."""
+    arr = parsed_array("body")
+    return current.select(
+        "batch_id",
+        "object_key",
+        F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint").alias("_n"),
+        arr.isNotNull().alias("is_array"),
+    )
+
+
+def numbered_elements(current: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Elements of current landings with ``_id``.
 
     Keys are ordered by ``object_key`` (byte order); an element's id is the
     number of elements of all earlier keys plus its position, so rejected
     elements use up their ids and ids run from 1 without gaps. Per-landing
-    offsets come from a distributed running total and are joined back by
-    ``batch_id`` (one row per landing).
+    offsets come from a running total over ``counts`` (see
+    :func:`landing_counts`; computed here when not given) and are joined back
+    by ``batch_id`` (one row per landing).
     """
     elems = elements(current)
-    counts = current.select("batch_id", "object_key", element_count("body").alias("_n"))
-    offsets = running_offsets(counts, ["object_key"], "_n", out="_offset").select("batch_id", "_offset")
+    counts = landing_counts(current) if counts is None else counts
+    offsets = running_offsets(counts.select("batch_id", "object_key", "_n"), ["object_key"], "_n", out="_offset")
+    offsets = offsets.select("batch_id", "_offset")
     return elems.join(offsets, "batch_id").select(
         (F.col("_offset") + F.col("position")).cast("bigint").alias("_id"),
         "batch_id",
@@ -102,7 +116,7 @@ def assign_ids(landings: DataFrame) -> DataFrame:
     return numbered_elements(current_landings(landings)).select("_id", "object_key", "position")
 
 
-def mapped_current(landings: DataFrame, already_current: bool = False) -> DataFrame:
+def mapped_current(landings: DataFrame, already_current: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Numbered, typed elements of the current landings, rejected ones included.
 
     Columns: ``_id``, ``batch_id``, ``object_key``, ``position``, ``rejected``,
@@ -111,7 +125,7 @@ def mapped_current(landings: DataFrame, already_current: bool = False) -> DataFr
     so the frame can be checkpointed or written as is.
     """
     current = landings if already_current else current_landings(landings)
-    mapped = map_elements(numbered_elements(current))
+    mapped = map_elements(numbered_elements(current, counts))
     return mapped.select(
         "_id",
         "batch_id",
