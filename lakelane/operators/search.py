@@ -36,6 +36,12 @@ DEFAULT_SALTS = 8
 # Largest number of (query, term) rows broadcast to the postings scan; a row
 # is under 100 bytes, so the broadcast stays within a few tens of megabytes.
 BROADCAST_QUERY_TERMS = 250_000
+# Postings kept per term to bound each query's k-th best score from below.
+IMPACT_DEPTH = 100
+# Scores are rounded to six decimals; pruning keeps this much slack.
+PRUNE_MARGIN = 2e-6
+# Postings of all query terms above which the work is bounded first.
+PRUNE_MIN_PAIRS = 20_000_000
 
 FILTER_COLUMNS = ("genre", "year_from", "year_to", "min_rating")
 
@@ -75,20 +81,12 @@ def distinct_queries(requests: DataFrame, with_filters: bool = False) -> DataFra
     return materialize(grouped.withColumn("qid", F.monotonically_increasing_id()), "queries")
 
 
-def bm25_scores(
-    queries: DataFrame,
-    postings: DataFrame,
-    stats: DataFrame,
-    term_stats: DataFrame,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """``(qid, _id, score)`` for every document holding a query term.
+def query_terms(queries: DataFrame, stats: DataFrame, term_stats: DataFrame) -> DataFrame:
+    """``(qid, field, term, idf, avgdl)`` for every indexed term of every query.
 
-    ``queries`` has ``qid``, ``field`` and ``terms``; ``stats`` is the
-    per-field statistics table (one row per text field, so broadcasting it is
-    bounded); ``term_stats`` has ``df`` per field and term. The idf and the
-    field's average length are attached to each query term before the join,
-    so each posting pair only adds its term-frequency part.
+    ``stats`` is the per-field statistics table (one row per text field, so
+    broadcasting it is bounded); ``term_stats`` has ``df`` per field and term.
+    Written once, since its size decides how it is joined to the postings.
     """
     qterms = queries.select("qid", "field", F.explode("terms").alias("term"))
     qterms = qterms.join(term_stats.select("field", "term", "df"), ["field", "term"])
@@ -97,26 +95,140 @@ def bm25_scores(
     )
     n = F.col("N").cast("double")
     idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    qterms = qterms.select("qid", "field", "term", idf.alias("idf"), (F.col("T").cast("double") / n).alias("avgdl"))
-    qterms = materialize(qterms, "query-terms")
+    qterms = qterms.select(
+        "qid", "field", "term", "df", idf.alias("idf"), (F.col("T").cast("double") / n).alias("avgdl")
+    )
+    return materialize(qterms, "query-terms")
+
+
+def _posting_pairs(qterms: DataFrame, postings: DataFrame, salts: int) -> DataFrame:
+    """Every posting of every query term: query-term columns plus ``_id``, ``tf``, ``dl``."""
     posting_cols = postings.select("field", "term", "_id", "tf", "dl")
+    qterms = qterms.select("qid", "field", "term", "idf", "avgdl")
     if qterms.count() <= BROADCAST_QUERY_TERMS:
         # Size checked: the query side is broadcast and postings stay where
         # they are, so no posting is shuffled and a common term costs nothing extra.
-        pairs = posting_cols.join(F.broadcast(qterms), ["field", "term"])
-    else:
-        # Too many query terms to broadcast: shuffle both sides on
-        # (field, term, salt), building hash tables on the query side.
-        salted_q = qterms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted_p = posting_cols.withColumn("_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int"))
-        pairs = salted_p.join(salted_q.hint("shuffle_hash"), ["field", "term", "_salt"])
-    tf = F.col("tf").cast("double")
-    norm = tf + K1 * (1.0 - B + B * F.col("dl").cast("double") / F.col("avgdl"))
-    part = F.col("idf") * tf * (K1 + 1.0) / norm
+        return posting_cols.join(F.broadcast(qterms), ["field", "term"])
+    # Too many query terms to broadcast: shuffle both sides on
+    # (field, term, salt), building hash tables on the query side.
+    salted_q = qterms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_p = posting_cols.withColumn("_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int"))
+    return salted_p.join(salted_q.hint("shuffle_hash"), ["field", "term", "_salt"]).drop("_salt")
+
+
+def _tf_part(tf: Column, dl: Column, avgdl: Column) -> Column:
+    """The term-frequency factor of BM25 (times idf gives a term's contribution)."""
+    t = tf.cast("double")
+    return t * (K1 + 1.0) / (t + K1 * (1.0 - B + B * dl.cast("double") / avgdl))
+
+
+def _sum_scores(pairs: DataFrame) -> DataFrame:
+    part = F.col("idf") * _tf_part(F.col("tf"), F.col("dl"), F.col("avgdl"))
     scored = pairs.groupBy("qid", "_id").agg(F.sum(part).alias("_raw"))
     return scored.select("qid", "_id", F.round("_raw", SCORE_DECIMALS).alias("score"))
 
 
+def bm25_scores(
+    queries: DataFrame,
+    postings: DataFrame,
+    stats: DataFrame,
+    term_stats: DataFrame,
+    salts: int = DEFAULT_SALTS,
+    qterms: DataFrame | None = None,
+) -> DataFrame:
+    """``(qid, _id, score)`` for every document holding a query term (exhaustive).
+
+    ``queries`` has ``qid``, ``field`` and ``terms``. The idf and the field's
+    average length are attached to each query term before the join, so each
+    posting pair only adds its term-frequency part.
+    """
+    qterms = query_terms(queries, stats, term_stats) if qterms is None else qterms
+    return _sum_scores(_posting_pairs(qterms, postings, salts))
+
+
+def term_impacts(postings: DataFrame, stats: DataFrame, depth: int = IMPACT_DEPTH) -> tuple[DataFrame, DataFrame]:
+    """Per field and term: the largest term-frequency factor, and the postings with the ``depth`` largest.
+
+    The second table keeps at most ``depth`` rows per term; the limit is
+    applied per task before the shuffle, so a term held by most documents
+    sends only ``depth`` rows per task.
+    """
+    avg = F.broadcast(stats.select("field", (F.col("n_tokens") / F.col("n_docs")).alias("avgdl")))
+    weighted = postings.join(avg, "field").select(
+        "field", "term", "_id", _tf_part(F.col("tf"), F.col("dl"), F.col("avgdl")).alias("g")
+    )
+    bounds = weighted.groupBy("field", "term").agg(F.max("g").alias("max_g"))
+    w = Window.partitionBy("field", "term").orderBy(F.col("g").desc(), F.col("_id").asc())
+    tops = weighted.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(depth)).drop("_rn")
+    return bounds, tops
+
+
+def pruned_scores(
+    queries: DataFrame,
+    postings: DataFrame,
+    stats: DataFrame,
+    term_stats: DataFrame,
+    kmax_bound: int,
+    doc_filter_cols: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
+    qterms: DataFrame | None = None,
+) -> DataFrame:
+    """``(qid, _id, score)`` for every document that can reach its query's top k.
+
+    Exact top-k with less work than :func:`bm25_scores` (a MaxScore-style
+    bound):
+
+    1. Each term's contribution is at most ``idf * max_g``.
+    2. From the top postings of each query term, a document's partial sum is
+       a lower bound of its score; the k-th largest such bound (over
+       documents passing the query's filters, when given) is a lower bound
+       ``theta`` of the k-th best score.
+    3. Taking a query's terms by increasing bound, those whose running sum of
+       bounds stays below ``theta`` (less a margin covering the rounding to
+       six decimals) cannot lift a document into the top k on their own. Only
+       documents holding another ("essential") term are scored, in full.
+
+    ``queries`` has ``qid``, ``field``, ``terms``, ``kmax`` and, with
+    ``doc_filter_cols``, the filter columns. Rare terms are usually the
+    essential ones, so the postings of very common terms are read only for
+    the candidate documents.
+    """
+    qterms = query_terms(queries, stats, term_stats) if qterms is None else qterms
+    bounds, tops = term_impacts(postings, stats)
+    lower = qterms.join(tops, ["field", "term"]).groupBy("qid", "_id").agg(
+        F.sum(F.col("idf") * F.col("g")).alias("lb")
+    )
+    if doc_filter_cols is not None:
+        lower = lower.join(queries.select("qid", *FILTER_COLUMNS), "qid").join(doc_filter_cols, "_id")
+        lower = lower.filter(passes_filters()).select("qid", "_id", "lb")
+    lower = lower.join(queries.select("qid", "kmax"), "qid")
+    by_bound = Window.partitionBy("qid").orderBy(F.col("lb").desc(), F.col("_id").asc())
+    ranked = lower.withColumn("_rn", F.row_number().over(by_bound)).filter(F.col("_rn") <= F.lit(kmax_bound))
+    theta = ranked.filter(F.col("_rn") == F.col("kmax")).select("qid", F.col("lb").alias("theta"))
+    ascending = Window.partitionBy("qid").orderBy(F.col("max_w").asc(), F.col("term").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    flagged = (
+        qterms.join(bounds, ["field", "term"])
+        .withColumn("max_w", F.col("idf") * F.col("max_g"))
+        .withColumn("_cum", F.sum("max_w").over(ascending))
+        .join(theta, "qid", "left")
+        .withColumn(
+            "essential", F.col("theta").isNull() | (F.col("_cum") >= F.col("theta") - F.lit(PRUNE_MARGIN))
+        )
+        .select("qid", "field", "term", "idf", "avgdl", "essential")
+    )
+    flagged = materialize(flagged, "query-term-flags")
+    essential = flagged.filter(F.col("essential")).drop("essential")
+    others = flagged.filter(~F.col("essential")).drop("essential")
+    pairs = _posting_pairs(essential, postings, salts)
+    candidates = pairs.select("qid", "_id").distinct()
+    wanted = candidates.join(others, "qid")
+    rest = wanted.join(postings.select("field", "term", "_id", "tf", "dl"), ["field", "term", "_id"])
+    columns = ["qid", "_id", "idf", "avgdl", "tf", "dl"]
+    return _sum_scores(pairs.select(*columns).unionByName(rest.select(*columns)))
+
+
 def top_hits(scores: DataFrame, kmax_bound: int, k_col: str = "kmax") -> DataFrame:
     """Rank hits per query by score, then ``_id``; keep ranks up to each query's k.
 
@@ -165,8 +277,15 @@ def answer_requests(
     with_filters: bool = False,
     kmax_bound: int | None = None,
     salts: int = DEFAULT_SALTS,
+    prune: bool | None = None,
 ) -> DataFrame:
-    """``(request_id, rank, _id, score)``: each answerable request's top-k hits."""
+    """``(request_id, rank, _id, score)``: each answerable request's top-k hits.
+
+    With ``prune`` only documents that can reach a query's top k are scored
+    (see :func:`pruned_scores`); without it every document holding a query
+    term is. Both give the same hits. By default pruning is used when the
+    query terms hold more than ``PRUNE_MIN_PAIRS`` postings in all.
+    """
     reqs = normalize_requests(requests, with_filters)
     queries = distinct_queries(reqs, with_filters)
     if kmax_bound is None:
@@ -177,13 +296,24 @@ def answer_requests(
         return keyed.select(
             "request_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("_id"), F.lit(0.0).alias("score")
         ).limit(0)
-    scores = bm25_scores(queries, postings, stats, term_stats, salts=salts)
-    carry = ["qid", "kmax"] + (list(FILTER_COLUMNS) if with_filters else [])
-    scores = scores.join(queries.select(*carry), "qid")
+    doc_cols = None
     if with_filters:
         doc_cols = docs.select(
             "_id", F.col("genre").alias("d_genre"), F.col("year").alias("d_year"), F.col("rating").alias("d_rating")
         )
+    qterms = query_terms(queries, stats, term_stats)
+    if prune is None:
+        # Exhaustive scoring reads every posting of every query term: one
+        # scalar (the sum of their document frequencies) decides whether
+        # bounding the work first pays off.
+        prune = int(qterms.agg(F.sum("df")).first()[0] or 0) > PRUNE_MIN_PAIRS
+    if prune:
+        scores = pruned_scores(queries, postings, stats, term_stats, kmax_bound, doc_cols, salts, qterms)
+    else:
+        scores = bm25_scores(queries, postings, stats, term_stats, salts, qterms)
+    carry = ["qid", "kmax"] + (list(FILTER_COLUMNS) if with_filters else [])
+    scores = scores.join(queries.select(*carry), "qid")
+    if with_filters:
         scores = scores.join(doc_cols, "_id").filter(passes_filters())
     hits = top_hits(scores, kmax_bound)
     return fan_out(keyed, hits, salts)
