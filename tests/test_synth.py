@@ -67,3 +67,19 @@ def test_number_laws_and_total(spark):
 def test_preview_is_first_five(spark):
     rows = S.preview(S.generate_trips(spark, 50, 3)).collect()
     assert [r.row_id for r in rows] == [0, 1, 2, 3, 4]
+
+
+def test_sample_data_job_round_trips(spark, tmp_path):
+    from compare import multiset
+    from lakelane.plans.sample_data import run_sample_data_job
+    from lakelane.sources import sinks
+
+    report = run_sample_data_job(spark, str(tmp_path / "sample"), n=500, seed=9)
+    parquet = spark.read.parquet(report.parquet_path)
+    csv = sinks.read_csv(spark, report.csv_path, parquet.schema)
+    assert multiset(csv.collect()) == multiset(parquet.collect())
+    assert report.row_count == 500 and [r.row_id for r in report.preview] == [0, 1, 2, 3, 4]
+    first = parquet.agg({"tpep_pickup_datetime": "min"}).first()[0]
+    assert report.min_pickup == first
+    header = next(p for p in (tmp_path / "sample" / "csv").iterdir() if p.name.startswith("part-"))
+    assert header.read_text().splitlines()[0].split(",")[:2] == ["row_id", "vendorid"]
