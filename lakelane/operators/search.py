@@ -68,6 +68,22 @@ def normalize_requests(requests: DataFrame, with_filters: bool = False) -> DataF
     return out.filter(F.size("terms") > 0)
 
 
+def request_stats(requests: DataFrame) -> DataFrame:
+    """Per distinct answerable query (field and sorted distinct terms): how often it
+    was asked, the largest k, and how many distinct filter combinations came with it.
+
+    A query asked by a large share of the log only grows the map-side partial
+    aggregates.
+    """
+    reqs = normalize_requests(requests, with_filters=True)
+    filters = F.to_json(F.struct(*[F.col(c) for c in FILTER_COLUMNS]))
+    return reqs.groupBy("field", "terms").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.max("k").alias("max_k"),
+        F.countDistinct(filters).alias("filter_sets"),
+    ).select("field", F.array_join("terms", " ").alias("terms"), "requests", "max_k", "filter_sets")
+
+
 def distinct_queries(requests: DataFrame, with_filters: bool = False) -> DataFrame:
     """One row per query key with the largest k asked for it and a compact id.
 

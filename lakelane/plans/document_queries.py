@@ -188,3 +188,20 @@ def search_facets(spark: SparkSession, folder: str) -> DataFrame:
     hits = S.matching_documents(idx.postings, SEARCH_FIELD, terms)
     genres = idx.keywords.filter(F.col("field") == "genre").join(hits, "_id", "left_semi")
     return genres.groupBy("value").agg(F.count(F.lit(1)).alias("doc_count"))
+
+
+def search_request_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return S.request_stats(read_table(spark, folder, "search_requests"))
+
+
+# Result SQL (DuckDB dialect) for the request statistics; DuckDB's regular
+# expressions know the same letter, mark and number classes.
+SEARCH_REQUEST_STATS_SQL = r"""
+WITH r AS (
+  SELECT field, k, genre, year_from, year_to, min_rating,
+         list_sort(list_distinct(regexp_extract_all(lower(query_text),
+                   '[\p{L}\p{M}\p{N}_]+(?:[''’.][\p{L}\p{M}\p{N}_]+)*'))) AS t
+  FROM search_requests WHERE field IN ('title', 'director', 'description'))
+SELECT field, array_to_string(t, ' ') AS terms, count(*) AS requests, max(k) AS max_k,
+       count(DISTINCT (genre, year_from, year_to, min_rating)) AS filter_sets
+FROM r WHERE len(t) > 0 GROUP BY field, t"""

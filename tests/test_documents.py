@@ -234,3 +234,9 @@ def test_pruned_search_equals_exhaustive(spark, folder, with_filters):
     exhaustive = S.answer_requests(*args, with_filters=with_filters, prune=False).collect()
     pruned = S.answer_requests(*args, with_filters=with_filters, prune=True).collect()
     assert multiset(pruned) == multiset(exhaustive)
+
+
+def test_search_request_stats_matches_sql(spark, folder):
+    from compare import assert_same, duck
+
+    assert_same(Q.search_request_stats(spark, folder), duck(folder).sql(Q.SEARCH_REQUEST_STATS_SQL))
