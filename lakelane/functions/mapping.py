@@ -66,11 +66,57 @@ def field(element: Column, name: str) -> Column:
     return F.try_variant_get(element, f"$.{name}", "variant")
 
 
+def double_text(java: Column) -> Column:
+    """JSON text of a double from its Java rendering (``1.0E39`` becomes ``1e+39``).
+
+    Shortest digits, in plain notation for decimal exponents from -4 to 15
+    and in scientific notation (signed, at least two exponent digits)
+    outside them, as JSON writers commonly emit them.
+    """
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(java, pattern, 1)
+    digits = F.concat(F.regexp_extract(java, pattern, 2), F.regexp_replace(F.regexp_extract(java, pattern, 3), "0+$", ""))
+    exp = F.regexp_extract(java, pattern, 4).try_cast("int")
+    first = F.substring(digits, 1, 1)
+    mantissa = F.when(F.length(digits) > 1, F.concat(first, F.lit("."), F.substring(digits, 2, 400))).otherwise(first)
+    scientific = F.concat(
+        sign,
+        mantissa,
+        F.lit("e"),
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exp).cast("string"),
+    )
+    padded = F.rpad(digits, F.greatest(F.length(digits), exp + 1), "0")
+    whole = F.substring(padded, 1, exp + 1)
+    fraction = F.substring(padded, exp + 2, 400)
+    plain_large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    return (
+        F.when(exp.isNull(), java)
+        .when((exp >= 16) | (exp < -4), scientific)
+        .when(exp >= 0, plain_large)
+        .otherwise(plain_small)
+    )
+
+
+# Variant types of numbers written with a fraction or exponent (a decimal of
+# scale 0 too wide for a long is a very large integer instead).
+_FRACTIONAL_NUMBER = r"^(DOUBLE|FLOAT|DECIMAL\([0-9]+,[1-9][0-9]*\)|DECIMAL\(([1-9]|1[0-8]),0\))$"
+
+
 def scalar_text(v: Column, k: Column | None = None) -> Column:
-    """A scalar as text: strings as they are, numbers and booleans as JSON text."""
+    """A scalar as text: strings as they are, numbers and booleans as JSON text.
+
+    Integers keep their digits; numbers written with a fraction or exponent
+    are rendered as the shortest float text (``7.0``, ``2.5``, ``1e-05``).
+    """
     k = kind(v) if k is None else k
+    fractional = F.schema_of_variant(v).rlike(_FRACTIONAL_NUMBER)
+    as_float = double_text(F.try_variant_get(v, "$", "double").cast("string"))
     return (
         F.when(k == "string", F.try_variant_get(v, "$", "string"))
+        .when((k == "number") & fractional, as_float)
         .when(k.isin("number", "boolean"), F.to_json(v))
     )
 

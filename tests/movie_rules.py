@@ -82,7 +82,8 @@ def _rating(v):
     if v is ABSENT or v is None:
         return None
     d = _number(v)
-    f = np.float32(float(d))
+    with np.errstate(over="ignore"):
+        f = np.float32(float(d))
     if not np.isfinite(f):
         raise Reject
     return float(f)

@@ -240,3 +240,53 @@ def test_search_request_stats_matches_sql(spark, folder):
     from compare import assert_same, duck
 
     assert_same(Q.search_request_stats(spark, folder), duck(folder).sql(Q.SEARCH_REQUEST_STATS_SQL))
+
+
+def _random_value(rng, depth=0):
+    kinds = ["null", "int", "float", "bool", "str", "numstr", "list", "obj"] if depth < 2 else ["null", "int", "str"]
+    k = rng.choice(kinds)
+    if k == "null":
+        return None
+    if k == "int":
+        return rng.choice([0, 1, -7, 1999, 2**31 - 1, 2**31, -(2**31), 10**12])
+    if k == "float":
+        return rng.choice([2010.7, -0.5, 7.25, 1e39, 3.4e38, 1e-7, 99.99])
+    if k == "bool":
+        return rng.choice([True, False])
+    if k == "str":
+        return rng.choice(["Drama", "drama", "", "  Été  ", "soon", "NaN", "Inf", "l'été", "x,y"])
+    if k == "numstr":
+        return rng.choice(["1999", " 2001.9 ", "-3e1", "+.5", "1e400", "12.", "1_000", "0x10", "7,5"])
+    if k == "list":
+        return [_random_value(rng, depth + 1) for _ in range(rng.randint(0, 3))]
+    return {"a": _random_value(rng, depth + 1)}
+
+
+def test_mapping_agrees_with_rules_on_random_elements(spark):
+    import random
+
+    # Made-up elements for the test: every field takes values of every JSON kind.
+    rng = random.Random(7)
+    elements = []
+    for _ in range(600):
+        if rng.random() < 0.1:
+            elements.append(_random_value(rng))
+            continue
+        el = {}
+        for f in ("title", "year", "genre", "director", "rating", "description", "studio"):
+            if rng.random() < 0.8:
+                el[f] = _random_value(rng)
+        elements.append(el)
+    body = json.dumps(elements)
+    df = spark.createDataFrame(
+        [(1, "r.json", "2024-01-01 00:00:00", body)], "batch_id long, object_key string, landed_at string, body string"
+    )
+    got = {r.position: r for r in D.apply_mapping(df).collect()}
+    assert len(got) == len(elements)
+    for i, e in enumerate(json.loads(body), start=1):
+        rejected, fields = R.map_element(e)
+        row = got[i]
+        assert row.rejected == rejected, (e, row)
+        for f in ("title", "director", "description", "year", "genre"):
+            assert getattr(row, f) == fields[f], (f, e, row)
+        assert _close(row.rating, fields["rating"]), (e, row)
