@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakelane.llm.language import fit_language_filter, identify_languages
 from lakelane.llm.line_dedup import drop_repeated_lines
 from lakelane.llm.mixing import plan_copies
+from lakelane.llm.near_duplicates import near_duplicate_groups
 from lakelane.llm.packing import pack_documents
 from lakelane.llm.quality import score_quality
 from lakelane.llm.repetition import repetition_rule
@@ -82,3 +83,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles and near-duplicate group of every document."""
+    return near_duplicate_groups(_documents(spark, folder))
