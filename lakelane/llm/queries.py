@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakelane.llm.language import fit_language_filter, identify_languages
 from lakelane.llm.line_dedup import drop_repeated_lines
+from lakelane.llm.metric_tree import top_inner_products
 from lakelane.llm.mixing import plan_copies
 from lakelane.llm.near_duplicates import near_duplicate_groups
 from lakelane.llm.packing import pack_documents
@@ -88,3 +89,9 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Number of shingles and near-duplicate group of every document."""
     return near_duplicate_groups(_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of largest inner product with every hundredth vector."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return top_inner_products(vectors, F.col("vec_id") % 100 == 0)
