@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelane.llm.language import fit_language_filter, identify_languages
+from lakelane.llm.language_model import score_language_model
 from lakelane.llm.line_dedup import drop_repeated_lines
 from lakelane.llm.metric_tree import top_inner_products
 from lakelane.llm.mixing import plan_copies
@@ -95,3 +96,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors of largest inner product with every hundredth vector."""
     vectors = spark.read.parquet(table_path(folder, "embeddings"))
     return top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out of learning."""
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    scores = score_language_model(_documents(spark, folder), learn_from=~held_out)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
