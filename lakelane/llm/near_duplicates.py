@@ -39,6 +39,7 @@ SMALL_SET = 16
 SLOT_BITS = 23
 # Sets of a group that sets outside it are compared with before all others.
 LEADERS = 16
+SKETCH_WORDS = 8
 # Texts whose shingles are counted together before they are sent on.
 COUNTED_BYTES = 8 << 20
 _ANYONE = 0xFFFF
@@ -68,6 +69,16 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(np.atleast_1d(total)).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> list[int]:
+    """Whether each of 64 * SKETCH_WORDS cells has an odd number of the set's shingles, one bit a cell.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    cells = (shingles >> np.uint64(17)) % np.uint64(64 * SKETCH_WORDS)
+    odd = np.bincount(cells.astype(np.int64), minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def least_overlap(size: int, percent: int = THRESHOLD_PERCENT) -> int:
     """Shingles that a set of this size must share with any set it links with."""
     return -(-percent * size // 100)
@@ -106,9 +117,9 @@ def _scatter(partitions: int):
                     held = names[used[used != _ANYONE]]
                     own = np.where(owners[a:b] == _ANYONE, _ANYONE, own).astype(np.uint16)
                     rows.append((part, None, None, None, None, keys[a:b].tobytes(), own.tobytes(), held.tobytes()))
-            for name, count in zip(names.tolist(), shared.tolist()):
+            for at, (name, count) in enumerate(zip(names.tolist(), shared.tolist())):
                 if count:
-                    rows.append((name % partitions, None, name, None, count, None, None, None))
+                    rows.append((at % partitions, None, name, None, count, None, None, None))
             sets.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], columns
@@ -123,7 +134,7 @@ def _scatter(partitions: int):
                 docs = batch.column(0).slice(block.first_row, len(block))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([name % partitions for name in names], pa.int32()),
+                        pa.array((np.arange(len(names)) + size) % partitions, pa.int32()),
                         docs,
                         pa.array(names, pa.int64()),
                         pa.array([len(s) for s in found], pa.int64()),
@@ -286,15 +297,18 @@ def _with_partners(documents: DataFrame, counted: DataFrame) -> DataFrame:
                         pa.array([set_name(s) for s in found], pa.int64()),
                         pa.array(np.diff(bounds)),
                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
+                        pa.array([sketch(s) for s in found], pa.list_(pa.int64())),
                     ],
-                    ["name", "size", "shingles"],
+                    ["name", "size", "shingles", "sketch"],
                 )
 
-    read = documents.select(slot.alias("slot"), "text").mapInArrow(run, "name long, size long, shingles array<bigint>")
+    read = documents.select(slot.alias("slot"), "text").mapInArrow(
+        run, "name long, size long, shingles array<bigint>, sketch array<bigint>"
+    )
     return (
         read.join(sets.select("name"), "name", "left_semi")
         .groupBy("name", "size")
-        .agg(F.first("shingles").alias("shingles"))
+        .agg(F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch"))
     )
 
 
@@ -344,7 +358,13 @@ def _leader_pairs(index: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across(index: DataFrame, groups: DataFrame, everyone: bool) -> DataFrame:
+def _sketches_fit(one: str, other: str, sizes: Column) -> Column:
+    """Whether two sets can be similar enough, given how many bits of their sketches differ."""
+    differing = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH_WORDS))
+    return (100 + THRESHOLD_PERCENT) * differing <= (100 - THRESHOLD_PERCENT) * sizes
+
+
+def _pairs_across(index: DataFrame, groups: DataFrame, sets: DataFrame, everyone: bool) -> DataFrame:
     """Pairs of sets that share an entry but are in different groups.
 
     Sets outside an entry's largest group meet all its sets if everyone is
@@ -366,8 +386,21 @@ def _pairs_across(index: DataFrame, groups: DataFrame, everyone: bool) -> DataFr
     )
     others = grouped.join(mixed, "entry").where(F.col("root") != F.col("largest"))
     if everyone:
-        met = grouped.select("entry", F.struct("name", "size").alias("_met"), F.col("root").alias("_root"))
-        others = others.join(met, "entry").where(F.col("_root") != F.col("root"))
+        sketches = sets.select("name", "sketch")
+        met = (
+            grouped.join(mixed.select("entry"), "entry", "left_semi")
+            .join(sketches, "name")
+            .select("entry", F.struct("name", "size").alias("_met"), F.col("root").alias("_root"), F.col("sketch").alias("_sketch"))
+        )
+        others = (
+            others.join(sketches, "name")
+            .join(met, "entry")
+            .where(
+                (F.col("_root") != F.col("root"))
+                & _sizes_fit("size", "_met.size")
+                & _sketches_fit("sketch", "_sketch", F.col("size") + F.col("_met.size"))
+            )
+        )
     else:
         others = others.withColumn("_met", F.col("leader"))
     return (
@@ -406,7 +439,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     groups = connected_components(links)
     # Few pairs first: each link that joins two groups spares all pairs between them.
     for everyone in (False, True):
-        more = materialize(_verified(_pairs_across(index, groups, everyone), sets), "links")
+        more = materialize(_verified(_pairs_across(index, groups, sets, everyone), sets), "links")
         links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
         groups = connected_components(links)
 
