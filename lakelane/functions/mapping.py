@@ -137,11 +137,14 @@ def _numeric(k: Column, text: Column) -> Column:
 
 def _year_field(v: Column, k: Column) -> tuple[Column, Column]:
     text = _trimmed_text(v)
+    # Digits that the decimal cannot hold are cut off: rounding could reach the next year.
+    held = F.regexp_replace(text, r"^([^.eE]*[.][0-9]{18})[0-9]+$", "$1")
     exact = (
         F.when(k == "number", F.try_variant_get(v, "$", YEAR_DECIMAL))
-        .when((k == "string") & text.rlike(NUMERIC_TEXT), text.try_cast(YEAR_DECIMAL))
+        .when((k == "string") & text.rlike(NUMERIC_TEXT), held.try_cast(YEAR_DECIMAL))
     )
-    value = exact.try_cast("int")
+    # A decimal with this many digits is rounded by a cast to int, so the fraction goes first.
+    value = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("int")
     numeric = _numeric(k, text)
     error = (
         F.when(k.isin("object", "array", "boolean"), F.lit("not a number"))

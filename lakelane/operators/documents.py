@@ -19,9 +19,19 @@ DOCUMENT_COLUMNS = ("_id", "title", "year", "genre", "director", "rating", "desc
 
 
 def parsed_array(body: str | Column = "body") -> Column:
-    """The body as an array of Variant elements; NULL when it is not a JSON array."""
+    """The body as an array of Variant elements; NULL when it is not a JSON array.
+
+    Elements are parsed one by one, so Variant's size limit holds for each of
+    them and not for the whole body.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(col), "$", "array<variant>")
+    return F.when(col.rlike(r"^\s*\["), F.from_json(col, "array<variant>"))
+
+
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the last of a JSON object's equal keys count; by default its whole body would be lost."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
 
 
 def element_count(body: str | Column = "body") -> Column:
@@ -35,7 +45,7 @@ def elements(landings: DataFrame, keep: tuple[str, ...] = ("batch_id", "object_k
 
     Bodies that are not JSON arrays give no rows.
     """
-    exploded = landings.select(*keep, F.posexplode(parsed_array("body")).alias("_pos", "element"))
+    exploded = allow_repeated_keys(landings).select(*keep, F.posexplode(parsed_array("body")).alias("_pos", "element"))
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), "element")
 
 
@@ -81,7 +91,7 @@ def landing_counts(current: DataFrame) -> DataFrame:
     """One row per landing: ``batch_id``, ``object_key``, element count ``_n``
     and ``is_array`` (false when the body is not a JSON array)."""
     arr = parsed_array("body")
-    return current.select(
+    return allow_repeated_keys(current).select(
         "batch_id",
         "object_key",
         F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint").alias("_n"),

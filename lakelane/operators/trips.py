@@ -71,7 +71,7 @@ def hourly_from_detail(detail: DataFrame) -> DataFrame:
         T.exact_mean("dist").alias("avg_distance"),
         T.exact_mean("fare").alias("avg_fare"),
         T.exact_sum("rev").alias("total_revenue"),
-        F.col("pax").cast("bigint").alias("total_passengers"),
+        F.col("pax").try_cast("bigint").alias("total_passengers"),
         F.col("trip_count").cast("bigint").alias("trip_count"),
     )
 

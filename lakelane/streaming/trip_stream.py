@@ -91,7 +91,7 @@ def streaming_hourly(stream: DataFrame) -> DataFrame:
         TR.exact_mean("dist").alias("avg_distance"),
         TR.exact_mean("fare").alias("avg_fare"),
         TR.exact_sum("rev").alias("total_revenue"),
-        F.col("pax").cast("bigint").alias("total_passengers"),
+        F.col("pax").try_cast("bigint").alias("total_passengers"),
         F.col("trip_count").cast("bigint").alias("trip_count"),
     )
 
