@@ -1,9 +1,10 @@
 """Word probabilities by logistic mixing of bit predictors.
 
 Frequent words have a binary code; other words share one code word. Each bit
-of a text's code is predicted after the last 0, 1, 2 and 3 words. The counts
-behind the predictions come from the whole training corpus and sit in hashed
-tables of fixed size. Predictions are added in the logistic domain by weights
+of a text's code is predicted from the text's class and after the last 1, 2
+and 3 words. Classes are found by the frequent words of texts and separate
+languages above all. The counts behind the predictions come from the whole
+training corpus and sit in hashed tables of fixed size. Predictions are added in the logistic domain by weights
 gated by the place in the code, and each text refines the weights as it goes
 on. Words without a code are spelled by letters where no count knows them.
 """
@@ -16,9 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 
 from lakelane.llm.text_blocks import TextBlock, mix
+from lakelane.llm.text_maps import per_text
 
 SLOT_BITS = 19
 CONTEXTS = 4
+CLASSES = 8
 GATES = 6
 LETTER_ORDERS = (1, 2, 4)
 LEARNING_RATE = 0.002
@@ -71,6 +74,40 @@ class WordCode:
         return np.where(self.words[at] == hashes, at, self.other)
 
 
+class TextClasses:
+    """Classes of texts, each with its own shares of the coded words.
+
+    A text is in the class that gives it the highest probability. Naming the
+    class is part of the text's score, so that scores stay probabilities.
+    """
+
+    def __init__(self, texts: list[np.ndarray], code: WordCode) -> None:
+        """Find up to CLASSES classes among texts given as numbers of code words."""
+        counts = np.array([np.bincount(text, minlength=code.end + 1) for text in texts], float)
+        counts = counts.reshape(len(texts), code.end + 1)
+        counts[:, code.other] = 0
+        counts = counts[counts.sum(axis=1) > 0]
+        overall = (counts.sum(axis=0) + 1) / (counts.sum() + code.end + 1)
+        self.logs, self.shares = np.log10(overall)[None, :], np.zeros(1)
+        sizes = counts.sum(axis=1)
+        for groups in range(2, min(CLASSES, len(counts)) + 1):
+            # The text that fits worst for its length begins the next class.
+            fits = counts @ self.logs.T + self.shares
+            members = np.argmax(fits, axis=1)
+            members[np.argmin(fits.max(axis=1) / (sizes + 50))] = groups - 1
+            for _ in range(10):
+                held = np.eye(groups)[members]
+                sums = held.T @ counts
+                self.logs = np.log10((sums + 20 * overall) / (sums.sum(axis=1, keepdims=True) + 20))
+                self.shares = np.log10((held.sum(axis=0) + 1) / (len(counts) + groups))
+                members = np.argmax(counts @ self.logs.T + self.shares, axis=1)
+        self.logs[:, code.other] = 0
+
+    def of(self, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """The class of each text."""
+        return np.argmax([per_text(logs[symbols], word_bounds) + s for logs, s in zip(self.logs, self.shares)], axis=0)
+
+
 @dataclass
 class BitStream:
     """The bits of several texts: a slot for each context, gates, and bounds of texts."""
@@ -81,7 +118,9 @@ class BitStream:
     bounds: np.ndarray
 
 
-def encode(hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, code: WordCode) -> BitStream:
+def encode(
+    hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, classes: np.ndarray, code: WordCode
+) -> BitStream:
     """Words of each text, then its end."""
     texts = len(word_bounds) - 1
     ends = word_bounds[1:] + np.arange(texts)
@@ -91,14 +130,16 @@ def encode(hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, cod
     values, words = np.full(total, code.end), np.zeros(total, np.uint64)
     values[~at_end], words[~at_end] = symbols, hashes
     first = np.concatenate([[0], ends[:-1] + 1])[:texts]
-    place = np.arange(total) - np.repeat(first, np.diff(np.append(first, total)))
+    sizes = np.diff(np.append(first, total))
+    place = np.arange(total) - np.repeat(first, sizes)
     lengths = code.lengths[values]
     steps = spread(code.starts[values], code.starts[values] + lengths)
-    marks, context, slots = code.marks[steps], np.zeros(total, np.uint64), []
+    marks, slots = code.marks[steps], []
+    context, named = np.zeros(total, np.uint64), np.repeat(classes.astype(np.uint64) + np.uint64(1), sizes)
     for order in range(CONTEXTS):
         if order:
             context[order:] += words[:-order] * np.uint64(2 * order + 1) * (place[order:] >= order)
-        base = (mix(context) >> np.uint64(64 - SLOT_BITS)).astype(np.int32) if order else np.zeros(total, np.int32)
+        base = (mix(context if order else named) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
         slots.append(np.repeat(base, lengths) ^ marks)
     bounds = np.concatenate([[0], np.cumsum(lengths)])[np.append(first, total)]
     return BitStream(slots, code.bits[steps], code.gates[steps], bounds)
@@ -129,9 +170,10 @@ class CorpusCounts:
     BIT_CELLS = CONTEXTS * 2 * _SLOTS
     LETTER_CELLS = len(LETTER_ORDERS) * 2 * _SLOTS
 
-    def __init__(self, code: WordCode, cells: np.ndarray | None = None) -> None:
+    def __init__(self, code: WordCode, classes: TextClasses, cells: np.ndarray | None = None) -> None:
         size = self.BIT_CELLS + self.LETTER_CELLS + code.end + 1
-        self.code, self.cells = code, np.zeros(size, np.uint32) if cells is None else cells
+        self.code, self.classes = code, classes
+        self.cells = np.zeros(size, np.uint32) if cells is None else cells
         self.bits = self.cells[: self.BIT_CELLS].reshape(CONTEXTS, _SLOTS, 2)
         self.letters = self.cells[self.BIT_CELLS :][: self.LETTER_CELLS].reshape(len(LETTER_ORDERS), 2, _SLOTS)
         self.symbols = self.cells[self.BIT_CELLS + self.LETTER_CELLS :]
@@ -141,7 +183,8 @@ class CorpusCounts:
         symbols = self.code.symbols(hashes)
         self.symbols += np.bincount(symbols, minlength=self.code.end + 1).astype(np.uint32)
         self.symbols[self.code.end] += len(block)
-        stream = encode(hashes, symbols, block.word_bounds, self.code)
+        classes = self.classes.of(symbols, block.word_bounds)
+        stream = encode(hashes, symbols, block.word_bounds, classes, self.code)
         for context, slots in enumerate(stream.slots):
             np.add.at(self.bits[context].reshape(-1), slots * 2 + stream.bits, np.uint32(1))
         starts, ends = (edge[symbols == self.code.other] for edge in block.word_spans)
@@ -154,7 +197,7 @@ class MixingModel:
     """Logistic predictions per context and slot, and the weights that a text begins with."""
 
     def __init__(self, counts: CorpusCounts) -> None:
-        self.code = counts.code
+        self.code, self.classes = counts.code, counts.classes
         bits = counts.bits.astype(np.float32)
         self.odds = np.log((bits[:, :, 1] + 0.3) / (bits[:, :, 0] + 0.3))
         self.letters = counts.letters.astype(np.float32)
@@ -170,7 +213,8 @@ class MixingModel:
             return
         hashes = np.concatenate(texts)
         bounds = np.cumsum([0, *map(len, texts)])
-        stream = encode(hashes, self.code.symbols(hashes), bounds, self.code)
+        symbols = self.code.symbols(hashes)
+        stream = encode(hashes, symbols, bounds, self.classes.of(symbols, bounds), self.code)
         others = np.array([counts.bits[c][stream.slots[c]] for c in range(CONTEXTS)], np.float64)
         others[:, np.arange(len(stream.bits)), stream.bits] -= 1
         others = np.maximum(others, 0) + 0.3
@@ -193,9 +237,11 @@ class MixingModel:
             total += weights[c][cells] * inputs[c]
         return total
 
-    def code_scores(self, hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text's code, every bit predicted from earlier ones alone."""
-        stream = encode(hashes, symbols, word_bounds, self.code)
+    def code_scores(
+        self, hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, classes: np.ndarray
+    ) -> np.ndarray:
+        """Log10 probability of each text's class and code, every bit predicted from earlier ones alone."""
+        stream = encode(hashes, symbols, word_bounds, classes, self.code)
         texts = np.arange(len(word_bounds) - 1)
         scores, weights = np.zeros(len(texts)), np.tile(self.weights, (1, len(texts)))
         start, end = stream.bounds[:-1], np.minimum(stream.bounds[:-1] + FIRST_STRETCH, stream.bounds[1:])
@@ -215,7 +261,7 @@ class MixingModel:
                     weights[c] += np.clip(LEARNING_RATE * step, -0.2, 0.2)
             texts, start = texts[more], end[more]
             end = np.minimum(start + 3 * (start - stream.bounds[texts]), stream.bounds[texts + 1])
-        return scores / np.log(10)
+        return scores / np.log(10) + self.classes.shares[classes]
 
     def spelling_scores(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log10 probability of each word's letters, shorter contexts backing up longer ones."""

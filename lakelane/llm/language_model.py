@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelane.llm.context_mixing import CorpusCounts, MixingModel, WordCode
+from lakelane.llm.context_mixing import CLASSES, CorpusCounts, MixingModel, TextClasses, WordCode
 from lakelane.llm.shipping import ship_package
 from lakelane.llm.text_blocks import text_blocks
 from lakelane.llm.text_maps import map_text_blocks, per_text
@@ -32,6 +32,8 @@ MAX_FITTED_CHARS = 50_000
 BLOCK_BYTES = 256 << 10
 # Texts whose words are dealt out together.
 SCATTERED_BYTES = 4 << 20
+# Weight of a word's count in all texts beside its count in texts of the same class.
+SHARED_WEIGHT = 0.01
 _CHUNK = 1 << 16
 
 
@@ -62,12 +64,12 @@ def _sample(training: DataFrame) -> tuple[WordCode, list[np.ndarray]]:
     return code, fitted
 
 
-def _corpus_counts(counted: DataFrame, code: WordCode, partitions: int) -> CorpusCounts:
+def _corpus_counts(counted: DataFrame, code: WordCode, classes: TextClasses, partitions: int) -> CorpusCounts:
     """Sum the counts of all training texts. Their size is fixed, however large the corpus."""
-    shared = counted.sparkSession.sparkContext.broadcast(code)
+    shared = counted.sparkSession.sparkContext.broadcast((code, classes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, some = CorpusCounts(shared.value), False
+        counts, some = CorpusCounts(*shared.value), False
         for batch in batches:
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 counts.add(block)
@@ -94,17 +96,19 @@ def _corpus_counts(counted: DataFrame, code: WordCode, partitions: int) -> Corpu
     schema = "chunk int, cells binary"
     parts = counted.select("text").mapInArrow(count, schema)
     summed = parts.repartitionById(partitions, F.col("chunk") % partitions).mapInArrow(add_up, schema)
-    cells = np.zeros(len(CorpusCounts(code).cells), np.int64)
+    cells = np.zeros(len(CorpusCounts(code, classes).cells), np.int64)
     for row in summed.toLocalIterator():
         found = np.frombuffer(row.cells, np.int64)
         cells[row.chunk * _CHUNK : row.chunk * _CHUNK + len(found)] = found
-    return CorpusCounts(code, cells)
+    return CorpusCounts(code, classes, cells)
 
 
 _SCORED = "part int, block long, kind int, docs binary, counts binary, scores binary, words binary, spelled binary"
 _NAMES = [column.split()[0] for column in _SCORED.split(", ")]
 _TYPES = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
 _TEXTS, _WORDS, _SUMS, _CORPUS = range(4)
+# A text's class, and whether it is held out.
+_KINDS = 2 * CLASSES
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -123,7 +127,7 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
 
         def send() -> pa.RecordBatch:
             nonlocal number
-            docs, learned, words, scores, keys, owners, spelled = map(np.concatenate, zip(*waiting))
+            docs, kinds, words, scores, keys, owners, spelled = map(np.concatenate, zip(*waiting))
             rows = [(number % partitions, number, _TEXTS, docs.tobytes(), words.tobytes(), scores.tobytes())]
             parts = ((keys >> np.uint64(40)) % np.uint64(partitions)).astype(np.int64)
             order = np.lexsort((owners, keys, parts))
@@ -137,8 +141,8 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
             for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 if a < b:
                     own = owners[a:b]
-                    held_out = ~learned[own]
-                    found = np.column_stack([own * 2 + held_out, times[a:b]]).astype(np.uint32)
+                    held_out = kinds[own] % 2 == 1
+                    found = np.column_stack([own * _KINDS + kinds[own], times[a:b]]).astype(np.uint32)
                     words_of = keys[a:b].tobytes()
                     rows.append((part, number, _WORDS, None, found.tobytes(), None, words_of, spelled[a:b][held_out].tobytes()))
             waiting.clear()
@@ -151,7 +155,8 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
                 learned = part.column("learned").to_numpy(zero_copy_only=False).astype(bool)
                 hashes, bounds = block.word_hashes(), block.word_bounds
                 symbols = mixing.code.symbols(hashes)
-                scores = mixing.code_scores(hashes, symbols, bounds)
+                classes = mixing.classes.of(symbols, bounds)
+                scores = mixing.code_scores(hashes, symbols, bounds, classes)
                 coded = np.append(mixing.word_logs, 0.0)[np.minimum(symbols, mixing.code.other)]
                 other = symbols == mixing.code.other
                 base = per_text(np.where(other, 0.0, coded), bounds) + mixing.end_log
@@ -164,8 +169,8 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
                 waiting.append(
                     (
                         part.column("row").to_numpy(),
-                        learned,
-                        np.column_stack([np.diff(bounds) + 1, known]),
+                        2 * classes + ~learned,
+                        np.column_stack([np.diff(bounds) + 1, known, classes]),
                         np.column_stack([base, scores]),
                         hashes[other],
                         owners[other] + texts,
@@ -200,21 +205,25 @@ def _count_words(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             return
         words, place = np.unique(np.concatenate(keys), return_inverse=True)
         every = np.concatenate(found)
-        counts = np.bincount(place, every[:, 1] * (every[:, 0] % 2 == 0), len(words))
-        corpus = np.array([(counts > 0).sum(), (counts == 1).sum()], np.int64)
+        times, classes = every[:, 1] * (every[:, 0] % 2 == 0), every[:, 0] % _KINDS // 2
+        by_class = np.bincount(place * CLASSES + classes, times, len(words) * CLASSES).reshape(-1, CLASSES)
+        counts = by_class.sum(axis=1)
+        corpus = np.array([(counts > 0).sum(), (counts == 1).sum(), *by_class.sum(axis=0)], np.int64)
         yield _rows([(0, blocks[0], _CORPUS, None, corpus.tobytes())])
         at = 0
         for block, pairs, letters in zip(blocks, found, spelled):
-            count = counts[place[at : at + len(pairs)]]
+            own = place[at : at + len(pairs)]
+            count = counts[own]
+            likely = by_class[own, pairs[:, 0] % _KINDS // 2] + SHARED_WEIGHT * count
             at += len(pairs)
-            texts, times = pairs[:, 0] // 2, pairs[:, 1].astype(np.int64)
+            texts, times = pairs[:, 0] // _KINDS, pairs[:, 1].astype(np.int64)
             names = np.zeros(len(pairs))
             names[pairs[:, 0] % 2 == 1] = letters
             new = count == 0
             used, owner = np.unique(texts, return_inverse=True)
             sums = [
                 np.bincount(owner, times * np.log10(count + 0.5), len(used)),
-                np.bincount(owner, times * np.where(new, names, np.log10(np.maximum(count, 1))), len(used)),
+                np.bincount(owner, times * np.where(new, names, np.log10(np.where(new, 1, likely))), len(used)),
             ]
             numbers = [used, np.bincount(owner, times * ~new, len(used)), np.bincount(owner, times * new, len(used))]
             packed = np.column_stack(numbers).astype(np.uint32).tobytes()
@@ -225,24 +234,19 @@ def _count_words(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text, and one for what each partition says about the corpus."""
-    columns = ["row", "n_tokens", "n_known", "base", "score", "others", "new", "types", "singles"]
+    columns = ["row", "n_tokens", "n_known", "class", "base", "score", "others", "new", "corpus"]
     texts: dict[int, tuple] = {}
     sums: defaultdict[int, list] = defaultdict(list)
     for batch in batches:
         for row in batch.to_pylist():
             if row["kind"] == _CORPUS:
-                types, singles = np.frombuffer(row["counts"], np.int64).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, pa.int64())] * 3
-                    + [pa.nulls(1, pa.float64())] * 2
-                    + [pa.nulls(1, pa.int64())] * 2
-                    + [pa.array([types]), pa.array([singles])],
-                    columns,
-                )
+                corpus = pa.array([np.frombuffer(row["counts"], np.int64).tolist()], pa.list_(pa.int64()))
+                whole, real = pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64())
+                yield pa.RecordBatch.from_arrays([*[whole] * 4, real, real, whole, whole, corpus], columns)
             elif row["kind"] == _TEXTS:
                 texts[row["block"]] = (
                     np.frombuffer(row["docs"], np.int64),
-                    np.frombuffer(row["counts"], np.int64).reshape(-1, 2),
+                    np.frombuffer(row["counts"], np.int64).reshape(-1, 3),
                     np.frombuffer(row["scores"], np.float64).reshape(-1, 2).copy(),
                 )
             else:
@@ -254,9 +258,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores[numbers[:, 0]] += np.frombuffer(logs, np.float64).reshape(-1, 2)
             known[numbers[:, 0]] += numbers[:, 1]
             new[numbers[:, 0]] += numbers[:, 2]
-        values = [rows, counts[:, 0], counts[:, 1] + known, scores[:, 0], scores[:, 1], known + new, new]
-        nothing = pa.nulls(len(rows), pa.int64())
-        yield pa.RecordBatch.from_arrays([*map(pa.array, values), nothing, nothing], columns)
+        values = [rows, counts[:, 0], counts[:, 1] + known, counts[:, 2], *scores.T, known + new, new]
+        nothing = pa.nulls(len(rows), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, values), nothing], columns)
 
 
 def score_language_model(documents: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -277,7 +281,8 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     documents = documents.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), learn_from.alias("learned"))
     training = documents.where("learned").select("doc_id", "text")
     code, fitted = _sample(training)
-    counts = _corpus_counts(training, code, partitions)
+    classes = TextClasses([code.symbols(words) for words in fitted], code)
+    counts = _corpus_counts(training, code, classes, partitions)
     model = MixingModel(counts)
     model.fit_weights(fitted, counts)
     symbols = counts.symbols.astype(np.float64)
@@ -287,7 +292,10 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     coded_types = int((symbols[: code.other] > 0).sum()) + model.end_known
 
     shared = spark.sparkContext.broadcast(model)
-    schema = "row long, n_tokens long, n_known long, base double, score double, others long, new long, types long, singles long"
+    schema = (
+        "row long, n_tokens long, n_known long, class long, base double, score double, others long, new long, "
+        "corpus array<bigint>"
+    )
     part = F.col("part")
     scored = materialize(
         documents.select(F.col("doc_id").cast("long").alias("row"), "text", "learned")
@@ -298,8 +306,12 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
         .mapInArrow(_add_up, schema),
         "text-scores",
     )
-    types, singles = scored.agg(F.sum("types"), F.sum("singles")).first()
-    types, singles = (types or 0) + coded_types, (singles or 0) + 1
+    types, singles, *by_class = (
+        n or 0 for n in scored.agg(*(F.sum(F.col("corpus")[i]) for i in range(2 + CLASSES))).first()
+    )
+    types, singles = types + coded_types, singles + 1
+    # Of the words without a code, some are new; the others are shared out within the text's class.
+    seen = F.lit(np.log10(others + singles) - np.log10(max(others, 1)) + np.log10(np.array(by_class) + SHARED_WEIGHT * others + 1e-9))
     share = float(np.log10(total + 0.5 * (types + 1)))
     return scored.where(F.col("n_tokens").isNotNull()).select(
         F.col("row").alias("doc_id"),
@@ -308,6 +320,8 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * share).alias("base_score"),
         (
-            F.col("score") - F.col("others") * float(np.log10(others + singles)) + F.col("new") * float(np.log10(singles))
+            F.col("score")
+            - (F.col("others") - F.col("new")) * seen[F.col("class").cast("int")]
+            - F.col("new") * float(np.log10((others + singles) / singles))
         ).alias("score"),
     )
