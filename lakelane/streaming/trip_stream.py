@@ -58,14 +58,19 @@ def run_incremental_scan(
 def run_incremental_etl(
     spark: SparkSession, landing: str, schema: T.StructType, target: str, checkpoint: str
 ) -> None:
-    """Merge each increment of newly landed files into ``<target>/detailed`` and ``hourly_stats``."""
+    """Merge each increment of newly landed files into ``<target>/detailed`` and ``hourly_stats``.
+
+    Increments are known by the checkpoint folder and their number, so a new
+    checkpoint over files that were merged before needs a new target.
+    """
     detail_path = f"{target.rstrip('/')}/detailed"
     hourly_path = f"{target.rstrip('/')}/hourly_stats"
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            incremental.apply_increment(batch.sparkSession, batch, detail_path, hourly_path)
+            increment_id = f"{checkpoint}#{batch_id}"
+            incremental.apply_increment(batch.sparkSession, batch, detail_path, hourly_path, increment_id)
         finally:
             batch.unpersist()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lakelane.operators.documents import apply_mapping, json_array_scan, landing_counts
 from lakelane.operators.trips import hourly_stats
+from lakelane.sources import sinks
 from lakelane.sources.lake import land_month
 
 
@@ -51,3 +52,10 @@ def test_month_without_rows_replaces_the_old_one(spark, tmp_path):
     land_month(rows, str(tmp_path), 2024, 2)
     land_month(rows.limit(0), str(tmp_path), 2024, 1)
     assert {(r.year, r.month) for r in spark.read.parquet(str(tmp_path)).collect()} == {(2024, 2)}
+
+
+def test_csv_keeps_texts(spark, tmp_path):
+    texts = ["", None, "a\nb", "a\r\nb", " x ", '"', '""', "a,b", "\\", "NaN", "\t"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    sinks.write_csv(rows, str(tmp_path / "csv"))
+    assert sorted(sinks.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == sorted(rows.collect())

@@ -11,7 +11,7 @@ import pytest
 from compare import multiset
 from lakelane.operators import documents as D
 from lakelane.operators import trips as ops
-from lakelane.plans import incremental
+from lakelane.plans import incremental, trip_etl
 from lakelane.sources.json_arrays import read_json_arrays, write_json_arrays
 from lakelane.sources.lake import land_file
 from lakelane.streaming import document_stream, trip_stream
@@ -85,6 +85,21 @@ def test_increments_equal_batch_and_replay_is_harmless(spark, tmp_path):
     assert _files_under(os.path.join(detail, "pickup_year=2024", "pickup_month=1")) == before_c
 
 
+def test_file_arriving_in_parts_keeps_all_rows(spark, tmp_path):
+    detail, hourly = str(tmp_path / "detailed"), str(tmp_path / "hourly")
+    everything = _frame(spark, FILES)
+    first, *others = [[row] for rows in FILES.values() for row in rows]
+    trip_etl.write_detail(ops.enrich(spark.createDataFrame(first, TRIP_SCHEMA)), detail)
+    for number, part in enumerate(others):
+        for _ in range(1 + number % 2):  # every other part is replayed
+            rows = spark.createDataFrame(part, TRIP_SCHEMA)
+            incremental.apply_increment(spark, rows, detail, hourly, f"part {number}")
+    want = ops.enrich(everything)
+    got = trip_etl.read_detail(spark, detail)
+    assert sorted(got.columns) == sorted(want.columns)
+    assert multiset(got.select(*want.columns).collect()) == multiset(want.collect())
+
+
 def _land(spark, landing, key):
     land_file(_frame(spark, [key]), landing, key)
 
