@@ -1,7 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
 Examples and texts are TF-IDF vectors over the terms that toxic examples hold
-clearly more often than others: whole words and word beginnings. An inverted index
+clearly more often than others: whole words and word beginnings. The rest of a
+text counts as one more term, so that a chance find in a long text is not taken
+for a text full of such terms. An inverted index
 keeps, for each term and block of examples, its largest weight; blocks whose
 bound cannot reach the k-th best cosine so far are skipped, so the k nearest
 examples are exact. Their similarity-weighted votes are turned into a score,
@@ -27,6 +29,8 @@ MAX_TERMS = 4096
 BEGINNINGS = (4, 6)
 EXAMPLES_PER_BLOCK = 64
 NEIGHBOURS = 10
+# Inverse document frequency of the rest of a text.
+REST_IDF = 1.0
 # Terms weaker than this likelihood ratio statistic may separate the classes by chance.
 MIN_ASSOCIATION = 20.0
 
@@ -97,13 +101,25 @@ class ExampleIndex:
         if not len(self.terms):
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         texts = np.repeat(np.arange(len(block)), np.diff(block.word_bounds))
-        cells = []
+        cells, width = [], len(self.terms) + 1
         for hashes in term_hashes(block):
             at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
             known = self.terms[at] == hashes
-            cells.append(texts[known] * len(self.terms) + at[known])
+            cells.append(texts[known] * width + at[known])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return _unit_vectors(cells // len(self.terms), cells % len(self.terms), counts, self.idf, len(block))
+        rows, terms, counts = _with_rest(cells // width, cells % width, counts, np.diff(block.word_bounds), width - 1)
+        return _unit_vectors(rows, terms, counts, self.idf, len(block))
+
+
+def _with_rest(
+    rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, words: np.ndarray, rest: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add the term rest, with the number of words, to each text that has a term; rows are put in order."""
+    held = np.unique(rows)
+    rows = np.concatenate([rows, held])
+    order = np.argsort(rows, kind="stable")
+    terms, counts = np.append(terms, np.full(len(held), rest)), np.append(counts, words[held])
+    return rows[order], terms[order], counts[order]
 
 
 def _unit_vectors(
@@ -135,10 +151,12 @@ def build_index(examples: pd.DataFrame) -> ExampleIndex:
     common = positive / max(labels.sum(), 1) > (found - positive) / max((1 - labels).sum(), 1)
     chosen = np.flatnonzero(common & (found >= 3) & (strength >= MIN_ASSOCIATION))
     chosen = np.sort(chosen[np.argsort(-strength[chosen], kind="stable")][:MAX_TERMS])
-    idf = np.log((len(labels) + 1) / (found[chosen] + 1)) + 1
+    idf = np.append(np.log((len(labels) + 1) / (found[chosen] + 1)) + 1, REST_IDF)
 
     kept = np.isin(term, chosen)
     rows, terms, counts = rows[kept], np.searchsorted(chosen, term[kept]), counts[kept]
+    words = np.array([len(row) // (len(BEGINNINGS) + 1) for row in hashed], np.int64)
+    rows, terms, counts = _with_rest(rows, terms, counts, words, len(chosen))
     # Examples that share their rarest terms stand together, which tightens the bounds of blocks.
     lead = np.full(len(labels), len(chosen))
     np.minimum.at(lead, rows, terms)
@@ -150,15 +168,15 @@ def build_index(examples: pd.DataFrame) -> ExampleIndex:
     blocks = max(1, -(-len(labels) // EXAMPLES_PER_BLOCK))
     cells = terms * blocks + rows // EXAMPLES_PER_BLOCK
     order = np.lexsort((rows, cells))
-    block_max = np.zeros(len(chosen) * blocks)
+    block_max = np.zeros(len(idf) * blocks)
     np.maximum.at(block_max, cells, weights)
     return ExampleIndex(
         vocabulary[chosen],
         idf,
-        np.searchsorted(cells[order], np.arange(len(chosen) * blocks + 1)),
+        np.searchsorted(cells[order], np.arange(len(idf) * blocks + 1)),
         rows[order],
         weights[order],
-        block_max.reshape(len(chosen), blocks),
+        block_max.reshape(len(idf), blocks),
         examples["key"].to_numpy()[place],
         labels[place],
     )
