@@ -105,6 +105,14 @@ def test_language_model_scores(spark, tmp_path, documents):
     assert score_language_model(stored(spark, tmp_path, []), learned).count() == 0
 
 
+def test_language_model_beats_word_counts(spark):
+    """Texts not learned from are likelier under the model than under single-word shares."""
+    stored_texts = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    scores = score_language_model(stored_texts, F.col("doc_id") % 5 != 1).where("doc_id % 5 = 1")
+    found = scores.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert found.score > 0.97 * found.base
+
+
 def test_repetition_rule(documents):
     for r in repetition_rule(documents).collect():
         text = next(t for i, t, *_ in made_up_texts() if i == r.doc_id) or ""
