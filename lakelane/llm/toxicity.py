@@ -134,17 +134,20 @@ def build_index(examples: pd.DataFrame) -> ExampleIndex:
     """Index rows with columns key, terms (hashes with repeats) and label (0 or 1)."""
     examples = examples.sort_values(["key", "label"], kind="stable").reset_index(drop=True)
     labels = examples["label"].to_numpy(np.int64)
-    hashed = [np.asarray(row, np.int64).view(np.uint64) for row in examples["terms"]]
-    rows = np.repeat(np.arange(len(hashed)), [len(row) for row in hashed])
-    flat = np.concatenate([*hashed, np.zeros(0, np.uint64)])
-    rows, flat = rows[flat != 0], flat[flat != 0]
-    order = np.lexsort((rows, flat))
-    rows, flat = rows[order], flat[order]
-    first = np.append(True, (flat[1:] != flat[:-1]) | (rows[1:] != rows[:-1]))[: len(flat)]
-    counts = np.diff(np.append(np.flatnonzero(first), len(flat)))
-    rows, flat = rows[first], flat[first]
-
-    vocabulary, term = np.unique(flat, return_inverse=True)
+    words = np.array([len(row) // (len(BEGINNINGS) + 1) for row in examples["terms"]], np.int64)
+    # Each text's terms are counted first, as all texts' terms together fill the driver's memory.
+    distinct = [np.unique(np.asarray(row, np.int64).view(np.uint64), return_counts=True) for row in examples["terms"]]
+    rows = np.repeat(np.arange(len(distinct), dtype=np.int32), [len(terms) for terms, _ in distinct])
+    flat = np.concatenate([*(terms for terms, _ in distinct), np.zeros(0, np.uint64)])
+    counts = np.concatenate([*(times for _, times in distinct), np.zeros(0, np.int64)]).astype(np.int32)
+    del distinct
+    order = np.argsort(flat, kind="stable")
+    order = order[flat[order] != 0]
+    rows, flat, counts = rows[order], flat[order], counts[order]
+    del order
+
+    first = np.append(True, flat[1:] != flat[:-1])[: len(flat)]
+    vocabulary, term = flat[first], np.cumsum(first, dtype=np.int32) - 1
     found = np.bincount(term, minlength=len(vocabulary)).astype(float)
     positive = np.bincount(term, labels[rows], len(vocabulary)).astype(float)
     strength = _association(positive, found - positive, float(labels.sum()), float(len(labels) - labels.sum()))
@@ -155,7 +158,6 @@ def build_index(examples: pd.DataFrame) -> ExampleIndex:
 
     kept = np.isin(term, chosen)
     rows, terms, counts = rows[kept], np.searchsorted(chosen, term[kept]), counts[kept]
-    words = np.array([len(row) // (len(BEGINNINGS) + 1) for row in hashed], np.int64)
     rows, terms, counts = _with_rest(rows, terms, counts, words, len(chosen))
     # Examples that share their rarest terms stand together, which tightens the bounds of blocks.
     lead = np.full(len(labels), len(chosen))
