@@ -3,8 +3,9 @@
 Frequent words have a binary code; other words share one code word. Each bit
 of a text's code is predicted from the text's class and after the last 1, 2
 and 3 words. Classes are found by the frequent words of texts and separate
-languages above all. The counts behind the predictions come from the whole
-training corpus and sit in hashed tables of fixed size. Predictions are added in the logistic domain by weights
+languages above all. What follows each run of words is counted over the whole
+training corpus, each run for itself, so these counts grow with the corpus and
+are kept in parts. Predictions are added in the logistic domain by weights
 gated by the place in the code, and each text refines the weights as it goes
 on. Words without a code are spelled by letters where no count knows them.
 """
@@ -20,7 +21,10 @@ from lakelane.llm.text_blocks import TextBlock, mix
 from lakelane.llm.text_maps import per_text
 
 SLOT_BITS = 19
-CONTEXTS = 4
+# Words are predicted after up to this many others.
+PRECEDING = 3
+# Low bits of a follower: its leaf of the code.
+LEAF_BITS = 10
 CLASSES = 8
 GATES = 6
 LETTER_ORDERS = (1, 2, 4)
@@ -40,7 +44,10 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class WordCode:
-    """A prefix code: one code word per frequent word, one for all others, one for the end of a text."""
+    """A prefix code: one code word per frequent word, one for all others, one for the end of a text.
+
+    Leaves are numbered from left to right, so each node of the code covers a range of leaves.
+    """
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, others: int, texts: int) -> None:
         order = np.argsort(words)
@@ -53,17 +60,18 @@ class WordCode:
         node = len(weights)
         while len(heap) > 1:
             (a, _, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, side in enumerate((left, right)):
+            for side in (left, right):
                 for value in side:
-                    paths[value].append((node, bit))
+                    paths[value].append((side[0], len(side)))
             heapq.heappush(heap, (a + b, node, left + right))
             node += 1
+        self.values = np.array(heap[0][2])
+        self.leaves = np.argsort(self.values)
         self.lengths = np.array([len(path) for path in paths])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        steps = [step for path in paths for step in reversed(path)]
-        marks = np.random.default_rng(1).permutation(_SLOTS)[:node].astype(np.int32)
-        self.marks = marks[[n for n, _ in steps]]
-        self.bits = np.array([bit for _, bit in steps], np.int8)
+        steps = np.array([step for path in paths for step in reversed(path)])
+        self.low = self.leaves[steps[:, 0]]
+        self.high = self.low + steps[:, 1]
         self.gates = np.minimum(spread(np.zeros(len(paths), int), self.lengths), GATES - 1).astype(np.int32)
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
@@ -109,18 +117,19 @@ class TextClasses:
 
 
 @dataclass
-class BitStream:
-    """The bits of several texts: a slot for each context, gates, and bounds of texts."""
+class CodeStream:
+    """The words of several texts, each text closed by its end.
+
+    followers has, for each number of preceding words, the hash of those words
+    above the leaf of the word that follows them.
+    """
 
-    slots: list[np.ndarray]
-    bits: np.ndarray
-    gates: np.ndarray
-    bounds: np.ndarray
+    values: np.ndarray
+    followers: np.ndarray
+    texts: np.ndarray
 
 
-def encode(
-    hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, classes: np.ndarray, code: WordCode
-) -> BitStream:
+def encode(hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, code: WordCode) -> CodeStream:
     """Words of each text, then its end."""
     texts = len(word_bounds) - 1
     ends = word_bounds[1:] + np.arange(texts)
@@ -132,17 +141,52 @@ def encode(
     first = np.concatenate([[0], ends[:-1] + 1])[:texts]
     sizes = np.diff(np.append(first, total))
     place = np.arange(total) - np.repeat(first, sizes)
-    lengths = code.lengths[values]
-    steps = spread(code.starts[values], code.starts[values] + lengths)
-    marks, slots = code.marks[steps], []
-    context, named = np.zeros(total, np.uint64), np.repeat(classes.astype(np.uint64) + np.uint64(1), sizes)
-    for order in range(CONTEXTS):
-        if order:
-            context[order:] += words[:-order] * np.uint64(2 * order + 1) * (place[order:] >= order)
-        base = (mix(context if order else named) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-        slots.append(np.repeat(base, lengths) ^ marks)
-    bounds = np.concatenate([[0], np.cumsum(lengths)])[np.append(first, total)]
-    return BitStream(slots, code.bits[steps], code.gates[steps], bounds)
+    leaves = code.leaves[values].astype(np.uint64)
+    context, followers = np.zeros(total, np.uint64), np.empty((PRECEDING, total), np.uint64)
+    for order in range(1, PRECEDING + 1):
+        context[order:] += words[:-order] * np.uint64(2 * order + 1) * (place[order:] >= order)
+        followers[order - 1] = (mix(context + np.uint64(order)) >> np.uint64(LEAF_BITS + 1) << np.uint64(LEAF_BITS)) | leaves
+    return CodeStream(values, followers, np.repeat(np.arange(texts), sizes))
+
+
+def count_followers(followers: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct followers in order, and the sum of times for each."""
+    order = np.argsort(followers)
+    followers = followers[order]
+    first = np.flatnonzero(np.append(True, followers[1:] != followers[:-1])[: len(followers)])
+    return followers[first], np.add.reduceat(times[order], first) if len(first) else np.zeros(0, np.int64)
+
+
+class FollowerCounts:
+    """How often words follow others, for some of all contexts."""
+
+    def __init__(self, followers: np.ndarray, times: np.ndarray) -> None:
+        self.followers, self.sums = followers, np.concatenate([[0], np.cumsum(times, dtype=np.int64)])
+
+    def _below(self, followers: np.ndarray) -> np.ndarray:
+        return self.sums[np.searchsorted(self.followers, followers)]
+
+    def odds(self, wanted: np.ndarray, code: WordCode, own: int = 0) -> np.ndarray:
+        """For each wanted follower, the logistic prediction of each step to its leaf by its context.
+
+        own is taken off the counts of the wanted followers.
+        """
+        context = wanted >> np.uint64(LEAF_BITS) << np.uint64(LEAF_BITS)
+        values = code.values[(wanted - context).astype(np.int64)]
+        lengths = code.lengths[values]
+        root = self._below(context + np.uint64(1 << LEAF_BITS)) - self._below(context)
+        leaf = self._below(wanted + np.uint64(1)) - self._below(wanted)
+        after = np.repeat(root, lengths)
+        ends = np.cumsum(lengths)
+        # All steps have the same count where the context has one follower.
+        split = np.flatnonzero(root != leaf)
+        steps = spread(code.starts[values[split]], code.starts[values[split]] + lengths[split])
+        above = np.repeat(context[split], lengths[split])
+        low, high = (self._below(above + edge[steps].astype(np.uint64)) for edge in (code.low, code.high))
+        after[spread((ends - lengths)[split], ends[split])] = high - low
+        before = np.append(0, after[:-1])[: len(after)]
+        before[ends - lengths] = root
+        return np.log((np.maximum(after - own, 0) + 0.3) / (before - after + 0.3)).astype(np.float16)
 
 
 def letter_slots(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -167,100 +211,112 @@ def letter_slots(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> list
 class CorpusCounts:
     """Counts of one part of the corpus, in one array so that parts can be added up."""
 
-    BIT_CELLS = CONTEXTS * 2 * _SLOTS
     LETTER_CELLS = len(LETTER_ORDERS) * 2 * _SLOTS
 
     def __init__(self, code: WordCode, classes: TextClasses, cells: np.ndarray | None = None) -> None:
-        size = self.BIT_CELLS + self.LETTER_CELLS + code.end + 1
+        size = self.LETTER_CELLS + CLASSES * (code.end + 1)
         self.code, self.classes = code, classes
         self.cells = np.zeros(size, np.uint32) if cells is None else cells
-        self.bits = self.cells[: self.BIT_CELLS].reshape(CONTEXTS, _SLOTS, 2)
-        self.letters = self.cells[self.BIT_CELLS :][: self.LETTER_CELLS].reshape(len(LETTER_ORDERS), 2, _SLOTS)
-        self.symbols = self.cells[self.BIT_CELLS + self.LETTER_CELLS :]
+        self.letters = self.cells[: self.LETTER_CELLS].reshape(len(LETTER_ORDERS), 2, _SLOTS)
+        self.by_class = self.cells[self.LETTER_CELLS :].reshape(CLASSES, code.end + 1)
 
-    def add(self, block: TextBlock) -> None:
+    def add(self, block: TextBlock) -> CodeStream:
         hashes = block.word_hashes()
         symbols = self.code.symbols(hashes)
-        self.symbols += np.bincount(symbols, minlength=self.code.end + 1).astype(np.uint32)
-        self.symbols[self.code.end] += len(block)
         classes = self.classes.of(symbols, block.word_bounds)
-        stream = encode(hashes, symbols, block.word_bounds, classes, self.code)
-        for context, slots in enumerate(stream.slots):
-            np.add.at(self.bits[context].reshape(-1), slots * 2 + stream.bits, np.uint32(1))
+        stream = encode(hashes, symbols, block.word_bounds, self.code)
+        cells = classes[stream.texts] * (self.code.end + 1) + stream.values
+        self.by_class += np.bincount(cells, minlength=self.by_class.size).reshape(CLASSES, -1).astype(np.uint32)
         starts, ends = (edge[symbols == self.code.other] for edge in block.word_spans)
         for order, both in enumerate(letter_slots(block, starts, ends)):
             for kind in (0, 1):
                 np.add.at(self.letters[order, kind], both[kind], np.uint32(1))
+        return stream
 
 
 class MixingModel:
-    """Logistic predictions per context and slot, and the weights that a text begins with."""
+    """Predictions by class, and the weights that a text begins with."""
 
     def __init__(self, counts: CorpusCounts) -> None:
         self.code, self.classes = counts.code, counts.classes
-        bits = counts.bits.astype(np.float32)
-        self.odds = np.log((bits[:, :, 1] + 0.3) / (bits[:, :, 0] + 0.3))
+        leaves = counts.by_class[:, self.code.values]
+        self.class_sums = np.concatenate([np.zeros((CLASSES, 1), np.int64), np.cumsum(leaves, axis=1, dtype=np.int64)], axis=1)
         self.letters = counts.letters.astype(np.float32)
-        self.weights = np.full((CONTEXTS, GATES), 0.1, np.float32)
+        self.weights = np.full((PRECEDING + 1, GATES), 0.1, np.float32)
         self.weights[0] = 0.8
 
-    def fit_weights(self, texts: list[np.ndarray], counts: CorpusCounts, rounds: int = 40) -> None:
+    def _inputs(
+        self, stream: CodeStream, classes: np.ndarray, followers: np.ndarray, odds: np.ndarray, own: int = 0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Predictions of each bit by class and preceding words, gates, and bits up to each word.
+
+        odds belong to the distinct followers in order; own is taken off the counts by class.
+        """
+        lengths = self.code.lengths[stream.values]
+        steps = spread(self.code.starts[stream.values], self.code.starts[stream.values] + lengths)
+        named = np.repeat(classes[stream.texts], lengths)
+        after = self.class_sums[named, self.code.high[steps]] - self.class_sums[named, self.code.low[steps]]
+        bits = np.concatenate([[0], np.cumsum(lengths)])
+        before = np.append(0, after[:-1])
+        before[bits[:-1]] = self.class_sums[classes[stream.texts], -1]
+        inputs = np.empty((PRECEDING + 1, len(steps)), np.float32)
+        inputs[0] = np.log((np.maximum(after - own, 0) + 0.3) / (before - after + 0.3))
+        sizes = self.code.lengths[self.code.values[(followers & np.uint64((1 << LEAF_BITS) - 1)).astype(np.int64)]]
+        begins = np.cumsum(sizes) - sizes
+        for order in range(PRECEDING):
+            start = begins[np.searchsorted(followers, stream.followers[order])]
+            inputs[order + 1] = odds[spread(start, start + lengths)]
+        return inputs, self.code.gates[steps], bits
+
+    def fit_weights(self, texts: list[np.ndarray], counts: FollowerCounts, rounds: int = 40) -> None:
         """Initial weights from words of some counted texts, by Newton's method per gate.
 
         Each bit is predicted as if it had not been counted itself.
         """
         if not texts:
             return
-        hashes = np.concatenate(texts)
-        bounds = np.cumsum([0, *map(len, texts)])
+        hashes, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
         symbols = self.code.symbols(hashes)
-        stream = encode(hashes, symbols, bounds, self.classes.of(symbols, bounds), self.code)
-        others = np.array([counts.bits[c][stream.slots[c]] for c in range(CONTEXTS)], np.float64)
-        others[:, np.arange(len(stream.bits)), stream.bits] -= 1
-        others = np.maximum(others, 0) + 0.3
-        inputs = np.log(others[:, :, 1] / others[:, :, 0])
+        stream = encode(hashes, symbols, bounds, self.code)
+        followers = np.unique(stream.followers)
+        odds = counts.odds(followers, self.code, own=1)
+        inputs, gates, _ = self._inputs(stream, self.classes.of(symbols, bounds), followers, odds, own=1)
         for gate in range(GATES):
-            x, y = inputs[:, stream.gates == gate], stream.bits[stream.gates == gate]
+            x = inputs[:, gates == gate].astype(np.float64)
             weights = self.weights[:, gate].astype(np.float64)
             for _ in range(rounds if x.shape[1] > 100 else 0):
                 p = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
-                curve = (x * (p * (1 - p))) @ x.T + np.eye(CONTEXTS)
-                step = np.linalg.solve(curve, x @ (y - p))
+                curve = (x * (p * (1 - p))) @ x.T + np.eye(len(x))
+                step = np.linalg.solve(curve, x @ (1 - p))
                 weights += np.clip(step, -0.5, 0.5)
                 if np.abs(step).max() < 1e-6:
                     break
             self.weights[:, gate] = weights
 
-    def _mix(self, inputs: list[np.ndarray], cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        total = weights[0][cells] * inputs[0]
-        for c in range(1, CONTEXTS):
-            total += weights[c][cells] * inputs[c]
-        return total
-
     def code_scores(
-        self, hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, classes: np.ndarray
+        self, stream: CodeStream, classes: np.ndarray, followers: np.ndarray, odds: np.ndarray
     ) -> np.ndarray:
         """Log10 probability of each text's class and code, every bit predicted from earlier ones alone."""
-        stream = encode(hashes, symbols, word_bounds, classes, self.code)
-        texts = np.arange(len(word_bounds) - 1)
+        inputs, gates, bits = self._inputs(stream, classes, followers, odds)
+        texts = np.arange(len(classes))
+        bounds = bits[np.searchsorted(stream.texts, np.arange(len(classes) + 1))]
         scores, weights = np.zeros(len(texts)), np.tile(self.weights, (1, len(texts)))
-        start, end = stream.bounds[:-1], np.minimum(stream.bounds[:-1] + FIRST_STRETCH, stream.bounds[1:])
+        start, end = bounds[:-1], np.minimum(bounds[:-1] + FIRST_STRETCH, bounds[1:])
         while len(texts):
             chosen = spread(start, end)
             owner = np.repeat(texts.astype(np.int32), end - start)
-            cells = owner * np.int32(GATES) + stream.gates[chosen]
-            inputs = [self.odds[c][stream.slots[c][chosen]] for c in range(CONTEXTS)]
-            sign = (2 * stream.bits[chosen] - 1).astype(np.float32)
-            wrong = np.exp(np.minimum(-sign * self._mix(inputs, cells, weights), 60))
+            cells = owner * np.int32(GATES) + gates[chosen]
+            known = inputs[:, chosen]
+            wrong = np.exp(np.minimum(-(weights[:, cells] * known).sum(axis=0), 60))
             scores -= np.bincount(owner, np.log1p(wrong), len(scores))
-            more = end < stream.bounds[texts + 1]
+            more = end < bounds[texts + 1]
             if more.any():
-                error = sign * (wrong / (1 + wrong))
-                for c in range(CONTEXTS):
-                    step = np.bincount(cells, error * inputs[c], weights.shape[1])
+                error = wrong / (1 + wrong)
+                for c, values in enumerate(known):
+                    step = np.bincount(cells, error * values, weights.shape[1])
                     weights[c] += np.clip(LEARNING_RATE * step, -0.2, 0.2)
             texts, start = texts[more], end[more]
-            end = np.minimum(start + 3 * (start - stream.bounds[texts]), stream.bounds[texts + 1])
+            end = np.minimum(start + 3 * (start - bounds[texts]), bounds[texts + 1])
         return scores / np.log(10) + self.classes.shares[classes]
 
     def spelling_scores(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -2,9 +2,9 @@
 
 Three passes over the texts, each growing with the corpus: a bounded sample
 picks the frequent words that get a code; all training texts are counted; all
-texts are scored. Frequent words are scored where the text is read. The others
-are dealt out by hash to where the whole corpus's counts of a word meet, and
-only sums per text come back.
+texts are scored. Runs of preceding words, and words without a code, are dealt
+out by hash to where the whole corpus's counts of each meet. Predictions for
+codes and sums for other words come back to the text.
 """
 
 from __future__ import annotations
@@ -18,9 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelane.llm.context_mixing import CLASSES, CorpusCounts, MixingModel, TextClasses, WordCode
+from lakelane.llm.context_mixing import (
+    CLASSES,
+    LEAF_BITS,
+    CorpusCounts,
+    FollowerCounts,
+    MixingModel,
+    TextClasses,
+    WordCode,
+    count_followers,
+    encode,
+)
 from lakelane.llm.shipping import ship_package
-from lakelane.llm.text_blocks import text_blocks
+from lakelane.llm.text_blocks import TextBlock, text_blocks
 from lakelane.llm.text_maps import map_text_blocks, per_text
 from lakelane.session import materialize
 
@@ -64,49 +74,98 @@ def _sample(training: DataFrame) -> tuple[WordCode, list[np.ndarray]]:
     return code, fitted
 
 
-def _corpus_counts(counted: DataFrame, code: WordCode, classes: TextClasses, partitions: int) -> CorpusCounts:
-    """Sum the counts of all training texts. Their size is fixed, however large the corpus."""
-    shared = counted.sparkSession.sparkContext.broadcast((code, classes))
+def _corpus_counts(
+    counted: DataFrame, code: WordCode, classes: TextClasses, fitted: list[np.ndarray], partitions: int
+) -> tuple[CorpusCounts, FollowerCounts]:
+    """Counts of all training texts: letters and words by class, and what follows the runs of words in fitted texts."""
+    hashes, bounds = np.concatenate([np.zeros(0, np.uint64), *fitted]), np.cumsum([0, *map(len, fitted)])
+    contexts = np.unique(encode(hashes, code.symbols(hashes), bounds, code).followers >> np.uint64(LEAF_BITS))
+    shared = counted.sparkSession.sparkContext.broadcast((code, classes, contexts))
+
+    def rows(chunks: list[int], cells: list[np.ndarray], followers: list[np.ndarray | None]) -> pa.RecordBatch:
+        packed = [None if f is None else f.tobytes() for f in followers]
+        arrays = [pa.array(chunks, pa.int32()), pa.array([c.tobytes() for c in cells]), pa.array(packed, pa.binary())]
+        return pa.RecordBatch.from_arrays(arrays, ["chunk", "cells", "followers"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, some = CorpusCounts(*shared.value), False
+        code, classes, contexts = shared.value
+        counts, found = CorpusCounts(code, classes), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        maybe = np.zeros(1 << 22, bool)
+        maybe[contexts >> np.uint64(31)] = True
         for batch in batches:
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                counts.add(block)
-                some = True
-        if some:
-            for chunk, start in enumerate(range(0, len(counts.cells), _CHUNK)):
-                cells = counts.cells[start : start + _CHUNK]
-                if cells.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([chunk], pa.int32()), pa.array([cells.tobytes()])], ["chunk", "cells"]
-                    )
+                followers = counts.add(block).followers.ravel()
+                followers = followers[maybe[followers >> np.uint64(31 + LEAF_BITS)]]
+                at = np.searchsorted(contexts, followers >> np.uint64(LEAF_BITS))
+                followers = followers[contexts[np.minimum(at, len(contexts) - 1)] == followers >> np.uint64(LEAF_BITS)]
+                times = np.append(found[1], np.ones(len(followers), np.int64))
+                found = count_followers(np.append(found[0], followers), times)
+        for chunk, start in enumerate(range(0, len(counts.cells), _CHUNK)):
+            cells = counts.cells[start : start + _CHUNK]
+            if cells.any():
+                yield rows([chunk], [cells.astype(np.int64)], [None])
+        bounds = np.searchsorted(_part(found[0], partitions), np.arange(partitions + 1))
+        for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if a < b:
+                yield rows([-1 - part], [found[1][a:b]], [found[0][a:b]])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
+        found: defaultdict[int, list] = defaultdict(list)
         for batch in batches:
-            for chunk, cells in zip(batch.column("chunk").to_pylist(), batch.column("cells")):
-                cells = np.frombuffer(cells.as_buffer(), np.uint32)
-                sums[chunk] = sums[chunk] + cells if chunk in sums else cells.astype(np.int64)
+            for row in batch.to_pylist():
+                chunk, cells = row["chunk"], np.frombuffer(row["cells"], np.int64)
+                if chunk < 0:
+                    found[chunk].append((np.frombuffer(row["followers"], np.uint64), cells))
+                else:
+                    sums[chunk] = sums[chunk] + cells if chunk in sums else cells
         for chunk, cells in sums.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk], pa.int32()), pa.array([cells.tobytes()])], ["chunk", "cells"]
-            )
+            yield rows([chunk], [cells], [None])
+        for chunk, parts in found.items():
+            followers, times = count_followers(*map(np.concatenate, zip(*parts)))
+            yield rows([chunk], [times], [followers])
 
-    schema = "chunk int, cells binary"
+    schema = "chunk int, cells binary, followers binary"
     parts = counted.select("text").mapInArrow(count, schema)
-    summed = parts.repartitionById(partitions, F.col("chunk") % partitions).mapInArrow(add_up, schema)
+    summed = parts.repartitionById(partitions, F.pmod("chunk", F.lit(partitions))).mapInArrow(add_up, schema)
     cells = np.zeros(len(CorpusCounts(code, classes).cells), np.int64)
+    followers, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for row in summed.toLocalIterator():
         found = np.frombuffer(row.cells, np.int64)
-        cells[row.chunk * _CHUNK : row.chunk * _CHUNK + len(found)] = found
-    return CorpusCounts(code, classes, cells)
+        if row.chunk < 0:
+            followers.append(np.frombuffer(row.followers, np.uint64))
+            times.append(found)
+        else:
+            cells[row.chunk * _CHUNK : row.chunk * _CHUNK + len(found)] = found
+    return CorpusCounts(code, classes, cells), FollowerCounts(
+        *count_followers(np.concatenate(followers), np.concatenate(times))
+    )
+
+
+def _part(followers: np.ndarray, partitions: int) -> np.ndarray:
+    """Where counts of followers meet: parts are ranges, so sorted followers are sorted by part."""
+    return ((followers >> np.uint64(31)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+
+
+def _home(block: int, partitions: int) -> int:
+    """Where the parts of a block of texts come together again."""
+    return ((block >> 32) * 7919 + (block & 0xFFFFFFFF)) % partitions
+
+
+def _pack(ordered: np.ndarray) -> bytes:
+    """Sorted numbers as differences, highest bytes together, which compresses well."""
+    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 _SCORED = "part int, block long, kind int, docs binary, counts binary, scores binary, words binary, spelled binary"
 _NAMES = [column.split()[0] for column in _SCORED.split(", ")]
 _TYPES = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
-_TEXTS, _WORDS, _SUMS, _CORPUS = range(4)
+_TEXTS, _WORDS, _SUMS, _CORPUS, _FOLLOWERS, _ODDS = range(6)
 # A text's class, and whether it is held out.
 _KINDS = 2 * CLASSES
 
@@ -117,7 +176,7 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Score codes, spell uncoded words of texts not learned from, and deal uncoded words out."""
+    """Spell uncoded words of texts not learned from, and deal out uncoded words and what follows other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixing: MixingModel = model.value
@@ -127,8 +186,15 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
 
         def send() -> pa.RecordBatch:
             nonlocal number
-            docs, kinds, words, scores, keys, owners, spelled = map(np.concatenate, zip(*waiting))
-            rows = [(number % partitions, number, _TEXTS, docs.tobytes(), words.tobytes(), scores.tobytes())]
+            docs, kinds, words, scores, keys, owners, spelled, data, sizes, followers, times = map(np.concatenate, zip(*waiting))
+            texts = docs.tobytes(), words.tobytes(), scores.tobytes(), data.tobytes(), sizes.tobytes()
+            rows = [(_home(number, partitions), number, _TEXTS, *texts)]
+            followers, times = count_followers(followers, times)
+            bounds = np.searchsorted(_part(followers, partitions), np.arange(partitions + 1)).tolist()
+            for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                if a < b:
+                    counts = times[a:b].astype(np.uint32).tobytes()
+                    rows.append((part, number, _FOLLOWERS, None, counts, None, _pack(followers[a:b])))
             parts = ((keys >> np.uint64(40)) % np.uint64(partitions)).astype(np.int64)
             order = np.lexsort((owners, keys, parts))
             keys, owners, parts, spelled = keys[order], owners[order], parts[order], spelled[order]
@@ -156,7 +222,7 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
                 hashes, bounds = block.word_hashes(), block.word_bounds
                 symbols = mixing.code.symbols(hashes)
                 classes = mixing.classes.of(symbols, bounds)
-                scores = mixing.code_scores(hashes, symbols, bounds, classes)
+                stream = encode(hashes, symbols, bounds, mixing.code)
                 coded = np.append(mixing.word_logs, 0.0)[np.minimum(symbols, mixing.code.other)]
                 other = symbols == mixing.code.other
                 base = per_text(np.where(other, 0.0, coded), bounds) + mixing.end_log
@@ -171,10 +237,13 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
                         part.column("row").to_numpy(),
                         2 * classes + ~learned,
                         np.column_stack([np.diff(bounds) + 1, known, classes]),
-                        np.column_stack([base, scores]),
+                        np.column_stack([base, np.zeros(len(block))]),
                         hashes[other],
                         owners[other] + texts,
                         spelled[other],
+                        block.data,
+                        np.diff(block.bounds),
+                        *count_followers(stream.followers.ravel(), np.tile(learned[stream.texts].astype(np.int64), len(stream.followers))),
                     )
                 )
                 texts, size = texts + len(block), size + len(block.data)
@@ -187,20 +256,32 @@ def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _count_words(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the words dealt to this partition, and sum each text's logs and spellings."""
+def _count_words(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count what was dealt to this partition; predict codes, and sum each text's logs and spellings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, keys, found, spelled = [], [], [], []
+        blocks, keys, found, spelled, runs = [], [], [], [], []
         for batch in batches:
             for row in batch.to_pylist():
                 if row["kind"] == _TEXTS:
                     yield _rows([tuple(row.values())])
                     continue
+                if row["kind"] == _FOLLOWERS:
+                    runs.append((row["part"], row["block"], row["words"], np.frombuffer(row["counts"], np.uint32)))
+                    continue
                 blocks.append(row["block"])
                 keys.append(np.frombuffer(row["words"], np.uint64))
                 found.append(np.frombuffer(row["counts"], np.uint32).reshape(-1, 2))
                 spelled.append(np.frombuffer(row["spelled"], np.float32))
+        if runs:
+            every = np.concatenate([_unpack(followers) for _, _, followers, _ in runs])
+            times = np.concatenate([times for *_, times in runs])
+            counts = FollowerCounts(*count_followers(every[times > 0], times[times > 0]))
+            del every, times
+            for part, block, followers, _ in runs:
+                odds = counts.odds(_unpack(followers), model.value.code).tobytes()
+                yield _rows([(_home(block, partitions), block, _ODDS, None, np.int64(part).tobytes(), odds)])
+            del counts, runs
         if not blocks:
             return
         words, place = np.unique(np.concatenate(keys), return_inverse=True)
@@ -227,40 +308,64 @@ def _count_words(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             ]
             numbers = [used, np.bincount(owner, times * ~new, len(used)), np.bincount(owner, times * new, len(used))]
             packed = np.column_stack(numbers).astype(np.uint32).tobytes()
-            yield _rows([(block % partitions, block, _SUMS, None, packed, np.column_stack(sums).tobytes())])
+            yield _rows([(_home(block, partitions), block, _SUMS, None, packed, np.column_stack(sums).tobytes())])
 
     return run
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _code_scores(mixing: MixingModel, data: bytes, sizes: np.ndarray, classes: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Score the codes of a block of texts by the predictions that came back for it."""
+    ends = np.cumsum(sizes)
+    texts = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data))
+    streams = []
+    for block in text_blocks(texts, BLOCK_BYTES):
+        hashes = block.word_hashes()
+        stream = encode(hashes, mixing.code.symbols(hashes), block.word_bounds, mixing.code)
+        streams.append((stream, classes[block.first_row : block.first_row + len(block)]))
+    followers = np.unique(np.concatenate([stream.followers.ravel() for stream, _ in streams]))
+    return np.concatenate([mixing.code_scores(stream, own, followers, odds) for stream, own in streams])
+
+
+def _add_up(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row per text, and one for what each partition says about the corpus."""
     columns = ["row", "n_tokens", "n_known", "class", "base", "score", "others", "new", "corpus"]
-    texts: dict[int, tuple] = {}
-    sums: defaultdict[int, list] = defaultdict(list)
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["kind"] == _CORPUS:
-                corpus = pa.array([np.frombuffer(row["counts"], np.int64).tolist()], pa.list_(pa.int64()))
-                whole, real = pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64())
-                yield pa.RecordBatch.from_arrays([*[whole] * 4, real, real, whole, whole, corpus], columns)
-            elif row["kind"] == _TEXTS:
-                texts[row["block"]] = (
-                    np.frombuffer(row["docs"], np.int64),
-                    np.frombuffer(row["counts"], np.int64).reshape(-1, 3),
-                    np.frombuffer(row["scores"], np.float64).reshape(-1, 2).copy(),
-                )
-            else:
-                sums[row["block"]].append((row["counts"], row["scores"]))
-    for block, (rows, counts, scores) in texts.items():
-        known, new = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for numbers, logs in sums.pop(block, []):
-            numbers = np.frombuffer(numbers, np.uint32).reshape(-1, 3).astype(np.int64)
-            scores[numbers[:, 0]] += np.frombuffer(logs, np.float64).reshape(-1, 2)
-            known[numbers[:, 0]] += numbers[:, 1]
-            new[numbers[:, 0]] += numbers[:, 2]
-        values = [rows, counts[:, 0], counts[:, 1] + known, counts[:, 2], *scores.T, known + new, new]
-        nothing = pa.nulls(len(rows), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, values), nothing], columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: dict[int, tuple] = {}
+        sums: defaultdict[int, list] = defaultdict(list)
+        odds: defaultdict[int, list] = defaultdict(list)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["kind"] == _CORPUS:
+                    corpus = pa.array([np.frombuffer(row["counts"], np.int64).tolist()], pa.list_(pa.int64()))
+                    whole, real = pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64())
+                    yield pa.RecordBatch.from_arrays([*[whole] * 4, real, real, whole, whole, corpus], columns)
+                elif row["kind"] == _TEXTS:
+                    texts[row["block"]] = (
+                        np.frombuffer(row["docs"], np.int64),
+                        np.frombuffer(row["counts"], np.int64).reshape(-1, 3),
+                        np.frombuffer(row["scores"], np.float64).reshape(-1, 2).copy(),
+                        row["words"],
+                        np.frombuffer(row["spelled"], np.int64),
+                    )
+                elif row["kind"] == _ODDS:
+                    odds[row["block"]].append((int(np.frombuffer(row["counts"], np.int64)[0]), row["scores"]))
+                else:
+                    sums[row["block"]].append((row["counts"], row["scores"]))
+        for block, (rows, counts, scores, data, sizes) in texts.items():
+            predicted = np.frombuffer(b"".join(found for _, found in sorted(odds.pop(block))), np.float16)
+            scores[:, 1] += _code_scores(model.value, data, sizes, counts[:, 2], predicted)
+            known, new = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+            for numbers, logs in sums.pop(block, []):
+                numbers = np.frombuffer(numbers, np.uint32).reshape(-1, 3).astype(np.int64)
+                scores[numbers[:, 0]] += np.frombuffer(logs, np.float64).reshape(-1, 2)
+                known[numbers[:, 0]] += numbers[:, 1]
+                new[numbers[:, 0]] += numbers[:, 2]
+            values = [rows, counts[:, 0], counts[:, 1] + known, counts[:, 2], *scores.T, known + new, new]
+            nothing = pa.nulls(len(rows), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, values), nothing], columns)
+
+    return run
 
 
 def score_language_model(documents: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -282,10 +387,10 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     training = documents.where("learned").select("doc_id", "text")
     code, fitted = _sample(training)
     classes = TextClasses([code.symbols(words) for words in fitted], code)
-    counts = _corpus_counts(training, code, classes, partitions)
+    counts, followers = _corpus_counts(training, code, classes, fitted, partitions)
     model = MixingModel(counts)
-    model.fit_weights(fitted, counts)
-    symbols = counts.symbols.astype(np.float64)
+    model.fit_weights(fitted, followers)
+    symbols = counts.by_class.sum(axis=0).astype(np.float64)
     total, others, ends = int(symbols.sum()), int(symbols[code.other]), int(symbols[code.end])
     model.word_logs, model.unseen_log = np.log10(symbols[: code.other] + 0.5), float(np.log10(0.5))
     model.end_log, model.end_known = float(np.log10(ends + 0.5)), int(ends > 0)
@@ -301,9 +406,9 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
         documents.select(F.col("doc_id").cast("long").alias("row"), "text", "learned")
         .mapInArrow(_score_texts(shared, partitions), _SCORED)
         .repartitionById(partitions, part)
-        .mapInArrow(_count_words(partitions), _SCORED)
+        .mapInArrow(_count_words(shared, partitions), _SCORED)
         .repartitionById(partitions, part)
-        .mapInArrow(_add_up, schema),
+        .mapInArrow(_add_up(shared), schema),
         "text-scores",
     )
     types, singles, *by_class = (

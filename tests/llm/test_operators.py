@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakelane.llm.context_mixing import LEAF_BITS, FollowerCounts, WordCode
 from lakelane.llm.language import fit_language_filter, identify_languages
 from lakelane.llm.language_model import score_language_model
 from lakelane.llm.line_dedup import drop_repeated_lines
@@ -113,6 +114,18 @@ def test_language_model_beats_word_counts(spark):
     assert found.score > 0.97 * found.base
 
 
+def test_followers_are_counted_for_each_context():
+    """Predictions come from a context's own counts, however many other contexts there are."""
+    code = WordCode(np.arange(1, 9, dtype=np.uint64), np.arange(8, 0, -1), 5, 3)
+    draw = np.random.default_rng(4)
+    contexts = np.unique(draw.integers(0, 1 << 53, 1 << 20, dtype=np.uint64)) << np.uint64(LEAF_BITS)
+    leaves = draw.integers(0, len(code.values), len(contexts))
+    counts = FollowerCounts(contexts + leaves.astype(np.uint64), np.full(len(contexts), 2))
+    odds = counts.odds(counts.followers, code)
+    assert len(odds) == code.lengths[code.values[leaves]].sum()
+    assert np.allclose(odds, math.log(2.3 / 0.3), rtol=1e-3)
+
+
 def test_repetition_rule(documents):
     for r in repetition_rule(documents).collect():
         text = next(t for i, t, *_ in made_up_texts() if i == r.doc_id) or ""
