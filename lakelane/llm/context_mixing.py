@@ -52,7 +52,7 @@ class WordCode:
     def __init__(self, words: np.ndarray, counts: np.ndarray, others: int, texts: int) -> None:
         order = np.argsort(words)
         self.words = words[order]
-        self.other, self.end = len(words), len(words) + 1
+        self.other, self.end, self.texts = len(words), len(words) + 1, texts
         weights = [*counts[order].tolist(), others, texts]
         heap = [(int(weight) + 1, value, (value,)) for value, weight in enumerate(weights)]
         heapq.heapify(heap)
@@ -89,27 +89,13 @@ class TextClasses:
     class is part of the text's score, so that scores stay probabilities.
     """
 
-    def __init__(self, texts: list[np.ndarray], code: WordCode) -> None:
-        """Find up to CLASSES classes among texts given as numbers of code words."""
-        counts = np.array([np.bincount(text, minlength=code.end + 1) for text in texts], float)
-        counts = counts.reshape(len(texts), code.end + 1)
-        counts[:, code.other] = 0
-        counts = counts[counts.sum(axis=1) > 0]
-        overall = (counts.sum(axis=0) + 1) / (counts.sum() + code.end + 1)
-        self.logs, self.shares = np.log10(overall)[None, :], np.zeros(1)
-        sizes = counts.sum(axis=1)
-        for groups in range(2, min(CLASSES, len(counts)) + 1):
-            # The text that fits worst for its length begins the next class.
-            fits = counts @ self.logs.T + self.shares
-            members = np.argmax(fits, axis=1)
-            members[np.argmin(fits.max(axis=1) / (sizes + 50))] = groups - 1
-            for _ in range(10):
-                held = np.eye(groups)[members]
-                sums = held.T @ counts
-                self.logs = np.log10((sums + 20 * overall) / (sums.sum(axis=1, keepdims=True) + 20))
-                self.shares = np.log10((held.sum(axis=0) + 1) / (len(counts) + groups))
-                members = np.argmax(counts @ self.logs.T + self.shares, axis=1)
-        self.logs[:, code.other] = 0
+    def __init__(self, sums: np.ndarray, sizes: np.ndarray) -> None:
+        """sums has the coded words of each class, sizes its number of texts."""
+        overall = (sums.sum(axis=0) + 1) / (sums.sum() + sums.shape[1])
+        # The last two code words stand for all other words and for ends.
+        self.logs = np.log10((sums + 20 * overall) / (sums.sum(axis=1, keepdims=True) + 20))
+        self.logs[:, -2:] = 0
+        self.shares = np.log10((sizes + 1) / (sizes.sum() + len(sizes)))
 
     def of(self, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
         """The class of each text."""

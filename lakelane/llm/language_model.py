@@ -1,8 +1,8 @@
 """Scores of texts under a language model learned from the corpus.
 
-Three passes over the texts, each growing with the corpus: a bounded sample
-picks the frequent words that get a code; all training texts are counted; all
-texts are scored. Runs of preceding words, and words without a code, are dealt
+Passes over the texts, each growing with the corpus: the most frequent words of
+all training texts get a code; classes are found among all training texts; what
+they hold is counted; all texts are scored. Runs of preceding words, and words without a code, are dealt
 out by hash to where the whole corpus's counts of each meet. Predictions for
 codes and sums for other words come back to the text.
 """
@@ -35,8 +35,12 @@ from lakelane.llm.text_maps import map_text_blocks, per_text
 from lakelane.session import materialize
 
 CODED_WORDS = 1022
-# Texts that frequent words are picked from, and texts that first weights are fitted to.
-SAMPLED_TEXTS, FITTED_TEXTS = 2000, 150
+# Words counted together before their counts are sent on.
+COUNTED_WORDS = 1 << 20
+# Rounds in which texts move between classes after each new class.
+CLASS_ROUNDS = 2
+# Texts that the first weights, 24 numbers, are fitted to.
+FITTED_TEXTS = 150
 # Fitted texts are held in memory together, so longer ones are not drawn.
 MAX_FITTED_CHARS = 50_000
 BLOCK_BYTES = 256 << 10
@@ -47,31 +51,122 @@ SHARED_WEIGHT = 0.01
 _CHUNK = 1 << 16
 
 
-def _sample(training: DataFrame) -> tuple[WordCode, list[np.ndarray]]:
-    """Frequent words' code, and fitted texts as hashes."""
-    texts = max(training.count(), 1)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+def _word_code(training: DataFrame) -> WordCode:
+    """A code for the most frequent words of all training texts."""
 
-    def hashes(rows: DataFrame) -> DataFrame:
-        return map_text_blocks(
-            rows,
-            lambda block: {
-                "words": pa.ListArray.from_arrays(
-                    pa.array(block.word_bounds, pa.int32()), pa.array(block.word_hashes().view(np.int64))
-                )
-            },
-            "words array<bigint>",
-        )
-
-    sampled = hashes(training.where(draw < SAMPLED_TEXTS / texts))
-    counted = sampled.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(CODED_WORDS).toPandas()
-    total, size = counted.agg(F.sum("n")).first()[0] or 0, sampled.count()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, texts = ["word", "n", "texts"], 0
+        waiting: list[np.ndarray] = []
+
+        def send() -> pa.RecordBatch:
+            words, times = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times), pa.nulls(len(words), pa.int64())], names)
+
+        for batch in batches:
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                waiting.append(block.word_hashes())
+                texts += len(block)
+                if sum(map(len, waiting)) > COUNTED_WORDS:
+                    yield send()
+        if waiting:
+            yield send()
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([0]), pa.array([texts])], names)
+
+    parts = training.select("text").mapInArrow(count, "word long, n long, texts long")
+    counted = materialize(parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "word-counts")
+    top = counted.where("word IS NOT NULL").orderBy(F.desc("n"), "word").limit(CODED_WORDS).toPandas()
+    total, texts = counted.agg(F.sum("n"), F.sum("texts")).first()
     words, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    code = WordCode(words, counts, int(total - counts.sum()), size)
-    short = training.where((draw < FITTED_TEXTS / texts) & (F.length("text") <= MAX_FITTED_CHARS))
-    fitted = [np.array(row.words, np.int64).view(np.uint64) for row in hashes(short).orderBy("doc_id").collect()]
-    return code, fitted
+    return WordCode(words, counts, int((total or 0) - counts.sum()), int(texts or 0))
+
+
+def _text_classes(training: DataFrame, code: WordCode) -> TextClasses:
+    """Up to CLASSES classes among all training texts, found by rounds of sums over their coded words.
+
+    Each new class begins with the texts that one word sets apart most from the classes so far.
+    """
+    width = code.end + 1
+    context = training.sparkSession.sparkContext
+
+    def count(block: TextBlock) -> dict[str, pa.Array]:
+        symbols = code.symbols(block.word_hashes())
+        texts = np.repeat(np.arange(len(block)), np.diff(block.word_bounds))
+        known = symbols != code.other
+        cells, times = np.unique(texts[known] * width + symbols[known], return_counts=True)
+        bounds = pa.array(np.searchsorted(cells, np.arange(len(block) + 1) * width), pa.int32())
+        lists = (pa.array((cells % width).astype(np.int16)), pa.array(times.astype(np.int32)))
+        return dict(zip(("words", "times"), (pa.ListArray.from_arrays(bounds, values) for values in lists)))
+
+    texts = materialize(
+        map_text_blocks(training.select("text"), count, "words array<smallint>, times array<int>").where("size(words) > 0"),
+        "coded-words",
+    )
+
+    def sums(classes: TextClasses | None, split: bool, leader: tuple[int, int] | None = None) -> np.ndarray:
+        """Coded words and texts of each class; or, to split, gain, words and texts by class and leading word."""
+        shared = context.broadcast(classes)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes, total = shared.value, 0
+            groups = 1 if classes is None else len(classes.logs)
+            for batch in batches:
+                for start in range(0, len(batch), 2000):
+                    part = batch.slice(start, 2000)
+                    rows = np.repeat(np.arange(len(part)), np.diff(part.column("words").offsets.to_numpy()))
+                    cells = rows * width + part.column("words").flatten().to_numpy()
+                    counts = np.bincount(cells, part.column("times").flatten().to_numpy(), len(part) * width).reshape(-1, width)
+                    member, sizes = np.zeros(len(part), int), counts.sum(axis=1)
+                    if classes is not None:
+                        member = np.argmax(counts @ classes.logs.T + classes.shares, axis=1)
+                    if split or leader:
+                        gains = counts * (np.log10((counts + 1e-9) / (sizes[:, None] + 20)) - classes.logs[member])
+                        leads = np.argmax(gains, axis=1)
+                    if split:
+                        values = np.column_stack([np.maximum(gains.sum(axis=1), 0), sizes, np.ones(len(part))])
+                        place = member * width + leads
+                        total += np.column_stack([np.bincount(place, v, groups * width) for v in values.T])
+                        continue
+                    if leader:
+                        member[(member == leader[0]) & (leads == leader[1])] = groups
+                    held = np.eye(groups + bool(leader))[member]
+                    total += np.column_stack([held.T @ counts, held.sum(axis=0)])
+            if not np.isscalar(total):
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+        parts = [np.frombuffer(row.sums) for row in texts.mapInArrow(add, "sums binary").toLocalIterator()]
+        return np.sum(parts, axis=0).reshape(-1, 3 if split else width + 1) if parts else np.zeros((1, width + 1))
+
+    found = sums(None, False)
+    classes = TextClasses(found[:, :-1], found[:, -1])
+    for _ in range(CLASSES - 1 if found.any() else 0):
+        gain, words, members = sums(classes, True).T
+        # Groups of less than a thousandth of all words count for less, so that single odd texts begin no class.
+        best = int(np.argmax(gain / (words + words.sum() / 1000 + 50)))
+        if members[best] == 0 or gain[best] <= 0:
+            break
+        found = sums(classes, False, divmod(best, width))
+        for _ in range(CLASS_ROUNDS):
+            classes = TextClasses(found[:, :-1], found[:, -1])
+            found = sums(classes, False)
+        classes = TextClasses(found[:, :-1], found[:, -1])
+    return classes
+
+
+def _fitted_texts(training: DataFrame, texts: int) -> list[np.ndarray]:
+    """Some texts as hashes of words, to fit the few weights that every text begins with."""
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    short = training.where((draw < FITTED_TEXTS / max(texts, 1)) & (F.length("text") <= MAX_FITTED_CHARS))
+    hashes = map_text_blocks(
+        short,
+        lambda block: {
+            "words": pa.ListArray.from_arrays(
+                pa.array(block.word_bounds, pa.int32()), pa.array(block.word_hashes().view(np.int64))
+            )
+        },
+        "words array<bigint>",
+    )
+    return [np.array(row.words, np.int64).view(np.uint64) for row in hashes.orderBy("doc_id").collect()]
 
 
 def _corpus_counts(
@@ -385,8 +480,9 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), learn_from.alias("learned"))
     training = documents.where("learned").select("doc_id", "text")
-    code, fitted = _sample(training)
-    classes = TextClasses([code.symbols(words) for words in fitted], code)
+    code = _word_code(training)
+    classes = _text_classes(training, code)
+    fitted = _fitted_texts(training, code.texts)
     counts, followers = _corpus_counts(training, code, classes, fitted, partitions)
     model = MixingModel(counts)
     model.fit_weights(fitted, followers)

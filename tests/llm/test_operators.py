@@ -10,12 +10,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakelane.llm.context_mixing import LEAF_BITS, FollowerCounts, WordCode
 from lakelane.llm.language import fit_language_filter, identify_languages
-from lakelane.llm.language_model import score_language_model
+from lakelane.llm.language_model import _text_classes, _word_code, score_language_model
 from lakelane.llm.line_dedup import drop_repeated_lines
 from lakelane.llm.metric_tree import top_inner_products
 from lakelane.llm.mixing import mix_sources, plan_copies
@@ -23,6 +24,7 @@ from lakelane.llm.near_duplicates import near_duplicate_groups
 from lakelane.llm.packing import pack_documents
 from lakelane.llm.quality import score_quality
 from lakelane.llm.repetition import repetition_rule
+from lakelane.llm.text_blocks import text_blocks
 from lakelane.llm.toxicity import score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,6 +128,24 @@ def test_followers_are_counted_for_each_context():
     assert np.allclose(odds, math.log(2.3 / 0.3), rtol=1e-3)
 
 
+def test_small_languages_get_a_class(spark, tmp_path):
+    """Invented words: one text in 200 is in a language of its own."""
+    draw = np.random.default_rng(6)
+    rows = []
+    for i in range(4000):
+        lang = "rare" if i % 200 == 7 else "often"
+        rows.append((i, " ".join(f"{lang}{j}" for j in draw.zipf(1.3, 60) % 150), lang, None, None))
+    training = stored(spark, tmp_path, rows).select("doc_id", "text")
+    code = _word_code(training)
+    counts = Counter(t for _, text, *_ in rows for t in text.split())
+    assert len(code.words) == len(counts) and code.texts == len(rows)
+    classes = _text_classes(training, code)
+    block = next(text_blocks(pa.array([text for _, text, *_ in rows]), 1 << 30))
+    found = classes.of(code.symbols(block.word_hashes()), block.word_bounds)
+    rare = {int(c) for c, row in zip(found, rows) if row[2] == "rare"}
+    assert not rare & {int(c) for c, row in zip(found, rows) if row[2] == "often"}
+
+
 def test_repetition_rule(documents):
     for r in repetition_rule(documents).collect():
         text = next(t for i, t, *_ in made_up_texts() if i == r.doc_id) or ""
