@@ -201,6 +201,22 @@ def test_classifiers_on_held_out_texts(spark, tmp_path):
         assert np.mean(right) > 0.97
 
 
+def test_rare_words_lead_to_toxic_examples(spark, tmp_path):
+    """Invented texts: each rude word is in two toxic examples only, and in one text to be judged."""
+    draw = np.random.default_rng(8)
+    rows, labels = [], []
+    for i in range(300):
+        words = draw.choice([f"w{j}" for j in range(300)], 40).tolist()
+        if i < 60:
+            words[3] = f"{i // 3}nitwit"
+        rows.append((i, " ".join(words), None, None, None))
+        labels.append((i, int(i < 60)))
+    known = stored(spark, tmp_path, labels, "doc_id long, toxic int")
+    scored = score_toxicity(stored(spark, tmp_path, rows).drop("score"), known, F.col("doc_id") % 3 != 0)
+    evidence = {r.doc_id: r.evidence for r in scored.collect()}
+    assert all({i + 1, i + 2} <= set(evidence[i]) for i in range(0, 60, 3))
+
+
 def test_languages(spark, tmp_path):
     parts = {"xx": ["kra", "tor", "mik"], "yy": ["lou", "éan", "sie"], "zz": ["ßen", "fug", "dwo"]}
     draw = np.random.default_rng(3)
