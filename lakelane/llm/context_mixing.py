@@ -29,8 +29,8 @@ CLASSES = 8
 GATES = 6
 LETTER_ORDERS = (1, 2, 4)
 LEARNING_RATE = 0.002
-# A text refines its weights after this many bits, then each time it is four times as long.
-FIRST_STRETCH = 1024
+# A text refines its weights each time after this many bits.
+STRETCH = 128
 
 _SLOTS = 1 << SLOT_BITS
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -287,22 +287,23 @@ class MixingModel:
         texts = np.arange(len(classes))
         bounds = bits[np.searchsorted(stream.texts, np.arange(len(classes) + 1))]
         scores, weights = np.zeros(len(texts)), np.tile(self.weights, (1, len(texts)))
-        start, end = bounds[:-1], np.minimum(bounds[:-1] + FIRST_STRETCH, bounds[1:])
+        start, end = bounds[:-1], np.minimum(bounds[:-1] + STRETCH, bounds[1:])
         while len(texts):
             chosen = spread(start, end)
             owner = np.repeat(texts.astype(np.int32), end - start)
             cells = owner * np.int32(GATES) + gates[chosen]
             known = inputs[:, chosen]
             wrong = np.exp(np.minimum(-(weights[:, cells] * known).sum(axis=0), 60))
-            scores -= np.bincount(owner, np.log1p(wrong), len(scores))
+            scores[texts] -= np.add.reduceat(np.log1p(wrong), np.cumsum(end - start) - (end - start))
             more = end < bounds[texts + 1]
             if more.any():
                 error = wrong / (1 + wrong)
+                used, place = np.unique(cells, return_inverse=True)
                 for c, values in enumerate(known):
-                    step = np.bincount(cells, error * values, weights.shape[1])
-                    weights[c] += np.clip(LEARNING_RATE * step, -0.2, 0.2)
+                    step = np.bincount(place, error * values, len(used))
+                    weights[c, used] += np.clip(LEARNING_RATE * step, -0.2, 0.2)
             texts, start = texts[more], end[more]
-            end = np.minimum(start + 3 * (start - bounds[texts]), bounds[texts + 1])
+            end = np.minimum(start + STRETCH, bounds[texts + 1])
         return scores / np.log(10) + self.classes.shares[classes]
 
     def spelling_scores(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

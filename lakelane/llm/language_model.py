@@ -423,7 +423,7 @@ def _code_scores(mixing: MixingModel, data: bytes, sizes: np.ndarray, classes: n
 
 def _add_up(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row per text, and one for what each partition says about the corpus."""
-    columns = ["row", "n_tokens", "n_known", "class", "base", "score", "others", "new", "corpus"]
+    columns = ["row", "n_tokens", "n_known", "class", "base", "score", "others", "new", "bytes", "corpus"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: dict[int, tuple] = {}
@@ -434,7 +434,7 @@ def _add_up(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                 if row["kind"] == _CORPUS:
                     corpus = pa.array([np.frombuffer(row["counts"], np.int64).tolist()], pa.list_(pa.int64()))
                     whole, real = pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64())
-                    yield pa.RecordBatch.from_arrays([*[whole] * 4, real, real, whole, whole, corpus], columns)
+                    yield pa.RecordBatch.from_arrays([*[whole] * 4, real, real, whole, whole, whole, corpus], columns)
                 elif row["kind"] == _TEXTS:
                     texts[row["block"]] = (
                         np.frombuffer(row["docs"], np.int64),
@@ -456,7 +456,7 @@ def _add_up(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                 scores[numbers[:, 0]] += np.frombuffer(logs, np.float64).reshape(-1, 2)
                 known[numbers[:, 0]] += numbers[:, 1]
                 new[numbers[:, 0]] += numbers[:, 2]
-            values = [rows, counts[:, 0], counts[:, 1] + known, counts[:, 2], *scores.T, known + new, new]
+            values = [rows, counts[:, 0], counts[:, 1] + known, counts[:, 2], *scores.T, known + new, new, sizes]
             nothing = pa.nulls(len(rows), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*map(pa.array, values), nothing], columns)
 
@@ -468,8 +468,9 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that the
     training texts hold), train_tokens, base_score (the sum of log10 of each
-    token's smoothed share of the training tokens) and score (log10 of the
-    model's probability of the text's words). Null and empty
+    token's smoothed share of the training tokens), score (log10 of the
+    model's probability of the text's words) and bits_per_byte (the same in bits
+    for each byte of the text, null for empty texts). Null and empty
     texts have one token, the end. Words nobody knows are spelled, so the score
     covers the whole text. The documents must come from stored tables with an
     integer doc_id, as they are read more than once; rows with the same id are
@@ -494,7 +495,7 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
 
     shared = spark.sparkContext.broadcast(model)
     schema = (
-        "row long, n_tokens long, n_known long, class long, base double, score double, others long, new long, "
+        "row long, n_tokens long, n_known long, class long, base double, score double, others long, new long, bytes long, "
         "corpus array<bigint>"
     )
     part = F.col("part")
@@ -514,15 +515,17 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     # Of the words without a code, some are new; the others are shared out within the text's class.
     seen = F.lit(np.log10(others + singles) - np.log10(max(others, 1)) + np.log10(np.array(by_class) + SHARED_WEIGHT * others + 1e-9))
     share = float(np.log10(total + 0.5 * (types + 1)))
+    score = (
+        F.col("score")
+        - (F.col("others") - F.col("new")) * seen[F.col("class").cast("int")]
+        - F.col("new") * float(np.log10((others + singles) / singles))
+    )
     return scored.where(F.col("n_tokens").isNotNull()).select(
         F.col("row").alias("doc_id"),
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * share).alias("base_score"),
-        (
-            F.col("score")
-            - (F.col("others") - F.col("new")) * seen[F.col("class").cast("int")]
-            - F.col("new") * float(np.log10((others + singles) / singles))
-        ).alias("score"),
+        score.alias("score"),
+        F.when(F.col("bytes") > 0, -score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
     )

@@ -103,5 +103,5 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5, 1)
     scores = score_language_model(_documents(spark, folder), learn_from=~held_out)
     return scores.withColumn("held_out", held_out).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

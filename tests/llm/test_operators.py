@@ -14,7 +14,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakelane.llm.context_mixing import LEAF_BITS, FollowerCounts, WordCode
+from lakelane.llm.context_mixing import (
+    LEAF_BITS,
+    CorpusCounts,
+    FollowerCounts,
+    MixingModel,
+    TextClasses,
+    WordCode,
+    encode,
+)
 from lakelane.llm.language import fit_language_filter, identify_languages
 from lakelane.llm.language_model import _text_classes, _word_code, score_language_model
 from lakelane.llm.line_dedup import drop_repeated_lines
@@ -97,6 +105,7 @@ def test_language_model_scores(spark, tmp_path, documents):
     rows = {r.doc_id: [*tokens(r.text), "\n"] for r in documents.collect()}
     counts = Counter(t for doc, found in rows.items() if doc % 2 == 0 for t in found)
     total = sum(counts.values())
+    texts = {i: t for i, t, *_ in made_up_texts()}
     scores = score_language_model(documents, learned).collect()
     assert len(scores) == len(rows)
     for r in scores:
@@ -105,6 +114,8 @@ def test_language_model_scores(spark, tmp_path, documents):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(counts[t] > 0 for t in found), total)
         assert r.base_score == pytest.approx(base, rel=1e-9)
         assert -math.inf < r.score < 0
+        size = len((texts[r.doc_id] or "").encode())
+        assert r.bits_per_byte == (pytest.approx(-r.score * math.log2(10) / size) if size else None)
     assert score_language_model(stored(spark, tmp_path, []), learned).count() == 0
 
 
@@ -116,6 +127,23 @@ def test_language_model_beats_word_counts(spark):
     assert found.score > 0.97 * found.base
 
 
+def test_short_texts_refine_their_weights():
+    code = WordCode(np.arange(1, 9, dtype=np.uint64), np.full(8, 5), 5, 5)
+    counts = CorpusCounts(code, TextClasses(np.ones((1, code.end + 1)), np.ones(1)))
+    counts.by_class[:] = 10
+    counts.by_class[:, 0] = 60
+    model = MixingModel(counts)
+
+    def score(words):
+        stream = encode(np.ones(words, np.uint64), np.zeros(words, int), np.array([0, words]), code)
+        followers = np.unique(stream.followers)
+        steps = code.lengths[code.values[(followers & np.uint64((1 << LEAF_BITS) - 1)).astype(int)]].sum()
+        return model.code_scores(stream, np.zeros(1, int), followers, np.zeros(steps, np.float16))[0]
+
+    assert 200 * code.lengths[0] < 1024
+    assert score(200) - score(100) > score(100) - score(0) + 0.1
+
+
 def test_followers_are_counted_for_each_context():
     """Predictions come from a context's own counts, however many other contexts there are."""
     code = WordCode(np.arange(1, 9, dtype=np.uint64), np.arange(8, 0, -1), 5, 3)
