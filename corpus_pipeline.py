@@ -21,10 +21,12 @@ from lakelane.session import materialize, table_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text is in none of the corpus's languages."""
+    """Drop documents whose text is in no language; all stay if the corpus names no language to learn from."""
     model = fit_language_filter(docs, learn_from=F.lit(True))
+    if not model.languages:
+        return docs
     tagged = identify_languages(docs.withColumn("_text", F.col("text")), model)
-    kept = tagged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0))
+    kept = tagged.where(F.col("lang_pred") != UNDETERMINED)
     return kept.withColumnRenamed("_text", "text").select(*docs.columns)
 
 

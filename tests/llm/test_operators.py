@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakelane.llm.context_mixing import (
     LEAF_BITS,
     CorpusCounts,
@@ -260,6 +261,17 @@ def test_languages(spark, tmp_path):
     assert all(found[i] == list(parts)[i % 3] for i in range(150))
 
 
+def test_language_stage_keeps_clean_texts(spark, tmp_path):
+    """Invented texts: short and rare words are kept, texts without a letter are not."""
+    schema = "doc_id long, text string, lang string"
+    rows = [(i, "some words that are common here", "en") for i in range(20)]
+    rows += [(100, "one", "en"), (101, "zyx", None), (102, "漢字", None), (103, "12 # 3", "en"), (104, None, "en")]
+    kept = corpus_pipeline.keep_identified(spark, stored(spark, tmp_path, rows, schema), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 100, 101, 102]
+    unnamed = stored(spark, tmp_path, [(i, text, None) for i, text, _ in rows], schema)
+    assert corpus_pipeline.keep_identified(spark, unnamed, "").count() == len(rows)
+
+
 def test_source_mix(spark, tmp_path, documents):
     rows = plan_copies(documents).collect()
     sizes = defaultdict(int)
