@@ -272,6 +272,15 @@ def test_language_stage_keeps_clean_texts(spark, tmp_path):
     assert corpus_pipeline.keep_identified(spark, unnamed, "").count() == len(rows)
 
 
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    """Invented texts with repeated ids: exact repeats, and a copy that shares its id with another text."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (5, one), (5, two), (7, three), (7, three), (8, None)]
+    docs = stored(spark, tmp_path, rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[0]) == [(1, one), (5, two), (7, three), (8, None)]
+
+
 def test_source_mix(spark, tmp_path, documents):
     rows = plan_copies(documents).collect()
     sizes = defaultdict(int)
