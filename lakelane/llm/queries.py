@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelane.llm.fill_in_middle import fill_in_middle, restored_text
 from lakelane.llm.language import fit_language_filter, identify_languages
 from lakelane.llm.language_model import score_language_model
+from lakelane.llm.lexical_search import rank_documents
 from lakelane.llm.line_dedup import drop_repeated_lines
 from lakelane.llm.metric_tree import top_inner_products
 from lakelane.llm.mixing import plan_copies
@@ -21,6 +23,7 @@ from lakelane.llm.packing import pack_documents
 from lakelane.llm.quality import score_quality
 from lakelane.llm.repetition import repetition_rule
 from lakelane.llm.text_maps import in_fold
+from lakelane.llm.token_counts import count_tokens
 from lakelane.llm.toxicity import score_toxicity
 from lakelane.session import table_path
 
@@ -105,3 +108,33 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than the limit.
+
+    The tokenizer is byte_bpe_50k.json in tokenizer_dir, by default $TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = count_tokens(_documents(spark, folder), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, by ranked search for its terms."""
+    return rank_documents(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and parts of every document rearranged for infilling, with hashes of the new and the restored text."""
+    texts = fill_in_middle(_documents(spark, folder))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return texts.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
