@@ -154,6 +154,25 @@ def documents_of(mapped: DataFrame) -> DataFrame:
     return mapped.filter(~F.col("rejected")).select(*DOCUMENT_COLUMNS)
 
 
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Documents that were added, changed or removed between two loads.
+
+    A document is known by ``(object_key, position)``, as its ``_id`` can move
+    when other files land. Only mapped fields count as changes; NULL equals NULL.
+    """
+    fields = F.struct(*M.MAPPED_FIELDS)
+    key = ["object_key", "position"]
+    old = before.select(*key, F.col("_id").alias("id_before"), fields.alias("_old"))
+    new = after.select(*key, F.col("_id").alias("id_after"), fields.alias("_new"))
+    change = (
+        F.when(F.col("id_before").isNull(), "added")
+        .when(F.col("id_after").isNull(), "removed")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
+    )
+    both = old.join(new, key, "full").withColumn("change", change).filter(F.col("change").isNotNull())
+    return both.select(*key, "change", "id_before", "id_after")
+
+
 def rejects_of(mapped: DataFrame) -> DataFrame:
     """Rejected elements: ``_id``, label (title or Unknown), reason and ``_source``."""
     return mapped.filter(F.col("rejected")).select("_id", "label", "error", "_source")

@@ -2,6 +2,7 @@
 
 - text postings ``(field, term, _id, tf, dl)`` for the text fields,
 - keyword postings ``(field, value, _id)`` for whole values,
+- numeric values ``(field, value, _id)`` of year and rating,
 - field statistics ``(field, n_docs, n_tokens)`` and term statistics
   ``(field, term, df, cf)`` used by BM25.
 
@@ -19,6 +20,9 @@ from lakelane.functions.text import tokens
 
 TEXT_FIELDS = ("title", "director", "description")
 KEYWORD_FIELDS = ("genre", "title.keyword", "director.keyword")
+NUMERIC_FIELDS = ("year", "rating")
+# What searches filter by.
+FILTER_FIELDS = ("genre", "year", "rating")
 
 
 def _field_values(docs: DataFrame, fields=TEXT_FIELDS, key: str = "_id", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -61,6 +65,15 @@ def keyword_postings(docs: DataFrame, key: str = "_id") -> DataFrame:
     )
 
 
+def numeric_values(docs: DataFrame, key: str = "_id") -> DataFrame:
+    """One row per document and numeric field with a value, as double.
+
+    A rating is widened from the float it is stored as, without rounding.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in NUMERIC_FIELDS])
+    return docs.select(key, F.inline(pairs)).filter(F.col("value").isNotNull()).select("field", "value", key)
+
+
 def field_stats(docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     """Exactly one row per text field: documents with tokens and total tokens.
 

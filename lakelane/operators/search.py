@@ -256,20 +256,22 @@ def top_hits(scores: DataFrame, kmax_bound: int, k_col: str = "kmax") -> DataFra
     return ranked.filter(F.col("rank") <= F.col(k_col)).withColumn("rank", F.col("rank").cast("int"))
 
 
-def fan_out(requests: DataFrame, hits: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Give each request the hits of its query, up to its own k.
+def fan_out(
+    requests: DataFrame, hits: DataFrame, salts: int = DEFAULT_SALTS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Give each request the hits of its query, up to its own k; ``carry`` names request columns to keep.
 
     Requests are salted by id and the (at most k per query) hits replicated
     per salt, so a query asked by a large share of requests is spread out.
     """
-    req = requests.select("request_id", "qid", F.col("k").alias("_k")).withColumn(
+    req = requests.select("request_id", *carry, "qid", F.col("k").alias("_k")).withColumn(
         "_salt", F.pmod(F.col("request_id"), F.lit(salts)).cast("int")
     )
     rep = hits.select("qid", "rank", "_id", "score").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
     joined = req.join(rep, ["qid", "_salt"])
-    return joined.filter(F.col("rank") <= F.col("_k")).select("request_id", "rank", "_id", "score")
+    return joined.filter(F.col("rank") <= F.col("_k")).select("request_id", *carry, "rank", "_id", "score")
 
 
 def passes_filters(doc_prefix: str = "d_") -> Column:

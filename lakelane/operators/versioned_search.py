@@ -1,0 +1,83 @@
+"""Ranked search over stored index versions, each request on its own version.
+
+Requests of all versions are answered in one job from the stored postings and
+statistics. Equal texts on a version are scored once, whatever their filters:
+postings carry the fields that filters test, so scored documents only meet the
+filters of the queries with their text, and no document is looked up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelane.functions.text import distinct_tokens
+from lakelane.operators import search as S
+from lakelane.operators.index import FILTER_FIELDS, TEXT_FIELDS
+from lakelane.session import materialize
+from lakelane.sources.index_store import IndexStore, in_versions
+
+
+def _digest(*parts: str) -> F.Column:
+    return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
+def _queries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answerable requests, and their distinct queries with the largest k asked.
+
+    A request is answerable when it wants a hit, its field is exactly a text
+    field and its text has a token. ``tid`` is common to the queries of equal
+    load, field and terms; ``qid`` also tells filters apart.
+    """
+    valid = requests.filter(F.col("field").isin(*TEXT_FIELDS) & (F.col("k") > 0))
+    valid = valid.withColumn("terms", distinct_tokens(F.col("query_text"))).filter(F.size("terms") > 0)
+    valid = valid.withColumn("text_key", _digest("load", "field", "terms"))
+    valid = valid.withColumn("query_key", _digest("text_key", *S.FILTER_COLUMNS))
+    keys = ["query_key", "text_key", "load", "field", "terms", *S.FILTER_COLUMNS]
+    grouped = valid.groupBy(*keys).agg(F.max("k").alias("kmax"))
+    queries = materialize(grouped.withColumn("qid", F.monotonically_increasing_id()), "queries")
+    texts = queries.groupBy("text_key").agg(F.min("qid").alias("tid"))
+    return valid, materialize(queries.join(texts, "text_key"), "query-texts")
+
+
+def _weighted_terms(queries: DataFrame, term_stats: DataFrame, field_stats: DataFrame) -> DataFrame:
+    """``(tid, load, field, term, idf, avgdl)`` for every indexed term of every text."""
+    texts = queries.filter(F.col("qid") == F.col("tid"))
+    terms = texts.select("tid", "load", "field", F.explode("terms").alias("term"))
+    n = F.col("n_docs").cast("double")
+    idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    found = terms.join(term_stats, ["load", "field", "term"]).join(field_stats, ["load", "field"])
+    weighted = found.select("tid", "load", "field", "term", idf.alias("idf"), (F.col("n_tokens") / n).alias("avgdl"))
+    return materialize(weighted, "query-terms")
+
+
+def answer_requests(
+    requests: DataFrame, postings: DataFrame, term_stats: DataFrame, field_stats: DataFrame
+) -> DataFrame:
+    """``(request_id, version, rank, _id, score)``: the top k hits of every answerable request.
+
+    ``requests`` carry the version that answers them and its load; the stored
+    tables hold all loads. Scores, order and filters are those of
+    :func:`lakelane.operators.search.answer_requests` on that version's documents.
+    """
+    valid, queries = _queries(requests)
+    # One scalar, which bounds what each task sends to the ranking.
+    largest_k = int(queries.agg(F.max("kmax")).first()[0] or 0)
+    terms = _weighted_terms(queries, term_stats, field_stats)
+    if terms.count() <= S.BROADCAST_QUERY_TERMS:
+        # Size checked. Postings stay where they are, and loads that nobody asks are not read.
+        terms = F.broadcast(terms)
+    pairs = postings.join(terms, ["load", "field", "term"])
+    part = F.col("idf") * S._tf_part(F.col("tf"), F.col("dl"), F.col("avgdl"))
+    carried = [F.any_value(F.col(f)).alias(f"d_{f}") for f in FILTER_FIELDS]
+    scored = pairs.groupBy("tid", "_id").agg(F.round(F.sum(part), S.SCORE_DECIMALS).alias("score"), *carried)
+    candidates = scored.join(queries.select("tid", "qid", "kmax", *S.FILTER_COLUMNS), "tid")
+    hits = S.top_hits(candidates.filter(S.passes_filters()), largest_k)
+    keyed = valid.join(queries.select("query_key", "qid"), "query_key")
+    return S.fan_out(keyed, hits, carry=("version",))
+
+
+def search_published(requests: DataFrame, store: IndexStore) -> DataFrame:
+    """Answer every request from the version in force at its ``requested_at``; see :func:`answer_requests`."""
+    dated = in_versions(requests, F.col("requested_at"), store.versions())
+    return answer_requests(dated, *map(store.table, ("text_postings", "term_statistics", "field_stats")))

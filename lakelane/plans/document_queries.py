@@ -9,6 +9,7 @@ shared folder, and derive the index tables from it.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from lakelane.functions.text import distinct_tokens
 from lakelane.operators import documents as D
 from lakelane.operators import index as I
 from lakelane.operators import search as S
+from lakelane.operators import versioned_search as VS
 from lakelane.plans import document_load as L
 from lakelane.session import fresh_dir, materialize
+from lakelane.sources.index_store import INDEX_TABLES, IndexStore
 from lakelane.sources.json_arrays import read_json_arrays, write_json_arrays
 from lakelane.sources.tables import read_table
 
@@ -84,16 +87,14 @@ def _database() -> str:
 
 def document_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the loader into a fresh index folder; return the published documents by name."""
-    root = fresh_dir(spark, "document_load")
-    database = _database()
-    L.load_documents(spark, landings(spark, folder), root, database)
-    return spark.table(f"{database}.documents")
+    store = IndexStore(spark, fresh_dir(spark, "document_load"), _database())
+    L.load_documents(spark, landings(spark, folder), store)
+    return spark.table(f"{store.database}.documents")
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of a full load: read, loaded, rejected and finally present."""
-    root = fresh_dir(spark, "load_report")
-    r = L.load_documents(spark, landings(spark, folder), root)
+    r = L.load_documents(spark, landings(spark, folder), IndexStore(spark, fresh_dir(spark, "load_report")))
     return spark.createDataFrame(
         [(r.documents_read, r.documents_loaded, r.errors, r.total_documents)],
         "documents_read bigint, documents_loaded bigint, errors bigint, total_documents bigint",
@@ -103,22 +104,51 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 def replace_index(spark: SparkSession, folder: str) -> DataFrame:
     """Publish an index of the superseded landings, then replace it by a full load.
 
-    Returns the size of each table of the index that is current afterwards.
+    Returns the size of each table that is visible by name afterwards. The
+    replaced index is deleted.
     """
-    root = fresh_dir(spark, "replace_index")
-    database = _database()
+    store = IndexStore(spark, fresh_dir(spark, "replace_index"), _database())
     all_landings = landings(spark, folder)
     superseded = all_landings.join(D.latest_landings(all_landings).select("batch_id"), "batch_id", "left_anti")
-    L.publish(spark, L.build_index(materialize(D.mapped_current(superseded), "typed-elements")), root, database)
-    L.load_documents(spark, all_landings, root, database)
+    store.publish(L.build_index(materialize(D.mapped_current(superseded), "typed-elements")))
+    L.load_documents(spark, all_landings, store)
+    store.remove_replaced()
     parts = [
-        spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for name in L.INDEX_TABLES
+        spark.table(f"{store.database}.{name}").select(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
+        )
+        for name in INDEX_TABLES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def monthly_versions(spark: SparkSession, folder: str) -> IndexStore:
+    """A store with the versions that a monthly schedule of the loader publishes."""
+    store = IndexStore(spark, fresh_dir(spark, "monthly_versions"))
+    L.replay_monthly_loads(spark, landings(spark, folder), store)
+    return store
+
+
+def index_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version the monthly loader publishes: its time and the rows of each table."""
+    return monthly_versions(spark, folder).versions().drop("load")
+
+
+def index_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that each monthly index version added, changed or removed."""
+    return monthly_versions(spark, folder).changes()
+
+
+def published_index_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of every logged request, from the index version in force when it was asked."""
+    return VS.search_published(read_table(spark, folder, "search_requests"), monthly_versions(spark, folder))
+
+
+def numeric_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Years and ratings of the loaded documents in order of value, as the index stores them."""
+    store = IndexStore(spark, fresh_dir(spark, "numeric_index"))
+    L.load_documents(spark, landings(spark, folder), store)
+    return store.table("numeric_values").drop("load")
 
 
 def json_array_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ small test tables, and gives the expected rows the Spark queries must match.
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import json
 import math
@@ -147,16 +148,20 @@ def current(rows: list[dict]) -> list[dict]:
 
 def loaded(folder: str) -> tuple[list[dict], list[dict]]:
     """(documents, rejects) of the current landings, each with ``_id``."""
+    return load(landings(folder))
+
+
+def load(rows: list[dict]) -> tuple[list[dict], list[dict]]:
     docs, rejects = [], []
     next_id = 1
-    for r in current(landings(folder)):
-        for e in parse_body(r["body"]) or []:
+    for r in current(rows):
+        for position, e in enumerate(parse_body(r["body"]) or [], start=1):
             rejected, fields = map_element(e)
             if rejected:
                 title = e.get("title") if isinstance(e, dict) else None
                 rejects.append({"_id": next_id, "label": title if isinstance(title, str) else "Unknown", "_source": e})
             else:
-                docs.append({"_id": next_id, **fields, "_source": e})
+                docs.append({"_id": next_id, **fields, "_source": e, "at": (r["object_key"], position)})
             next_id += 1
     return docs, rejects
 
@@ -202,3 +207,38 @@ def bm25(docs: list[dict], field: str, text: str) -> list[tuple[int, float]]:
         if hit:
             hits.append((_id, round(score, 6)))
     return sorted(hits, key=lambda h: (-h[1], h[0]))
+
+
+def versions(folder: str) -> list[tuple]:
+    """``(published_at, documents, rejects)`` of the versions a monthly loader publishes."""
+    rows, out = landings(folder), []
+    months = sorted({(r["landed_at"].year, r["landed_at"].month) for r in rows})
+    for year, month in months:
+        run = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        landed = [r for r in rows if r["landed_at"] < run]
+        if all(parse_body(r["body"]) is not None for r in current(landed)):
+            out.append((run, *load(landed)))
+    return out
+
+
+def passes(doc: dict, request: dict) -> bool:
+    """Whether a document passes a request's filters."""
+    year, low, high = doc["year"], request["year_from"], request["year_to"]
+    rating, least = doc["rating"], request["min_rating"]
+    return (
+        (request["genre"] is None or request["genre"] in (doc["genre"] or []))
+        and (low is None or (year is not None and year >= low))
+        and (high is None or (year is not None and year <= high))
+        and (least is None or (rating is not None and rating >= float(np.float32(least))))
+    )
+
+
+def answer(docs: list[dict], request: dict, known: dict) -> list[tuple[int, float]]:
+    """The first k passing hits of a request; ``known`` remembers the hits of texts."""
+    if request["field"] not in TEXT_FIELDS or not tokens(request["query_text"]):
+        return []
+    text = request["field"], tuple(sorted(set(tokens(request["query_text"]))))
+    if text not in known:
+        known[text] = bm25(docs, text[0], " ".join(text[1]))
+    by_id = {d["_id"]: d for d in docs}
+    return [h for h in known[text] if passes(by_id[h[0]], request)][: max(request["k"], 0)]

@@ -10,6 +10,7 @@ import pytest
 from lakelane.plans import document_load as L
 from lakelane.plans import document_queries as Q
 from lakelane.session import fresh_dir, shared_dir
+from lakelane.sources.index_store import IndexStore
 
 LANDING = "batch_id long, object_key string, landed_at timestamp_ntz, body string"
 
@@ -23,24 +24,24 @@ def _landings(spark, rows):
 def test_bad_current_body_leaves_index_as_it_was(spark, tmp_path):
     # Made-up landings: a good file, then a re-delivery of it that is not a JSON array.
     good = [(1, "a.json", "2024-01-01 00:00:00", json.dumps([{"title": "Kept"}, {"title": "Also"}]))]
-    root = str(tmp_path / "index")
-    first = L.load_documents(spark, _landings(spark, good), root)
+    store = IndexStore(spark, str(tmp_path / "index"))
+    first = L.load_documents(spark, _landings(spark, good), store)
     assert (first.documents_read, first.documents_loaded, first.errors, first.total_documents) == (2, 2, 0, 2)
     bad = good + [(2, "a.json", "2024-02-01 00:00:00", '{"title": "not an array"}')]
     with pytest.raises(ValueError, match="not a JSON array"):
-        L.load_documents(spark, _landings(spark, bad), root)
-    assert L.current_version_path(spark, root) == first.version_path
-    titles = sorted(r.title for r in L.open_index(spark, root)["documents"].collect())
+        L.load_documents(spark, _landings(spark, bad), store)
+    assert [r.version for r in store.versions().collect()] == [first.version]
+    titles = sorted(r.title for r in store.open()["documents"].collect())
     assert titles == ["Also", "Kept"]
 
 
 def test_rejects_do_not_stop_the_load(spark, tmp_path):
     # Made-up landing: one element of each outcome.
     body = json.dumps([{"title": "Fine", "year": 1999}, 3, {"title": ["x"]}, {"year": "1e12"}])
-    r = L.load_documents(spark, _landings(spark, [(1, "k.json", "2024-01-01 00:00:00", body)]), str(tmp_path / "i"))
+    store = IndexStore(spark, str(tmp_path / "i"))
+    r = L.load_documents(spark, _landings(spark, [(1, "k.json", "2024-01-01 00:00:00", body)]), store)
     assert (r.documents_read, r.documents_loaded, r.errors, r.total_documents) == (4, 1, 3, 1)
-    rejects = L.open_index(spark, str(tmp_path / "i"))["rejects"]
-    assert sorted(x._id for x in rejects.collect()) == [2, 3, 4]
+    assert sorted(x._id for x in store.open()["rejects"].collect()) == [2, 3, 4]
 
 
 def test_replace_index_reports_current_tables(spark, sf001):
@@ -55,12 +56,43 @@ def test_replace_index_reports_current_tables(spark, sf001):
     }
 
 
-def test_catalog_tables_follow_the_new_version(spark, tmp_path):
-    # Made-up landings: two loads, the catalog must show the second.
-    root = str(tmp_path / "idx")
-    L.load_documents(spark, _landings(spark, [(1, "a.json", "2024-01-01 00:00:00", '[{"title": "Old"}]')]), root, "movies_test")
-    L.load_documents(spark, _landings(spark, [(2, "a.json", "2024-01-02 00:00:00", '[{"title": "New"}]')]), root, "movies_test")
-    assert [r.title for r in spark.table("movies_test.documents").collect()] == ["New"]
+def test_names_switch_to_a_new_version_with_its_record(spark, tmp_path):
+    # Made-up landings: two loads; until the second is recorded, every name shows the first.
+    store = IndexStore(spark, str(tmp_path / "idx"), "movies_test")
+    first = _landings(spark, [(1, "a.json", "2024-01-01 00:00:00", '[{"title": "Old"}]')])
+    second = _landings(spark, [(2, "a.json", "2024-01-02 00:00:00", '[{"title": "New"}, {"title": "More"}]')])
+    L.load_documents(spark, first, store)
+    seen = []
+    write = store._write
+
+    def watched(name, rows, load):
+        write(name, rows, load)
+        shown = spark.table("movies_test.documents").join(spark.table("movies_test.text_postings"), "_id")
+        seen.append([(r.title, r.term) for r in shown.collect()])
+
+    store._write = watched
+    L.load_documents(spark, second, store)
+    assert seen and all(rows == [("Old", "old")] for rows in seen)
+    assert sorted(r.title for r in spark.table("movies_test.documents").collect()) == ["More", "New"]
+    assert sorted(r.term for r in spark.table("movies_test.text_postings").collect()) == ["more", "new"]
+    assert [r.title for r in store.open(version=1)["documents"].collect()] == ["Old"]
+    store.remove_replaced()
+    assert store.table("documents").count() == 2
+    assert [r.version for r in store.versions().orderBy("version").collect()] == [1, 2]
+
+
+def test_scheduled_loads_skip_quiet_months_and_failures(spark, tmp_path):
+    # Made-up landings: nothing in February, a broken body in March that April replaces.
+    rows = [
+        (1, "a.json", "2024-01-05 00:00:00", '[{"title": "One"}]'),
+        (2, "a.json", "2024-03-05 00:00:00", "broken"),
+        (3, "a.json", "2024-04-01 00:00:00", '[{"title": "Two"}, 5]'),
+    ]
+    store = IndexStore(spark, str(tmp_path / "idx"))
+    L.replay_monthly_loads(spark, _landings(spark, rows), store)
+    found = [(r.version, str(r.published_at), r.documents, r.rejects) for r in store.versions().collect()]
+    assert sorted(found) == [(1, "2024-02-01 00:00:00", 1, 0), (2, "2024-05-01 00:00:00", 1, 1)]
+    assert L.load_if_due(spark, _landings(spark, rows), store, dt.datetime(2024, 6, 1)) is None
 
 
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
