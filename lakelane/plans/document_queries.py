@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelane.functions.mapping import MAPPED_FIELDS
 from lakelane.functions.text import distinct_tokens
 from lakelane.operators import documents as D
 from lakelane.operators import index as I
@@ -23,6 +24,7 @@ from lakelane.plans import document_load as L
 from lakelane.session import fresh_dir, materialize
 from lakelane.sources.index_store import INDEX_TABLES, IndexStore
 from lakelane.sources.json_arrays import read_json_arrays, write_json_arrays
+from lakelane.sources.live_index import LiveIndex
 from lakelane.sources.tables import read_table
 
 SEARCH_FIELD = "description"
@@ -78,7 +80,10 @@ def batch_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return D.upsert_documents(landings(spark, folder))
+    """Take all landings into a live index, postings and statistics included; return its documents."""
+    index = LiveIndex(spark, fresh_dir(spark, "upsert_documents"))
+    index.apply(landings(spark, folder), "all")
+    return index.documents().select("object_key", "position", "batch_id", *MAPPED_FIELDS)
 
 
 def _database() -> str:

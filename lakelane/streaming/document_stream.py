@@ -1,31 +1,21 @@
 """Loading movie landings as they arrive, with Structured Streaming.
 
 Landings (``batch_id``, ``object_key``, ``landed_at``, ``body``) arrive as
-Parquet files in a landing folder. Each micro-batch is typed and upserted
-into a documents table keyed by ``(object_key, position)``: for every
-identity the element of the latest landing, by ``(landed_at, batch_id)``,
-wins. The merge is a max over arrival order, so a replayed landing changes
-nothing.
-
-The documents table and its text postings are partitioned into key buckets
-(a hash of ``object_key``); a micro-batch rewrites only the buckets its
-landings touch, and the postings of those buckets are rebuilt from the
-merged documents, so they always follow replaced documents. Writes carry a
-rebalance hint on the bucket, so adaptive execution sizes the files and
-splits a bucket that holds a very large object.
+Parquet files in a landing folder. Each micro-batch is one increment of a
+:class:`lakelane.sources.live_index.LiveIndex`: for every object key and
+position the element of the latest landing, by ``(landed_at, batch_id)``, wins,
+and text postings, exact values and field statistics follow it. A replayed
+landing or micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelane.functions import mapping as M
-from lakelane.operators import documents as D
-from lakelane.operators import index as I
-from lakelane.plans.incremental import path_exists
-from lakelane.session import materialize
+from lakelane.sources.live_index import LiveIndex
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -35,77 +25,20 @@ LANDING_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-# Key buckets of the document store; a micro-batch rewrites the buckets it touches,
-# so more buckets mean smaller rewrites for batches that touch few object keys.
-DEFAULT_BUCKETS = 16
-STORE_COLUMNS = ("object_key", "position", "landed_at", "batch_id", *M.MAPPED_FIELDS, "_source")
-
-
-def key_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("object_key"), F.lit(buckets)).cast("int")
 
 
-def doc_key() -> F.Column:
-    return F.concat_ws("#", F.col("object_key"), F.col("position").cast("string"))
+def run_incremental_document_load(spark: SparkSession, landing: str, target: str, checkpoint: str) -> LiveIndex:
+    """Take all newly arrived landings under ``landing`` into the index under ``target``."""
+    index = LiveIndex(spark, target)
+    # Micro-batches are numbered per checkpoint.
+    stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
-
-def merge_landings(
-    spark: SparkSession, landings: DataFrame, documents_path: str, postings_path: str, buckets: int
-) -> None:
-    """Upsert one batch of landings into the documents and postings tables."""
-    # Buckets of the landed object keys (at most ``buckets`` values), found
-    # without parsing bodies; a bucket whose elements are all rejected is
-    # rewritten unchanged.
-    touched = [r[0] for r in landings.select(key_bucket(buckets).alias("b")).distinct().collect()]
-    if not touched:
-        return
-    mapped = D.map_elements(D.elements(landings, keep=("batch_id", "object_key", "landed_at")))
-    incoming = D.latest_documents(mapped).withColumn("key_bucket", key_bucket(buckets))
-    rows = incoming.select(*STORE_COLUMNS, "key_bucket")
-    if path_exists(spark, documents_path):
-        earlier = spark.read.parquet(documents_path).filter(F.col("key_bucket").isin(touched))
-        rows = earlier.select(*STORE_COLUMNS, "key_bucket").unionByName(rows)
-    order = F.struct("landed_at", "batch_id")
-    payload = F.struct(*[c for c in STORE_COLUMNS if c not in ("object_key", "position")])
-    best = rows.groupBy("key_bucket", "object_key", "position").agg(F.max_by(payload, order).alias("_d"))
-    merged = best.select(
-        "object_key", "position", *[F.col(f"_d.{c}").alias(c) for c in STORE_COLUMNS[2:]], "key_bucket"
-    )
-    merged = materialize(merged, "document-buckets")
-    (
-        merged.hint("rebalance", "key_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(documents_path)
-    )
-    postings = I.text_postings(merged.withColumn("doc_key", doc_key()), key="doc_key", carry=("key_bucket",))
-    (
-        postings.hint("rebalance", "key_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(postings_path)
-    )
-
-
-def run_incremental_document_load(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Process all newly arrived landings under ``landing`` into ``target``."""
-    documents_path = f"{target.rstrip('/')}/documents"
-    postings_path = f"{target.rstrip('/')}/text_postings"
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_landings(batch.sparkSession, batch, documents_path, postings_path, buckets)
-        finally:
-            batch.unpersist()
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        LiveIndex(batch.sparkSession, target).apply(batch, f"{stream_name}-{batch_id:08d}")
 
     stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(take_in)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -113,7 +46,4 @@ def run_incremental_document_load(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def read_documents(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target.rstrip('/')}/documents")
+    return index

@@ -150,11 +150,11 @@ def test_document_stream_replaces_by_position(spark, tmp_path):
     second = [_landing(3, "a.json", "2024-01-03 00:00:00", [{"title": "One, again", "year": "2002"}])]
     landing, target, ck = str(tmp_path / "landing"), str(tmp_path / "index"), str(tmp_path / "ck")
     spark.createDataFrame(first, LANDING).write.mode("append").parquet(landing)
-    document_stream.run_incremental_document_load(spark, landing, target, ck, buckets=4)
+    document_stream.run_incremental_document_load(spark, landing, target, ck)
     spark.createDataFrame(second, LANDING).write.mode("append").parquet(landing)
-    document_stream.run_incremental_document_load(spark, landing, target, ck, buckets=4)
-    document_stream.run_incremental_document_load(spark, landing, target, ck, buckets=4)
-    docs = {(r.object_key, r.position): r for r in document_stream.read_documents(spark, target).collect()}
+    document_stream.run_incremental_document_load(spark, landing, target, ck)
+    index = document_stream.run_incremental_document_load(spark, landing, target, ck)
+    docs = {(r.object_key, r.position): r for r in index.documents().collect()}
     assert set(docs) == {("a.json", 1), ("a.json", 2), ("b.json", 2)}
     assert docs[("a.json", 1)].title == "One, again" and docs[("a.json", 1)].year == 2002
     assert docs[("a.json", 2)].batch_id == 1
@@ -162,8 +162,7 @@ def test_document_stream_replaces_by_position(spark, tmp_path):
     assert {(r.object_key, r.position, r.batch_id) for r in batch.collect()} == {
         (k[0], k[1], r.batch_id) for k, r in docs.items()
     }
-    postings = spark.read.parquet(str(tmp_path / "index" / "text_postings"))
-    terms = {r.term for r in postings.filter("field = 'title' AND doc_key = 'a.json#1'").collect()}
+    terms = {r.term for r in index.entries().filter("field = 'title' AND object_key = 'a.json' AND position = 1").collect()}
     assert terms == {"one", "again"}
 
 
