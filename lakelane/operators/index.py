@@ -13,7 +13,7 @@ per posting, not per token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelane.functions.text import tokens
@@ -21,6 +21,11 @@ from lakelane.functions.text import tokens
 TEXT_FIELDS = ("title", "director", "description")
 KEYWORD_FIELDS = ("genre", "title.keyword", "director.keyword")
 NUMERIC_FIELDS = ("year", "rating")
+# BM25: how fast repeats of a term saturate, and how much long values are discounted.
+K1 = 1.2
+B = 0.75
+# Shares of a term in a score are told apart in so many steps.
+PART_STEPS = 16
 # What searches filter by.
 FILTER_FIELDS = ("genre", "year", "rating")
 
@@ -98,6 +103,32 @@ def field_stats(docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def tf_part(tf: Column, dl: Column, avgdl: Column) -> Column:
+    """The term-frequency factor of BM25, below K1 + 1; times idf, it is a term's share of a score."""
+    t = tf.cast("double")
+    return t * (K1 + 1.0) / (t + K1 * (1.0 - B + B * dl.cast("double") / avgdl))
+
+
+def search_statistics(postings: DataFrame, stats: DataFrame) -> DataFrame:
+    """Term statistics with bounds for searches.
+
+    Besides df and cf: ``max_part``, the largest term-frequency factor, and
+    ``holders``, the documents whose factor reaches 1, 2, ... PART_STEPS
+    PART_STEPS-ths of its limit.
+    """
+    lengths = stats.select("field", F.try_divide("n_tokens", "n_docs").alias("_avgdl"))
+    part = tf_part(F.col("tf"), F.col("dl"), F.col("_avgdl"))
+    # One row per text field on the other side.
+    weighed = postings.join(F.broadcast(lengths), "field").withColumn("_part", part)
+    limits = [(K1 + 1.0) * step / PART_STEPS for step in range(1, PART_STEPS + 1)]
+    return weighed.groupBy("field", "term").agg(
+        F.count("*").alias("df"),
+        F.sum("tf").alias("cf"),
+        F.max("_part").alias("max_part"),
+        F.array(*[F.count_if(F.col("_part") >= limit) for limit in limits]).alias("holders"),
+    )
+
+
 def term_statistics(postings: DataFrame) -> DataFrame:
     """Per field and term: document frequency and total occurrences."""
     return postings.groupBy("field", "term").agg(

@@ -1,22 +1,24 @@
-"""Search over the index tables: BM25 ranking, keyword and range filters, facets, top-k.
+"""Relevance search, filters, facets and top-k over the index tables.
 
-BM25 (Robertson and Zaragoza, 2009) with a non-negative idf:
-``idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))`` summed over the
+``score(d) = sum(idf(t) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl)))`` over the
 distinct query terms a document holds, ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``,
 ``k1 = 1.2``, ``b = 0.75``; ``N`` and ``avgdl`` cover documents with at least one
 token in the field. Scores are rounded to six decimals and ties go to the
 smaller ``_id``.
 
-Batches of requests are answered together:
+A batch of requests, each on its own index version, is answered in one job:
 
-- equal requests (same field, distinct query terms and filters) are scored
-  once and the answer is fanned out to each request id;
-- the query terms are broadcast to the postings scan when their count is
+- Equal texts on a version are scored once, whatever their filters: postings
+  carry the fields that filters test, so scored documents only meet the filters
+  of the queries with their text, and no document is looked up.
+- Stored statistics bound every term's share of a score from above, and the k-th
+  best score from below. Terms that together stay under that bound cannot lift a
+  document into the hits, so their postings, usually by far the most, count
+  only for documents that hold another term of the query.
+- The query terms are broadcast to the postings scan when their count is
   below a fixed bound (no posting moves); above it the join is shuffled on
-  (field, term, salt), the salt spreading a very common term over tasks;
-- top-k per query uses ``row_number() <= k`` with a literal bound, which Spark
-  plans as a per-task group limit before the shuffle, so a query hitting most
-  documents sends at most k rows per task to the final ranking.
+  field, term and a salt that spreads very common terms over tasks.
+- Ranking keeps at most k hits per query and task before its shuffle.
 """
 
 from __future__ import annotations
@@ -25,47 +27,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelane.functions.text import distinct_tokens
-from lakelane.operators.index import TEXT_FIELDS
+from lakelane.operators.index import FILTER_FIELDS, K1, PART_STEPS, TEXT_FIELDS, tf_part
 from lakelane.operators.trips import ranked_top
 from lakelane.session import materialize
 
-K1 = 1.2
-B = 0.75
 SCORE_DECIMALS = 6
 DEFAULT_SALTS = 8
 # Largest number of (query, term) rows broadcast to the postings scan; a row
 # is under 100 bytes, so the broadcast stays within a few tens of megabytes.
 BROADCAST_QUERY_TERMS = 250_000
-# Postings kept per term to bound each query's k-th best score from below.
-IMPACT_DEPTH = 100
-# Scores are rounded to six decimals; pruning keeps this much slack.
-PRUNE_MARGIN = 2e-6
-# Postings of all query terms above which the work is bounded first.
-PRUNE_MIN_PAIRS = 20_000_000
+# Scores are rounded to six decimals; bounds keep this much slack.
+ROUNDING_SLACK = 2e-6
 
 FILTER_COLUMNS = ("genre", "year_from", "year_to", "min_rating")
 
 
-def normalize_requests(requests: DataFrame, with_filters: bool = False) -> DataFrame:
-    """Answerable requests with their distinct query terms and a query key.
-
-    A request is answerable when ``field`` is exactly one of the text fields
-    and its text has a token. ``qkey`` identifies equal queries (field, terms
-    and, when used, filters) by a SHA-256 digest.
-    """
-    terms = distinct_tokens(F.col("query_text"))
-    filters = [F.col(c) for c in FILTER_COLUMNS] if with_filters else []
-    key_parts = F.struct(F.col("field"), terms.alias("terms"), *filters)
+def answerable(requests: DataFrame) -> DataFrame:
+    """Requests whose field is exactly a text field and whose text has a token, with sorted distinct ``terms``."""
     valid = requests.filter(F.col("field").isin(*TEXT_FIELDS))
-    out = valid.select(
-        "request_id",
-        "field",
-        terms.alias("terms"),
-        F.col("k").cast("int").alias("k"),
-        *[F.col(c) for c in (FILTER_COLUMNS if with_filters else ())],
-        F.sha2(F.to_json(key_parts), 256).alias("qkey"),
-    )
-    return out.filter(F.size("terms") > 0)
+    return valid.withColumn("terms", distinct_tokens(F.col("query_text"))).filter(F.size("terms") > 0)
 
 
 def request_stats(requests: DataFrame) -> DataFrame:
@@ -75,7 +55,7 @@ def request_stats(requests: DataFrame) -> DataFrame:
     A query asked by a large share of the log only grows the map-side partial
     aggregates.
     """
-    reqs = normalize_requests(requests, with_filters=True)
+    reqs = answerable(requests)
     filters = F.to_json(F.struct(*[F.col(c) for c in FILTER_COLUMNS]))
     return reqs.groupBy("field", "terms").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -84,165 +64,76 @@ def request_stats(requests: DataFrame) -> DataFrame:
     ).select("field", F.array_join("terms", " ").alias("terms"), "requests", "max_k", "filter_sets")
 
 
-def distinct_queries(requests: DataFrame, with_filters: bool = False) -> DataFrame:
-    """One row per query key with the largest k asked for it and a compact id.
-
-    ``qid`` is unique (``monotonically_increasing_id``) and is fixed by a
-    single write to the shared folder, so later joins and aggregates key on one
-    long instead of the
-    digest. The table holds one row per distinct query, a fraction of the log.
-    """
-    cols = ["qkey", "field", "terms"] + (list(FILTER_COLUMNS) if with_filters else [])
-    grouped = requests.groupBy(*cols).agg(F.max("k").alias("kmax"))
-    return materialize(grouped.withColumn("qid", F.monotonically_increasing_id()), "queries")
-
-
-def query_terms(queries: DataFrame, stats: DataFrame, term_stats: DataFrame) -> DataFrame:
-    """``(qid, field, term, idf, avgdl)`` for every indexed term of every query.
-
-    ``stats`` is the per-field statistics table (one row per text field, so
-    broadcasting it is bounded); ``term_stats`` has ``df`` per field and term.
-    Written once, since its size decides how it is joined to the postings.
-    """
-    qterms = queries.select("qid", "field", F.explode("terms").alias("term"))
-    qterms = qterms.join(term_stats.select("field", "term", "df"), ["field", "term"])
-    qterms = qterms.join(
-        F.broadcast(stats.select("field", F.col("n_docs").alias("N"), F.col("n_tokens").alias("T"))), "field"
-    )
-    n = F.col("N").cast("double")
-    idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    qterms = qterms.select(
-        "qid", "field", "term", "df", idf.alias("idf"), (F.col("T").cast("double") / n).alias("avgdl")
-    )
-    return materialize(qterms, "query-terms")
-
-
-def _posting_pairs(qterms: DataFrame, postings: DataFrame, salts: int) -> DataFrame:
-    """Every posting of every query term: query-term columns plus ``_id``, ``tf``, ``dl``."""
-    posting_cols = postings.select("field", "term", "_id", "tf", "dl")
-    qterms = qterms.select("qid", "field", "term", "idf", "avgdl")
-    if qterms.count() <= BROADCAST_QUERY_TERMS:
-        # Size checked: the query side is broadcast and postings stay where
-        # they are, so no posting is shuffled and a common term costs nothing extra.
-        return posting_cols.join(F.broadcast(qterms), ["field", "term"])
-    # Too many query terms to broadcast: shuffle both sides on
-    # (field, term, salt), building hash tables on the query side.
-    salted_q = qterms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_p = posting_cols.withColumn("_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int"))
-    return salted_p.join(salted_q.hint("shuffle_hash"), ["field", "term", "_salt"]).drop("_salt")
-
-
-def _tf_part(tf: Column, dl: Column, avgdl: Column) -> Column:
-    """The term-frequency factor of BM25 (times idf gives a term's contribution)."""
-    t = tf.cast("double")
-    return t * (K1 + 1.0) / (t + K1 * (1.0 - B + B * dl.cast("double") / avgdl))
-
-
-def _sum_scores(pairs: DataFrame) -> DataFrame:
-    part = F.col("idf") * _tf_part(F.col("tf"), F.col("dl"), F.col("avgdl"))
-    scored = pairs.groupBy("qid", "_id").agg(F.sum(part).alias("_raw"))
-    return scored.select("qid", "_id", F.round("_raw", SCORE_DECIMALS).alias("score"))
-
-
-def bm25_scores(
-    queries: DataFrame,
-    postings: DataFrame,
-    stats: DataFrame,
-    term_stats: DataFrame,
-    salts: int = DEFAULT_SALTS,
-    qterms: DataFrame | None = None,
-) -> DataFrame:
-    """``(qid, _id, score)`` for every document holding a query term (exhaustive).
-
-    ``queries`` has ``qid``, ``field`` and ``terms``. The idf and the field's
-    average length are attached to each query term before the join, so each
-    posting pair only adds its term-frequency part.
-    """
-    qterms = query_terms(queries, stats, term_stats) if qterms is None else qterms
-    return _sum_scores(_posting_pairs(qterms, postings, salts))
+def _digest(*parts: str) -> Column:
+    return F.sha2(F.to_json(F.struct(*parts)), 256)
 
 
-def term_impacts(postings: DataFrame, stats: DataFrame, depth: int = IMPACT_DEPTH) -> tuple[DataFrame, DataFrame]:
-    """Per field and term: the largest term-frequency factor, and the postings with the ``depth`` largest.
+def distinct_queries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answerable requests that want a hit, and their distinct queries with the largest k asked.
 
-    The second table keeps at most ``depth`` rows per term; the limit is
-    applied per task before the shuffle, so a term held by most documents
-    sends only ``depth`` rows per task.
+    ``tid`` is common to the queries of equal load, field and terms; ``qid`` also
+    tells filters apart. Both are compact ids, fixed by a write.
     """
-    avg = F.broadcast(stats.select("field", (F.col("n_tokens") / F.col("n_docs")).alias("avgdl")))
-    weighted = postings.join(avg, "field").select(
-        "field", "term", "_id", _tf_part(F.col("tf"), F.col("dl"), F.col("avgdl")).alias("g")
-    )
-    bounds = weighted.groupBy("field", "term").agg(F.max("g").alias("max_g"))
-    w = Window.partitionBy("field", "term").orderBy(F.col("g").desc(), F.col("_id").asc())
-    tops = weighted.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(depth)).drop("_rn")
-    return bounds, tops
-
-
-def pruned_scores(
-    queries: DataFrame,
-    postings: DataFrame,
-    stats: DataFrame,
-    term_stats: DataFrame,
-    kmax_bound: int,
-    doc_filter_cols: DataFrame | None = None,
-    salts: int = DEFAULT_SALTS,
-    qterms: DataFrame | None = None,
-) -> DataFrame:
-    """``(qid, _id, score)`` for every document that can reach its query's top k.
-
-    Exact top-k with less work than :func:`bm25_scores` (a MaxScore-style
-    bound):
-
-    1. Each term's contribution is at most ``idf * max_g``.
-    2. From the top postings of each query term, a document's partial sum is
-       a lower bound of its score; the k-th largest such bound (over
-       documents passing the query's filters, when given) is a lower bound
-       ``theta`` of the k-th best score.
-    3. Taking a query's terms by increasing bound, those whose running sum of
-       bounds stays below ``theta`` (less a margin covering the rounding to
-       six decimals) cannot lift a document into the top k on their own. Only
-       documents holding another ("essential") term are scored, in full.
-
-    ``queries`` has ``qid``, ``field``, ``terms``, ``kmax`` and, with
-    ``doc_filter_cols``, the filter columns. Rare terms are usually the
-    essential ones, so the postings of very common terms are read only for
-    the candidate documents.
+    valid = answerable(requests).filter(F.col("k") > 0)
+    valid = valid.withColumn("text_key", _digest("load", "field", "terms"))
+    valid = valid.withColumn("query_key", _digest("text_key", *FILTER_COLUMNS))
+    keys = ["query_key", "text_key", "load", "field", "terms", *FILTER_COLUMNS]
+    grouped = valid.groupBy(*keys).agg(F.max("k").cast("int").alias("kmax"))
+    queries = materialize(grouped.withColumn("qid", F.monotonically_increasing_id()), "queries")
+    texts = queries.groupBy("text_key").agg(F.min("qid").alias("tid"))
+    return valid, materialize(queries.join(texts, "text_key"), "query-texts")
+
+
+def query_terms(queries: DataFrame, term_stats: DataFrame, field_stats: DataFrame) -> DataFrame:
+    """Every indexed term of every text: ``(tid, load, field, term, idf, avgdl, needed)``.
+
+    A term is not needed if it and all terms of smaller weight together stay
+    below the text's k-th best score. That score is at least any single term's
+    k-th best share, which the stored counts by share give. Filters may drop
+    those documents, so texts with filters need all their terms.
     """
-    qterms = query_terms(queries, stats, term_stats) if qterms is None else qterms
-    bounds, tops = term_impacts(postings, stats)
-    lower = qterms.join(tops, ["field", "term"]).groupBy("qid", "_id").agg(
-        F.sum(F.col("idf") * F.col("g")).alias("lb")
-    )
-    if doc_filter_cols is not None:
-        lower = lower.join(queries.select("qid", *FILTER_COLUMNS), "qid").join(doc_filter_cols, "_id")
-        lower = lower.filter(passes_filters()).select("qid", "_id", "lb")
-    lower = lower.join(queries.select("qid", "kmax"), "qid")
-    by_bound = Window.partitionBy("qid").orderBy(F.col("lb").desc(), F.col("_id").asc())
-    ranked = lower.withColumn("_rn", F.row_number().over(by_bound)).filter(F.col("_rn") <= F.lit(kmax_bound))
-    theta = ranked.filter(F.col("_rn") == F.col("kmax")).select("qid", F.col("lb").alias("theta"))
-    ascending = Window.partitionBy("qid").orderBy(F.col("max_w").asc(), F.col("term").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    unfiltered = F.coalesce(*[F.col(c).cast("string") for c in FILTER_COLUMNS]).isNull()
+    texts = queries.groupBy("tid", "load", "field", "terms").agg(
+        F.max("kmax").alias("k"), F.every(unfiltered).alias("unfiltered")
     )
-    flagged = (
-        qterms.join(bounds, ["field", "term"])
-        .withColumn("max_w", F.col("idf") * F.col("max_g"))
-        .withColumn("_cum", F.sum("max_w").over(ascending))
-        .join(theta, "qid", "left")
-        .withColumn(
-            "essential", F.col("theta").isNull() | (F.col("_cum") >= F.col("theta") - F.lit(PRUNE_MARGIN))
-        )
-        .select("qid", "field", "term", "idf", "avgdl", "essential")
+    terms = texts.select("tid", "load", "field", "k", "unfiltered", F.explode("terms").alias("term"))
+    n = F.col("n_docs").cast("double")
+    idf = F.log(1.0 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    steps_held = F.size(F.filter("holders", lambda count: count >= F.col("k")))
+    sure_part = F.when(F.col("unfiltered"), steps_held / F.lit(PART_STEPS) * F.lit(K1 + 1)).otherwise(0.0)
+    found = terms.join(term_stats, ["load", "field", "term"]).join(field_stats, ["load", "field"])
+    weighted = found.select(
+        "tid", "load", "field", "term", idf.alias("idf"), (F.col("n_tokens") / n).alias("avgdl"),
+        (idf * F.col("max_part")).alias("_most"), (idf * sure_part).alias("_sure"),
     )
-    flagged = materialize(flagged, "query-term-flags")
-    essential = flagged.filter(F.col("essential")).drop("essential")
-    others = flagged.filter(~F.col("essential")).drop("essential")
-    pairs = _posting_pairs(essential, postings, salts)
-    candidates = pairs.select("qid", "_id").distinct()
-    wanted = candidates.join(others, "qid")
-    rest = wanted.join(postings.select("field", "term", "_id", "tf", "dl"), ["field", "term", "_id"])
-    columns = ["qid", "_id", "idf", "avgdl", "tf", "dl"]
-    return _sum_scores(pairs.select(*columns).unionByName(rest.select(*columns)))
+    text = Window.partitionBy("tid")
+    lightest_first = text.orderBy("_most", "term").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    needed = F.sum("_most").over(lightest_first) >= F.max("_sure").over(text) - F.lit(ROUNDING_SLACK)
+    return materialize(weighted.withColumn("needed", needed).drop("_most", "_sure"), "query-terms")
+
+
+def posting_pairs(terms: DataFrame, postings: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Every posting of every query term."""
+    keys = ["load", "field", "term"]
+    if terms.count() <= BROADCAST_QUERY_TERMS:
+        # Size checked. Postings stay where they are.
+        return postings.join(F.broadcast(terms), keys)
+    salted = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread = postings.withColumn("_salt", F.pmod(F.col("_id"), F.lit(salts)).cast("int"))
+    return spread.join(salted.hint("shuffle_hash"), [*keys, "_salt"]).drop("_salt")
+
+
+def scored_documents(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(tid, _id, score)`` and the filter fields of every document that can be a hit of its text."""
+    share = (F.col("idf") * tf_part(F.col("tf"), F.col("dl"), F.col("avgdl"))).alias("_share")
+    columns = ["tid", "_id", share, *[F.col(f).alias(f"d_{f}") for f in FILTER_FIELDS]]
+    pairs = posting_pairs(terms.filter("needed"), postings).select(*columns)
+    others = terms.filter("NOT needed")
+    if not others.isEmpty():
+        candidates = pairs.select("tid", "_id").distinct()
+        pairs = pairs.unionByName(posting_pairs(others, postings).select(*columns).join(candidates, ["tid", "_id"], "left_semi"))
+    fields = [F.any_value(f"d_{f}").alias(f"d_{f}") for f in FILTER_FIELDS]
+    return pairs.groupBy("tid", "_id").agg(F.round(F.sum("_share"), SCORE_DECIMALS).alias("score"), *fields)
 
 
 def top_hits(scores: DataFrame, kmax_bound: int, k_col: str = "kmax") -> DataFrame:
@@ -287,72 +178,42 @@ def passes_filters(doc_prefix: str = "d_") -> Column:
 
 
 def answer_requests(
-    requests: DataFrame,
-    docs: DataFrame,
-    postings: DataFrame,
-    stats: DataFrame,
-    term_stats: DataFrame,
-    with_filters: bool = False,
-    kmax_bound: int | None = None,
-    salts: int = DEFAULT_SALTS,
-    prune: bool | None = None,
+    requests: DataFrame, postings: DataFrame, term_stats: DataFrame, field_stats: DataFrame
 ) -> DataFrame:
-    """``(request_id, rank, _id, score)``: each answerable request's top-k hits.
+    """``(request_id, version, rank, _id, score)``: each answerable request's top k hits that pass its filters.
 
-    With ``prune`` only documents that can reach a query's top k are scored
-    (see :func:`pruned_scores`); without it every document holding a query
-    term is. Both give the same hits. By default pruning is used when the
-    query terms hold more than ``PRUNE_MIN_PAIRS`` postings in all.
+    ``requests`` carry the ``version`` that answers them and its ``load``; the
+    tables hold all loads.
     """
-    reqs = normalize_requests(requests, with_filters)
-    queries = distinct_queries(reqs, with_filters)
-    if kmax_bound is None:
-        # One scalar: the largest k asked. It bounds the per-task group limit.
-        kmax_bound = int(queries.agg(F.max("kmax")).first()[0] or 0)
-    keyed = reqs.join(queries.select("qkey", "qid"), "qkey")
-    if kmax_bound <= 0:
-        return keyed.select(
-            "request_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("_id"), F.lit(0.0).alias("score")
-        ).limit(0)
-    doc_cols = None
-    if with_filters:
-        doc_cols = docs.select(
-            "_id", F.col("genre").alias("d_genre"), F.col("year").alias("d_year"), F.col("rating").alias("d_rating")
-        )
-    qterms = query_terms(queries, stats, term_stats)
-    if prune is None:
-        # Exhaustive scoring reads every posting of every query term: one
-        # scalar (the sum of their document frequencies) decides whether
-        # bounding the work first pays off.
-        prune = int(qterms.agg(F.sum("df")).first()[0] or 0) > PRUNE_MIN_PAIRS
-    if prune:
-        scores = pruned_scores(queries, postings, stats, term_stats, kmax_bound, doc_cols, salts, qterms)
-    else:
-        scores = bm25_scores(queries, postings, stats, term_stats, salts, qterms)
-    carry = ["qid", "kmax"] + (list(FILTER_COLUMNS) if with_filters else [])
-    scores = scores.join(queries.select(*carry), "qid")
-    if with_filters:
-        scores = scores.join(doc_cols, "_id").filter(passes_filters())
-    hits = top_hits(scores, kmax_bound)
-    return fan_out(keyed, hits, salts)
-
-
-def match(
-    docs: DataFrame,
-    postings: DataFrame,
-    stats: DataFrame,
-    term_stats: DataFrame,
-    field: str,
-    text: str,
-    k: int,
-) -> DataFrame:
-    """``(rank, _id, score)``: the top ``k`` documents for one query on one field."""
-    spark = docs.sparkSession
-    request = spark.createDataFrame(
-        [(0, field, text, k)], "request_id long, field string, query_text string, k int"
-    )
-    hits = answer_requests(request, docs, postings, stats, term_stats, kmax_bound=k, salts=DEFAULT_SALTS)
-    return hits.select("rank", "_id", "score")
+    valid, queries = distinct_queries(requests)
+    # The largest k bounds what each task sends to the ranking. Loads that nobody asks, one per version, are not read.
+    largest_k, loads = queries.agg(F.max("kmax"), F.collect_set("load")).first()
+    tables = [t.filter(F.col("load").isin(loads)) for t in (term_stats, field_stats, postings)]
+    scored = scored_documents(query_terms(queries, *tables[:2]), tables[2])
+    candidates = scored.join(queries.select("tid", "qid", "kmax", *FILTER_COLUMNS), "tid")
+    hits = top_hits(candidates.filter(passes_filters()), int(largest_k or 0))
+    return fan_out(valid.join(queries.select("query_key", "qid"), "query_key"), hits, carry=("version",))
+
+
+def without_filters(requests: DataFrame) -> DataFrame:
+    """The requests as if they had asked for no filter."""
+    return requests.withColumns({c: F.lit(None).cast(requests.schema[c].dataType) for c in FILTER_COLUMNS})
+
+
+def match(postings: DataFrame, term_stats: DataFrame, field_stats: DataFrame, field: str, text: str, k: int) -> DataFrame:
+    """``(rank, _id, score)``: the top ``k`` documents of one index for one query on one field.
+
+    The query's terms are filters on the scans of postings and statistics, which
+    are stored in order of term.
+    """
+    spark = postings.sparkSession
+    columns = "request_id long, version int, load string, field string, query_text string, k int, genre string, "
+    columns += "year_from int, year_to int, min_rating double"
+    request = spark.createDataFrame([(0, 0, "", field, text, k, None, None, None, None)], columns)
+    words = answerable(request).select("terms").first()
+    wanted = (F.col("field") == field) & F.col("term").isin(*(words["terms"] if words else []))
+    tables = [postings.filter(wanted), term_stats.filter(wanted), field_stats]
+    return answer_requests(request, *[t.withColumn("load", F.lit("")) for t in tables]).select("rank", "_id", "score")
 
 
 def term_filter(docs: DataFrame, field: str, values: list[str]) -> DataFrame:

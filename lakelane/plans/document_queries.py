@@ -9,7 +9,7 @@ shared folder, and derive the index tables from it.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from lakelane.functions.text import distinct_tokens
 from lakelane.operators import documents as D
 from lakelane.operators import index as I
 from lakelane.operators import search as S
-from lakelane.operators import versioned_search as VS
 from lakelane.plans import document_load as L
 from lakelane.session import fresh_dir, materialize
 from lakelane.sources.index_store import INDEX_TABLES, IndexStore
@@ -36,19 +35,28 @@ def landings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class LoadedIndex:
-    """Index tables of the current landings.
+    """Index tables of the current landings, for queries that need one or two of them.
 
-    Typed elements and text postings are written once to the shared folder;
-    the other tables are derived lazily from them.
+    Typed elements are written once to the shared folder; text postings are
+    too, when a query first needs them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.mapped = materialize(D.mapped_current(landings(spark, folder)), "typed-elements")
         self.documents = D.documents_of(self.mapped)
-        self.postings = materialize(I.text_postings(self.documents), "text-postings")
         self.keywords = I.keyword_postings(self.documents)
         self.stats = I.field_stats(self.documents)
-        self.term_stats = I.term_statistics(self.postings)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return materialize(I.text_postings(self.documents), "text-postings")
+
+
+def loaded_store(spark: SparkSession, folder: str) -> IndexStore:
+    """A store with one version: a full load of the landings."""
+    store = IndexStore(spark, fresh_dir(spark, "index"))
+    L.load_documents(spark, landings(spark, folder), store)
+    return store
 
 
 def json_array_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,14 +154,12 @@ def index_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_index_search(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of every logged request, from the index version in force when it was asked."""
-    return VS.search_published(read_table(spark, folder, "search_requests"), monthly_versions(spark, folder))
+    return monthly_versions(spark, folder).search(read_table(spark, folder, "search_requests"))
 
 
 def numeric_index(spark: SparkSession, folder: str) -> DataFrame:
     """Years and ratings of the loaded documents in order of value, as the index stores them."""
-    store = IndexStore(spark, fresh_dir(spark, "numeric_index"))
-    L.load_documents(spark, landings(spark, folder), store)
-    return store.table("numeric_values").drop("load")
+    return loaded_store(spark, folder).table("numeric_values").drop("load")
 
 
 def json_array_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +182,7 @@ def field_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return LoadedIndex(spark, folder).term_stats
+    return I.term_statistics(LoadedIndex(spark, folder).postings)
 
 
 def term_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,22 +204,19 @@ def sorted_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_search(spark: SparkSession, folder: str) -> DataFrame:
-    idx = LoadedIndex(spark, folder)
-    return S.match(idx.documents, idx.postings, idx.stats, idx.term_stats, SEARCH_FIELD, SEARCH_TEXT, 10)
+    tables = loaded_store(spark, folder).search_tables()
+    return S.match(*tables, SEARCH_FIELD, SEARCH_TEXT, 10)
 
 
 def batch_match_search(spark: SparkSession, folder: str) -> DataFrame:
-    idx = LoadedIndex(spark, folder)
-    requests = read_table(spark, folder, "search_requests")
-    return S.answer_requests(requests, idx.documents, idx.postings, idx.stats, idx.term_stats)
+    """Hits of every logged request, its filters left aside."""
+    requests = S.without_filters(read_table(spark, folder, "search_requests"))
+    return loaded_store(spark, folder).search_newest(requests).drop("version")
 
 
 def filtered_match_search(spark: SparkSession, folder: str) -> DataFrame:
-    idx = LoadedIndex(spark, folder)
-    requests = read_table(spark, folder, "search_requests")
-    return S.answer_requests(
-        requests, idx.documents, idx.postings, idx.stats, idx.term_stats, with_filters=True
-    )
+    """Hits of every logged request that pass its filters."""
+    return loaded_store(spark, folder).search_newest(read_table(spark, folder, "search_requests")).drop("version")
 
 
 def search_facets(spark: SparkSession, folder: str) -> DataFrame:

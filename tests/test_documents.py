@@ -223,19 +223,6 @@ def test_edge_case_elements(spark):
     assert got[10].genre == ["1", "x", "true"]
 
 
-@pytest.mark.parametrize("with_filters", [False, True])
-def test_pruned_search_equals_exhaustive(spark, folder, with_filters):
-    from compare import multiset
-    from lakelane.operators import search as S
-
-    idx = Q.LoadedIndex(spark, folder)
-    requests = spark.read.parquet(f"{folder}/search_requests.parquet")
-    args = (requests, idx.documents, idx.postings, idx.stats, idx.term_stats)
-    exhaustive = S.answer_requests(*args, with_filters=with_filters, prune=False).collect()
-    pruned = S.answer_requests(*args, with_filters=with_filters, prune=True).collect()
-    assert multiset(pruned) == multiset(exhaustive)
-
-
 def test_search_request_stats_matches_sql(spark, folder):
     from compare import assert_same, duck
 

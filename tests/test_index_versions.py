@@ -5,8 +5,10 @@ from __future__ import annotations
 import movie_rules as R
 import pyarrow.parquet as pq
 import pytest
+from compare import multiset
+from pyspark.sql import functions as F
 
-from lakelane.operators.versioned_search import search_published
+from lakelane.operators import search as S
 from lakelane.plans import document_queries as Q
 from lakelane.sources.tables import read_table
 
@@ -57,7 +59,7 @@ def test_requests_are_answered_by_the_version_in_force(spark, folder, store, ver
         if number:
             hits = R.answer(versions[number - 1][1], request, known.setdefault(number, {}))
             expected |= {(request["request_id"], i): (number, *hit) for i, hit in enumerate(hits, start=1)}
-    rows = search_published(read_table(spark, folder, "search_requests"), store).collect()
+    rows = store.search(read_table(spark, folder, "search_requests")).collect()
     got = {(r.request_id, r["rank"]): (r.version, r._id, r.score) for r in rows}
     assert len(got) == len(rows) and got.keys() == expected.keys()
     for key, (version, _id, score) in expected.items():
@@ -65,6 +67,32 @@ def test_requests_are_answered_by_the_version_in_force(spark, folder, store, ver
         assert abs(got[key][2] - score) < 2e-6
 
 
+def test_terms_that_cannot_make_a_hit_are_left_out_without_loss(spark, folder, store, monkeypatch):
+    requests = S.without_filters(read_table(spark, folder, "search_requests")).withColumn("k", F.lit(2))
+    # Made-up requests: a rare word beside the most common ones.
+    common = store.table("term_statistics").filter("field = 'description'").orderBy(F.col("df").desc()).limit(3)
+    words = " ".join(r.term for r in common.collect())
+    rare = store.table("term_statistics").filter("field = 'description' AND df = 2").orderBy("term").limit(20)
+    at = F.lit("2024-12-01 00:00:00").cast("timestamp_ntz")
+    mixed = rare.select(
+        (F.xxhash64("load", "term")).alias("request_id"), at.alias("requested_at"), "field",
+        F.concat(F.lit(words + " "), "term").alias("query_text"), F.lit(2).alias("k"),
+    )
+    requests = requests.unionByName(mixed, allowMissingColumns=True)
+    left_out = []
+    weigh = S.query_terms
+
+    def all_needed(*args):
+        terms = weigh(*args)
+        left_out.append(terms.filter("NOT needed").count())
+        return terms.withColumn("needed", F.lit(True))
+
+    pruned = multiset(store.search(requests).collect())
+    monkeypatch.setattr(S, "query_terms", all_needed)
+    assert multiset(store.search(requests).collect()) == pruned
+    assert left_out[0] > 0
+
+
 def test_filtered_search_equals_the_plain_rules(spark, folder):
     docs, _ = R.loaded(folder)
     known, expected = {}, set()

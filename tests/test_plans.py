@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from lakelane.operators import search as S
 from lakelane.operators import synth
 from lakelane.operators import trips as ops
@@ -23,13 +25,20 @@ def test_generation_needs_no_shuffle(spark):
 
 
 def test_search_broadcasts_only_query_terms(spark, sf001):
-    idx = Q.LoadedIndex(spark, sf001)
-    requests = spark.read.parquet(f"{sf001}/search_requests.parquet")
-    queries = S.distinct_queries(S.normalize_requests(requests))
-    qterms = S.query_terms(queries, idx.stats, idx.term_stats)
-    plan = _plan(S._posting_pairs(qterms, idx.postings, S.DEFAULT_SALTS))
+    store = Q.loaded_store(spark, sf001)
+    postings, *statistics = store.search_tables()
+    load = store.newest_load()
+    requests = spark.read.parquet(f"{sf001}/search_requests.parquet").withColumn("load", F.lit(load))
+    terms = S.query_terms(S.distinct_queries(requests)[1], *statistics)
+    plan = _plan(S.posting_pairs(terms, postings))
     assert plan.count("BroadcastExchange") == 1
-    # The scan under the broadcast reads the query terms (qid, idf), not the postings (tf, dl).
+    # The scan under the broadcast reads the query terms, not the postings.
     broadcast_scan = plan.split("BroadcastExchange", 1)[1].split("FileScan parquet [", 1)[1].split("]", 1)[0]
     columns = {c.split("#")[0] for c in broadcast_scan.split(",")}
-    assert {"qid", "idf"} <= columns and not {"tf", "dl"} & columns
+    assert {"tid", "idf"} <= columns and not {"tf", "dl"} & columns
+
+
+def test_one_search_filters_the_postings_scan_by_term(spark, sf001):
+    postings = Q.loaded_store(spark, sf001).search_tables()[0]
+    plan = _plan(postings.filter((F.col("field") == "title") & F.col("term").isin("salt", "map")))
+    assert "In(term, [map,salt])" in plan or "In(term, [salt,map])" in plan
