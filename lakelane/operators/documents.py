@@ -106,14 +106,13 @@ def numbered_elements(current: DataFrame, counts: DataFrame | None = None) -> Da
     number of elements of all earlier keys plus its position, so rejected
     elements use up their ids and ids run from 1 without gaps. Per-landing
     offsets come from a running total over ``counts`` (see
-    :func:`landing_counts`; computed here when not given) and are joined back
-    by ``batch_id`` (one row per landing).
+    :func:`landing_counts`; computed here when not given) and are joined to the
+    landings, one row each, before these are split into elements.
     """
-    elems = elements(current)
     counts = landing_counts(current) if counts is None else counts
     offsets = running_offsets(counts.select("batch_id", "object_key", "_n"), ["object_key"], "_n", out="_offset")
     offsets = offsets.select("batch_id", "_offset")
-    return elems.join(offsets, "batch_id").select(
+    return elements(current.join(offsets, "batch_id"), keep=("batch_id", "object_key", "_offset")).select(
         (F.col("_offset") + F.col("position")).cast("bigint").alias("_id"),
         "batch_id",
         "object_key",
@@ -221,7 +220,7 @@ def document_versions(landings: DataFrame) -> DataFrame:
         F.col("_m.batch_id").alias("current_batch_id"),
         F.col("_m.landed_at").alias("current_landed_at"),
     )
-    sizes = current_landings(landings).select("batch_id", element_count("body").alias("elements"))
+    sizes = allow_repeated_keys(current_landings(landings)).select("batch_id", element_count("body").alias("elements"))
     return current.join(sizes, current.current_batch_id == sizes.batch_id, "left").select(
         "object_key",
         "landings",

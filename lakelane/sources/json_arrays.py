@@ -1,9 +1,9 @@
 """JSON array files: the movie loader's input format.
 
-A file holds one JSON array. Writing groups documents into blocks of
-consecutive ids (a bounded number per file), so no task ever gathers more
-than one block; block folders are zero-padded so file names sort in id
-order. Reading numbers elements across files in file-name order with a
+A file holds one JSON array. Writing cuts the documents, in order of id, where
+the running total of their bytes passes a limit, so neither a file nor the task
+that gathers it exceeds the limit by more than one document, however long
+documents are. Block folders are zero-padded so file names sort in id order. Reading numbers elements across files in file-name order with a
 distributed running total.
 """
 
@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 from lakelane.operators import documents as D
 from lakelane.operators.ordering import running_offsets
 
-DEFAULT_DOCS_PER_FILE = 10_000
+DEFAULT_FILE_BYTES = 64 << 20
 
 
 def write_json_arrays(
-    docs: DataFrame, path: str, id_col: str = "_id", json_col: str = "_source", per_file: int = DEFAULT_DOCS_PER_FILE
+    docs: DataFrame, path: str, id_col: str = "_id", json_col: str = "_source", file_bytes: int = DEFAULT_FILE_BYTES
 ) -> None:
     """Write ``json_col`` (JSON object text) as JSON arrays ordered by ``id_col``.
 
-    Ids ``1..per_file`` go to block ``00000``, the next ``per_file`` ids to
-    ``00001``, and so on; ids are dropped from the output.
+    Each file takes about ``file_bytes``, a comma per document included; ids are
+    dropped from the output.
     """
-    block = F.floor((F.col(id_col) - 1) / F.lit(per_file)).cast("bigint")
-    grouped = docs.select(block.alias("_block"), F.struct(F.col(id_col).alias("i"), F.col(json_col).alias("j")).alias("_d"))
+    sized = docs.select(F.col(id_col).alias("i"), F.col(json_col).alias("j"), (F.octet_length(json_col) + 1).alias("_n"))
+    block = F.floor(F.col("_before") / F.lit(file_bytes)).cast("bigint")
+    placed = running_offsets(sized, ["i"], "_n", out="_before")
+    grouped = placed.select(block.alias("_block"), F.struct("i", "j").alias("_d"))
     arrays = grouped.groupBy("_block").agg(F.sort_array(F.collect_list("_d")).alias("_docs"))
     text = arrays.select(
         F.lpad(F.col("_block").cast("string"), 10, "0").alias("block"),

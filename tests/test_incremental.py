@@ -172,7 +172,7 @@ def test_json_arrays_round_trip(spark, tmp_path, per_file):
     docs = [(i, json.dumps({"title": f"t{i}", "n": i})) for i in (5, 1, 4, 2, 3)]
     df = spark.createDataFrame(docs, "_id long, _source string").repartition(3)
     path = str(tmp_path / f"json{per_file}")
-    write_json_arrays(df, path, per_file=per_file)
+    write_json_arrays(df, path, file_bytes=per_file * (len(docs[0][1]) + 1))
     got = sorted((r.ordinal, json.loads(r.document)["n"]) for r in read_json_arrays(spark, path).collect())
     assert got == [(i, i) for i in range(1, 6)]
     files = sorted(_files_under_text(path))
