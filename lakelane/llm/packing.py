@@ -12,7 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,34 +22,49 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from lakelane.llm.shipping import ship_package
-from lakelane.llm.text_blocks import text_blocks
+from lakelane.llm.text_blocks import TextBlock, text_blocks
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 # Open windows are cut anew beyond this number, which bounds memory.
 MAX_OPEN_WINDOWS = 1024
-# Words whose ids a worker process remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
-
-_SIGNS = string.punctuation.encode()
+# Parts of words whose ids a worker process remembers, about 35 bytes each.
+REMEMBERED_PARTS = 2_000_000
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_WORD_SIGN = np.zeros(256, bool)
+_WORD_SIGN[list(string.punctuation.encode())] = True
+_ASCII_WORD = np.zeros(256, bool)
+_ASCII_WORD[list((string.ascii_letters + string.digits).encode())] = True
 _ID_BYTES = 4
 
 Piece = tuple[int | None, int, bytes, int]
 """Document id, ids of the document before the piece, the piece's ids, ids of the document."""
 
 
+def _word_parts(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """First and last bytes of words, which are cut before signs that follow an ASCII letter or digit."""
+    starts, ends = block.word_spans
+    marks = np.zeros(len(block.data) + 1, bool)
+    marks[1:-1] = _WORD_SIGN[block.data[1:]] & _ASCII_WORD[block.data[:-1]]
+    cuts = np.flatnonzero(marks)
+    # Where one text ends and the next begins there is a start already.
+    cuts = cuts[~np.isin(cuts, starts, assume_unique=True)]
+    return np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+
+
 class WordTokenizer:
-    """Ids of texts, remembering those of words.
+    """Ids of texts, remembering those of words by hash.
 
-    The tokenizer must lower-case, split at white space and mark word ends, so
-    that a text's ids are those of its words in turn. Ids are little-endian
-    unsigned 32-bit.
+    The tokenizer must lower-case, split at white space, and split where an
+    ASCII letter or digit meets a sign, with a mark at every end, so that a
+    text's ids are those of these parts in turn. Ids are little-endian unsigned
+    32-bit.
     """
 
     def __init__(self, definition: str) -> None:
         self._full = Tokenizer.from_str(definition)
-        # Names of special tokens inside a text are ordinary text.
-        self._full.encode_special_tokens = True
         # Words of lower-case letters need no rules before their pieces are merged.
         self._plain = Tokenizer.from_str(definition)
         self._plain.normalizer = normalizers.Sequence([])
@@ -59,36 +74,62 @@ class WordTokenizer:
         suffix = self._full.model.end_of_word_suffix
         self._ends_word = np.zeros(self._full.get_vocab_size(), bool)
         self._ends_word[[i for piece, i in self._full.get_vocab().items() if piece.endswith(suffix)]] = True
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.lower().split() for text in texts]
-        known = self._known
-        fresh = self._encode_words(set(filterfalse(known.__contains__, chain.from_iterable(words))))
-        known.update(fresh)
-        ids = [b"".join(map(known.__getitem__, text)) for text in words]
-        if len(known) > REMEMBERED_WORDS:
-            # The first words stay: they are the frequent ones.
-            for word in fresh:
-                del known[word]
-        return ids
-
-    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words. A word and the signs after it are tokens of their own, and mostly known."""
-        known, parts, missing = self._known, {}, set()
-        for word in words:
-            stem = word.rstrip(_SIGNS)
-            if len(stem) < len(word) and stem.decode("utf-8", "replace")[-1:].isalnum():
-                parts[word] = (stem, word[len(stem) :])
-                missing.update(parts[word])
-            else:
-                missing.add(word)
-        missing.difference_update(known)
-        fresh = self._encode_parts(sorted(missing))
-        for word, found in parts.items():
-            if word not in fresh:
-                fresh[word] = b"".join([fresh[part] if part in fresh else known[part] for part in found])
-        return fresh
+        self._special = [token.content.encode() for token in self._full.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew: hashes of parts in order, and where each part's ids lie in the store of ids."""
+        self._hashes = np.zeros(0, np.uint64)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids, self._used = np.zeros(1 << 16, "<u4"), 0
+
+    def encode(self, block: TextBlock) -> list[bytes]:
+        """The ids of every text of the block, as the tokenizer gives them by default."""
+        starts, ends = _word_parts(block)
+        hashes = block.span_hashes(starts, ends, fold_case=True)
+        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        at = self._remembered(block, distinct, starts[first], ends[first])[place]
+        sizes = self._sizes[at]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._starts[at] - done[:-1], sizes) + np.arange(done[-1])].tobytes()
+        cuts = (done[np.searchsorted(starts, block.bounds)] * _ID_BYTES).tolist()
+        found = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        raw = block.data.tobytes()
+        if any(name in raw for name in self._special):
+            # A special token's name is a token of its own, in its exact case and anywhere in a word.
+            for i, (a, b) in enumerate(zip(block.bounds.tolist(), block.bounds[1:].tolist())):
+                if any(name in raw[a:b] for name in self._special):
+                    text = self._full.encode(raw[a:b].decode(), add_special_tokens=False)
+                    found[i] = np.array(text.ids, "<u4").tobytes()
+        return found
+
+    def _remembered(self, block: TextBlock, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places of parts with distinct, sorted hashes; new ones are encoded first."""
+        if len(self._hashes) > REMEMBERED_PARTS:
+            self._forget()
+        at = np.searchsorted(self._hashes, hashes)
+        inside = np.minimum(at, max(0, len(self._hashes) - 1))
+        new = self._hashes[inside] != hashes if len(self._hashes) else np.ones(len(hashes), bool)
+        if new.any():
+            raw = _LOWER[block.data].tobytes()
+            parts = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            encoded = self._encode_parts(parts)
+            fresh = [encoded[part] for part in parts]
+            sizes = np.fromiter(map(len, fresh), np.int64, len(fresh)) // _ID_BYTES
+            places = self._used + np.cumsum(sizes) - sizes
+            self._store(np.frombuffer(b"".join(fresh), "<u4"))
+            self._starts = np.insert(self._starts, at[new], places)
+            self._sizes = np.insert(self._sizes, at[new], sizes)
+            self._hashes = np.insert(self._hashes, at[new], hashes[new])
+            at = np.searchsorted(self._hashes, hashes)
+        return at
+
+    def _store(self, ids: np.ndarray) -> None:
+        end = self._used + len(ids)
+        if end > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._used], np.zeros(end, "<u4")])
+        self._ids[self._used : end] = ids
+        self._used = end
 
     def _encode_parts(self, parts: list[bytes]) -> dict[bytes, bytes]:
         texts = [part.decode("utf-8", "replace") for part in parts]
@@ -222,8 +263,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_id
         for batch in batches:
             keys = batch.column(0).type
             for block in text_blocks(batch.column(1)):
-                raw, bounds = block.data.tobytes(), block.bounds.tolist()
-                ids = tokenizer.encode([raw[a:b] for a, b in zip(bounds, bounds[1:])])
+                ids = tokenizer.encode(block)
                 docs = batch.column(0).slice(block.first_row, len(block)).to_pylist()
                 for doc, found in zip(docs, ids, strict=True):
                     for window in packer.add(doc, found + end):

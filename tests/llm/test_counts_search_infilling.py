@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from lakelane.llm import token_counts
 from lakelane.llm.fill_in_middle import fill_in_middle, restored_text
 from lakelane.llm.lexical_search import rank_documents
+from lakelane.llm.packing import WordTokenizer
 from lakelane.llm.text_blocks import text_blocks
 from lakelane.llm.token_counts import count_tokens
 
@@ -129,3 +130,18 @@ def test_infilling_moves_the_middle_lines_and_can_be_undone(spark, tmp_path, tex
     forms = Counter(r.form for r in rows)
     assert min(forms["psm"], forms["spm"]) > 100 and 20 < forms["plain"] < 90
     assert fill_in_middle(stored(spark, tmp_path, [])).count() == 0
+
+
+def test_remembered_word_parts_give_the_tokenizers_ids(texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, ours = Tokenizer.from_str(definition), WordTokenizer(definition)
+    draw = random.Random(8)
+    signs = ["İ", ".", "'", "s", "T", "ll", "é", "é", "3", "_", " ", "\n", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "̸", "ß", " "]
+    made = ["".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(5000)] + texts
+    for block in text_blocks(pa.array(made)):
+        found = ours.encode(block)
+        part = [t or "" for t in made[block.first_row : block.first_row + len(block)]]
+        expected = plain.encode_batch(part, add_special_tokens=False)
+        for text, ids, encoded in zip(part, found, expected):
+            assert list(memoryview(ids).cast("I")) == encoded.ids, text[:80]
