@@ -247,7 +247,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, sizes = batch.column("name").to_numpy(), batch.column("size").to_pylist()
         for name, size, found in zip(names.tolist(), sizes, batch.column("found").to_pylist()):
             shingles = np.array([f["shingle"] for f in found], np.int64).view(np.uint64)
-            keys = index_keys(shingles, np.array([f["sets"] for f in found], np.int64), size)
+            keys = set(index_keys(shingles, np.array([f["sets"] for f in found], np.int64), size))
             entries.extend(keys)
             owners.extend([(name, size)] * len(keys))
         yield pa.RecordBatch.from_arrays(
@@ -324,6 +324,19 @@ def _index_entries(sets: DataFrame) -> DataFrame:
     return found.mapInArrow(_index, "entry long, name long, size long")
 
 
+def _telling_entries(index: DataFrame, member: str) -> DataFrame:
+    """The index without entries that yield no pairs of members of their own.
+
+    Copies share all entries of a long passage, and entries of the same members
+    yield the same pairs, so one of them is enough. Sets of members are told
+    apart by 128 bits.
+    """
+    marks = [F.bit_xor(F.xxhash64(member, F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
+    members = index.groupBy("entry").agg(F.count("*").alias("count"), *marks).where(F.col("count") > 1)
+    kept = members.groupBy("count", "members_0", "members_1").agg(F.min("entry").alias("entry"))
+    return index.join(kept.select("entry"), "entry", "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of names a and b whose sets are similar enough."""
     first = sets.select(F.col("name").alias("a"), F.col("shingles").alias("_a"))
@@ -364,49 +377,42 @@ def _sketches_fit(one: str, other: str, sizes: Column) -> Column:
     return (100 + THRESHOLD_PERCENT) * differing <= (100 - THRESHOLD_PERCENT) * sizes
 
 
-def _pairs_across(index: DataFrame, groups: DataFrame, sets: DataFrame, everyone: bool) -> DataFrame:
-    """Pairs of sets that share an entry but are in different groups.
+def _rooted(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with a name, and the root of its group; a set without links is its own."""
+    rooted = sets.join(groups.withColumnRenamed("node", "name"), "name", "left")
+    return rooted.withColumn("root", F.coalesce("root", "name"))
 
-    Sets outside an entry's largest group meet all its sets if everyone is
-    set, else only one set of the largest group, one of LEADERS by entry. The
-    largest group's own sets never meet, so groups of copies cost nothing.
-    """
+
+def _pairs_with_leaders(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets outside an entry's largest group, each with one set of that group, one of LEADERS by entry."""
     draw = F.xxhash64("name", F.pmod("entry", F.lit(LEADERS)))
-    grouped = index.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn(
-        "root", F.coalesce("root", "name")
-    )
+    grouped = _rooted(index, groups)
     mixed = (
         grouped.groupBy("entry", "root")
         .agg(F.count("*").alias("sets"), F.min(F.struct(draw, "name", "size")).alias("leader"))
         .groupBy("entry")
         .agg(F.max(F.struct("sets", "root", "leader")).alias("largest"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
-        .select("entry", "largest.root", "largest.leader")
-        .withColumnRenamed("root", "largest")
+        .select("entry", F.col("largest.root").alias("largest"), "largest.leader")
     )
-    others = grouped.join(mixed, "entry").where(F.col("root") != F.col("largest"))
-    if everyone:
-        sketches = sets.select("name", "sketch")
-        met = (
-            grouped.join(mixed.select("entry"), "entry", "left_semi")
-            .join(sketches, "name")
-            .select("entry", F.struct("name", "size").alias("_met"), F.col("root").alias("_root"), F.col("sketch").alias("_sketch"))
-        )
-        others = (
-            others.join(sketches, "name")
-            .join(met, "entry")
-            .where(
-                (F.col("_root") != F.col("root"))
-                & _sizes_fit("size", "_met.size")
-                & _sketches_fit("sketch", "_sketch", F.col("size") + F.col("_met.size"))
-            )
-        )
-    else:
-        others = others.withColumn("_met", F.col("leader"))
-    return (
-        others.where(_sizes_fit("size", "_met.size"))
-        .select(F.least("_met.name", "name").alias("a"), F.greatest("_met.name", "name").alias("b"))
-        .distinct()
+    others = grouped.join(mixed, "entry").where((F.col("root") != F.col("largest")) & _sizes_fit("size", "leader.size"))
+    return others.select(F.least("leader.name", "name").alias("a"), F.greatest("leader.name", "name").alias("b")).distinct()
+
+
+def _pairs_across(index: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of sets whose groups differ but share an entry, and whose sketches allow a link.
+
+    Groups that share one entry mostly share many, so groups are paired first,
+    once each. Sets of one group never meet, so groups of copies cost nothing.
+    """
+    entries = _telling_entries(_rooted(index, groups).select("entry", "root").distinct(), "root")
+    other = entries.select("entry", F.col("root").alias("_root"))
+    meetings = entries.join(other, "entry").where(F.col("root") < F.col("_root")).select("root", "_root").distinct()
+    members = _rooted(sets.select("name", "size", "sketch"), groups)
+    met = members.select(F.col("root").alias("_root"), *[F.col(c).alias(f"_{c}") for c in ("name", "size", "sketch")])
+    fit = _sizes_fit("size", "_size") & _sketches_fit("sketch", "_sketch", F.col("size") + F.col("_size"))
+    return meetings.join(members, "root").join(met, "_root").where(fit).select(
+        F.col("name").alias("a"), F.col("_name").alias("b")
     )
 
 
@@ -434,12 +440,13 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         "shingle-counts",
     )
     sets = materialize(_with_partners(documents, counted), "shingle-sets")
-    index = materialize(_index_entries(sets), "shingle-index")
+    index = materialize(_telling_entries(materialize(_index_entries(sets), "shingle-index"), "name"), "telling-entries")
     links = materialize(_verified(_leader_pairs(index), sets), "links")
     groups = connected_components(links)
     # Few pairs first: each link that joins two groups spares all pairs between them.
-    for everyone in (False, True):
-        more = materialize(_verified(_pairs_across(index, groups, sets, everyone), sets), "links")
+    for across in (False, True):
+        pairs = _pairs_across(index, groups, sets) if across else _pairs_with_leaders(index, groups)
+        more = materialize(_verified(pairs, sets), "links")
         links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
         groups = connected_components(links)
 
