@@ -1,38 +1,44 @@
-"""Word probabilities by logistic mixing of bit predictors.
-
-Frequent words have a binary code; other words share one code word. Each bit
-of a text's code is predicted from the text's class and after the last 1, 2
-and 3 words. Classes are found by the frequent words of texts and separate
-languages above all. What follows each run of words is counted over the whole
-training corpus, each run for itself, so these counts grow with the corpus and
-are kept in parts. Predictions are added in the logistic domain by weights
-gated by the place in the code, and each text refines the weights as it goes
-on. Words without a code are spelled by letters where no count knows them.
+"""Text probabilities by logistic mixing of bit predictors.
+
+A text is a row of symbols: frequent words, a mark before each other word,
+the letters of such a word up to the blank that closes it, and the text's end.
+Every symbol has a binary code. Each bit of it is predicted from hashed
+contexts: for words the kind of text and the preceding words, for letters the
+preceding letters. What followed in a context is counted over the whole training
+corpus. Predictions are added in the logistic domain by weights, gated by the
+place in the code, and each text refines its weights as it goes on.
+
+The chances of a bit's two values add up to 1 whatever the tables hold, so
+contexts that share a slot cost accuracy, but scores stay probabilities.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from lakelane.llm.text_blocks import TextBlock, mix
-from lakelane.llm.text_maps import per_text
-
-SLOT_BITS = 19
-# Words are predicted after up to this many others.
-PRECEDING = 3
-# Low bits of a follower: its leaf of the code.
-LEAF_BITS = 10
-CLASSES = 8
-GATES = 6
-LETTER_ORDERS = (1, 2, 4)
-LEARNING_RATE = 0.002
-# A text refines its weights each time after this many bits.
-STRETCH = 128
-
-_SLOTS = 1 << SLOT_BITS
+
+INPUTS = 3
+# Texts are told apart by the word, of the most frequent ones, that they favour most.
+LEADING_WORDS = 256
+# A text refines its weights after this many symbols; stretches then double up to the longest.
+STRETCH, LONGEST_STRETCH = 32, 256
+LEARNING_RATE = 0.003
+# Weights that every text begins with, by input: for words, and for letters.
+FIRST_WEIGHTS = (0.9, 0.2, 0.1), (0.2, 0.5, 0.5)
+# Places in a symbol's code with weights of their own; the last stands for all further ones.
+PLACES = 4
+# Added to both counts of a bit, so that rare contexts predict with care.
+PRIOR = 0.4
+
+_BLANK = 32
+_SCALE = 16
+_GATES = 2 * PLACES
+_COUNTED_SYMBOLS = 1 << 15
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -40,278 +46,205 @@ _FOLD[65:91] += 32
 def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The numbers of all ranges starts[i]..ends[i] - 1, one after another."""
     sizes = ends - starts
-    return np.arange(sizes.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-
-
-class WordCode:
-    """A prefix code: one code word per frequent word, one for all others, one for the end of a text.
-
-    Leaves are numbered from left to right, so each node of the code covers a range of leaves.
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _binary_code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A prefix code that is short for heavy symbols: symbol, node and bit of every step."""
+    count = len(weights)
+    heap = [(int(weight) + 1, symbol) for symbol, weight in enumerate(weights)]
+    heapq.heapify(heap)
+    above, bit = np.full(2 * count - 1, -1), np.zeros(2 * count - 1, np.int64)
+    for node in range(count, 2 * count - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        above[[left, right]], bit[right] = node, 1
+        heapq.heappush(heap, (a + b, node))
+    symbols, at, steps = np.arange(count), np.arange(count), []
+    while len(at := at[inner := above[at] >= 0]):
+        symbols = symbols[inner]
+        steps.append((symbols, above[at] - count, bit[at]))
+        at = above[at]
+    return tuple(np.concatenate(part) for part in zip(*steps))
+
+
+class SymbolCode:
+    """Binary codes of words and letters.
+
+    Symbols are the given words in order of hash, the mark before other words,
+    the end of a text, and the 256 bytes.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, others: int, texts: int) -> None:
+    def __init__(self, words: np.ndarray, counts: np.ndarray, others: int, texts: int, letters: np.ndarray) -> None:
         order = np.argsort(words)
-        self.words = words[order]
-        self.other, self.end, self.texts = len(words), len(words) + 1, texts
-        weights = [*counts[order].tolist(), others, texts]
-        heap = [(int(weight) + 1, value, (value,)) for value, weight in enumerate(weights)]
-        heapq.heapify(heap)
-        paths: list[list[tuple[int, int]]] = [[] for _ in weights]
-        node = len(weights)
-        while len(heap) > 1:
-            (a, _, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-            for side in (left, right):
-                for value in side:
-                    paths[value].append((side[0], len(side)))
-            heapq.heappush(heap, (a + b, node, left + right))
-            node += 1
-        self.values = np.array(heap[0][2])
-        self.leaves = np.argsort(self.values)
-        self.lengths = np.array([len(path) for path in paths])
+        self.words, self.counts = words[order], counts[order]
+        self.other, self.end, self.letter = len(words), len(words) + 1, len(words) + 2
+        self.texts = texts
+        leading = order.argsort()[np.argsort(-counts, kind="stable")[:LEADING_WORDS]]
+        self.leads = np.full(self.letter, len(leading))
+        self.leads[leading] = np.arange(len(leading))
+        self.lead_shares = (self.counts[leading] + 1) / (counts.sum() + others + 1)
+        word_steps = _binary_code(np.array([*self.counts, others, texts]))
+        letter_steps = _binary_code(letters)
+        symbols = np.concatenate([word_steps[0], letter_steps[0] + self.letter])
+        nodes = np.concatenate([word_steps[1], letter_steps[1] + self.letter])
+        bits = np.concatenate([word_steps[2], letter_steps[2]])
+        order = np.argsort(symbols, kind="stable")
+        self.lengths = np.bincount(symbols, minlength=self.letter + 256)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        steps = np.array([step for path in paths for step in reversed(path)])
-        self.low = self.leaves[steps[:, 0]]
-        self.high = self.low + steps[:, 1]
-        self.gates = np.minimum(spread(np.zeros(len(paths), int), self.lengths), GATES - 1).astype(np.int32)
+        self.nodes = mix(nodes[order].astype(np.uint64) + np.uint64(1)).astype(np.uint32)
+        self.bits = bits[order]
+        # Steps are listed from the last to the first.
+        place = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(len(order)) - 1
+        self.gates = np.minimum(place, PLACES - 1) + PLACES * (symbols[order] >= self.letter)
+        self.signs = ((2 * self.bits - 1) / _SCALE).astype(np.float32)
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word's code word."""
+        """The symbol of each word."""
         if not len(self.words):
             return np.full(len(hashes), self.other)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, self.other)
 
-
-class TextClasses:
-    """Classes of texts, each with its own shares of the coded words.
-
-    A text is in the class that gives it the highest probability. Naming the
-    class is part of the text's score, so that scores stay probabilities.
-    """
-
-    def __init__(self, sums: np.ndarray, sizes: np.ndarray) -> None:
-        """sums has the coded words of each class, sizes its number of texts."""
-        overall = (sums.sum(axis=0) + 1) / (sums.sum() + sums.shape[1])
-        # The last two code words stand for all other words and for ends.
-        self.logs = np.log10((sums + 20 * overall) / (sums.sum(axis=1, keepdims=True) + 20))
-        self.logs[:, -2:] = 0
-        self.shares = np.log10((sizes + 1) / (sizes.sum() + len(sizes)))
-
-    def of(self, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
-        """The class of each text."""
-        return np.argmax([per_text(logs[symbols], word_bounds) + s for logs, s in zip(self.logs, self.shares)], axis=0)
+    def favourites(self, symbols: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+        """For each text, the leading word that is most over-represented in it."""
+        texts, leads = len(word_bounds) - 1, len(self.lead_shares)
+        owners = np.repeat(np.arange(texts), np.diff(word_bounds))
+        counts = np.bincount(owners * (leads + 1) + self.leads[symbols], minlength=texts * (leads + 1))
+        counts = counts.reshape(texts, leads + 1)[:, :leads]
+        expected = np.diff(word_bounds)[:, None] * self.lead_shares
+        gains = counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))
+        return np.argmax(np.column_stack([gains, np.full(texts, 1e-6)]), axis=1)
 
 
 @dataclass
-class CodeStream:
-    """The words of several texts, each text closed by its end.
-
-    followers has, for each number of preceding words, the hash of those words
-    above the leaf of the word that follows them.
-    """
-
-    values: np.ndarray
-    followers: np.ndarray
-    texts: np.ndarray
-
-
-def encode(hashes: np.ndarray, symbols: np.ndarray, word_bounds: np.ndarray, code: WordCode) -> CodeStream:
-    """Words of each text, then its end."""
-    texts = len(word_bounds) - 1
-    ends = word_bounds[1:] + np.arange(texts)
-    total = len(hashes) + texts
-    at_end = np.zeros(total, bool)
-    at_end[ends] = True
-    values, words = np.full(total, code.end), np.zeros(total, np.uint64)
-    values[~at_end], words[~at_end] = symbols, hashes
-    first = np.concatenate([[0], ends[:-1] + 1])[:texts]
-    sizes = np.diff(np.append(first, total))
-    place = np.arange(total) - np.repeat(first, sizes)
-    leaves = code.leaves[values].astype(np.uint64)
-    context, followers = np.zeros(total, np.uint64), np.empty((PRECEDING, total), np.uint64)
-    for order in range(1, PRECEDING + 1):
-        context[order:] += words[:-order] * np.uint64(2 * order + 1) * (place[order:] >= order)
-        followers[order - 1] = (mix(context + np.uint64(order)) >> np.uint64(LEAF_BITS + 1) << np.uint64(LEAF_BITS)) | leaves
-    return CodeStream(values, followers, np.repeat(np.arange(texts), sizes))
-
-
-def count_followers(followers: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct followers in order, and the sum of times for each."""
-    order = np.argsort(followers)
-    followers = followers[order]
-    first = np.flatnonzero(np.append(True, followers[1:] != followers[:-1])[: len(followers)])
-    return followers[first], np.add.reduceat(times[order], first) if len(first) else np.zeros(0, np.int64)
-
-
-class FollowerCounts:
-    """How often words follow others, for some of all contexts."""
-
-    def __init__(self, followers: np.ndarray, times: np.ndarray) -> None:
-        self.followers, self.sums = followers, np.concatenate([[0], np.cumsum(times, dtype=np.int64)])
-
-    def _below(self, followers: np.ndarray) -> np.ndarray:
-        return self.sums[np.searchsorted(self.followers, followers)]
-
-    def odds(self, wanted: np.ndarray, code: WordCode, own: int = 0) -> np.ndarray:
-        """For each wanted follower, the logistic prediction of each step to its leaf by its context.
-
-        own is taken off the counts of the wanted followers.
-        """
-        context = wanted >> np.uint64(LEAF_BITS) << np.uint64(LEAF_BITS)
-        values = code.values[(wanted - context).astype(np.int64)]
-        lengths = code.lengths[values]
-        root = self._below(context + np.uint64(1 << LEAF_BITS)) - self._below(context)
-        leaf = self._below(wanted + np.uint64(1)) - self._below(wanted)
-        after = np.repeat(root, lengths)
-        ends = np.cumsum(lengths)
-        # All steps have the same count where the context has one follower.
-        split = np.flatnonzero(root != leaf)
-        steps = spread(code.starts[values[split]], code.starts[values[split]] + lengths[split])
-        above = np.repeat(context[split], lengths[split])
-        low, high = (self._below(above + edge[steps].astype(np.uint64)) for edge in (code.low, code.high))
-        after[spread((ends - lengths)[split], ends[split])] = high - low
-        before = np.append(0, after[:-1])[: len(after)]
-        before[ends - lengths] = root
-        return np.log((np.maximum(after - own, 0) + 0.3) / (before - after + 0.3)).astype(np.float16)
-
-
-def letter_slots(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each letter order, slots of the context and of context and letter, for words and the blank after each."""
-    sizes = ends - starts + 1
+class SymbolStream:
+    """Symbols of several texts, INPUTS contexts of each symbol, and the bounds of texts."""
+
+    symbols: np.ndarray
+    contexts: np.ndarray
+    bounds: np.ndarray
+
+
+def _letter_contexts(letters: np.ndarray, place: np.ndarray, prefixes: np.ndarray) -> Iterator[np.ndarray]:
+    """The last 2 and 4 letters of the word so far, and all of them."""
+    padded, last = np.append(np.zeros(4, np.uint8), letters), np.zeros(len(letters), np.uint64)
+    for back in range(1, 5):
+        previous = np.where(place >= back, padded[4 - back : len(padded) - back], 0).astype(np.uint64)
+        last |= previous << np.uint64(8 * (back - 1))
+        if back in (2, 4):
+            yield mix(last + (np.uint64(back) << np.uint64(40)))
+    yield prefixes
+
+
+def read_symbols(block: TextBlock, code: SymbolCode, words: np.ndarray) -> SymbolStream:
+    """The texts of a block as symbols; words are the symbols of its words."""
+    hashes, bounds, (starts, ends) = block.word_hashes(), block.word_bounds, block.word_spans
+    other = words == code.other
+    sizes = np.where(other, ends - starts + 2, 1)
+    texts = np.repeat(np.arange(len(block)), np.diff(bounds))
+    until = np.concatenate([[0], np.cumsum(sizes)])
+    at, closes = until[:-1] + texts, until[bounds[1:]] + np.arange(len(block))
+    total = int(until[-1]) + len(block)
+    symbols, contexts = np.full(total, code.end), np.zeros((INPUTS, total), np.uint32)
+    symbols[at] = words
+
+    # Words and ends, each text for itself.
+    heads = np.sort(np.concatenate([at, closes]))
+    first = np.searchsorted(heads, np.append(0, closes[:-1] + 1)[: len(block)])
+    count = np.diff(np.append(first, len(heads)))
+    place = np.arange(len(heads)) - np.repeat(first, count)
+    known = np.zeros(total, np.uint64)
+    known[at] = hashes
+    known = known[heads]
+    before = [np.zeros(len(heads), np.uint64) for _ in range(2)]
+    for back in (1, 2):
+        before[back - 1][back:] = known[:-back] * (place[back:] >= back)
+    kind = np.repeat(code.favourites(words, bounds), count).astype(np.uint64)
+    pair = before[0] * np.uint64(3) + before[1]
+    for i, values in enumerate((kind, before[0] + np.uint64(101), pair + np.uint64(102))):
+        contexts[i, heads] = mix(values).astype(np.uint32)
+
+    # Letters of other words, each word closed by a blank.
+    starts, ends, sizes = starts[other], ends[other], sizes[other] - 1
     to = np.cumsum(sizes) - sizes
-    letters = np.full(int(sizes.sum()), 32, np.uint8)
+    letters = np.full(int(sizes.sum()), _BLANK, np.uint8)
     letters[spread(to, to + sizes - 1)] = _FOLD[block.data[spread(starts, ends)]]
-    padded = np.concatenate([np.full(4, 32, np.uint8), letters]).astype(np.uint32)
     place = np.arange(len(letters)) - np.repeat(to, sizes)
-    context, slots, shift = np.zeros(len(letters), np.uint32), [], np.uint32(32 - SLOT_BITS)
-    for back in range(1, max(LETTER_ORDERS) + 1):
-        previous = np.where(place >= back, padded[4 - back : len(padded) - back], 32).astype(np.uint32)
-        context |= previous << np.uint32(8 * (back - 1))
-        if back in LETTER_ORDERS:
-            mixed = (context ^ (context >> np.uint32(15))) * np.uint32(0x9E3779B1)
-            both = ((mixed ^ letters) ^ (mixed >> np.uint32(13))) * np.uint32(0x85EBCA6B)
-            slots.append(((mixed >> shift).astype(np.int32), (both >> shift).astype(np.int32)))
-    return slots
-
-
-class CorpusCounts:
-    """Counts of one part of the corpus, in one array so that parts can be added up."""
-
-    LETTER_CELLS = len(LETTER_ORDERS) * 2 * _SLOTS
-
-    def __init__(self, code: WordCode, classes: TextClasses, cells: np.ndarray | None = None) -> None:
-        size = self.LETTER_CELLS + CLASSES * (code.end + 1)
-        self.code, self.classes = code, classes
-        self.cells = np.zeros(size, np.uint32) if cells is None else cells
-        self.letters = self.cells[: self.LETTER_CELLS].reshape(len(LETTER_ORDERS), 2, _SLOTS)
-        self.by_class = self.cells[self.LETTER_CELLS :].reshape(CLASSES, code.end + 1)
-
-    def add(self, block: TextBlock) -> CodeStream:
-        hashes = block.word_hashes()
-        symbols = self.code.symbols(hashes)
-        classes = self.classes.of(symbols, block.word_bounds)
-        stream = encode(hashes, symbols, block.word_bounds, self.code)
-        cells = classes[stream.texts] * (self.code.end + 1) + stream.values
-        self.by_class += np.bincount(cells, minlength=self.by_class.size).reshape(CLASSES, -1).astype(np.uint32)
-        starts, ends = (edge[symbols == self.code.other] for edge in block.word_spans)
-        for order, both in enumerate(letter_slots(block, starts, ends)):
-            for kind in (0, 1):
-                np.add.at(self.letters[order, kind], both[kind], np.uint32(1))
-        return stream
+    cells, begins = spread(at[other] + 1, at[other] + 1 + sizes), np.repeat(starts, sizes)
+    symbols[cells] = code.letter + letters.astype(np.int64)
+    prefixes = block.span_hashes(begins, begins + place, fold_case=True)
+    for i, values in enumerate(_letter_contexts(letters, place, prefixes)):
+        contexts[i, cells] = values.astype(np.uint32)
+    return SymbolStream(symbols, contexts, np.append(0, closes + 1))
+
+
+class BitTables:
+    """For each input, 2**slot_bits slots that contexts and nodes of the code are hashed to."""
+
+    def __init__(self, code: SymbolCode, slot_bits: int) -> None:
+        self.code, self.slot_bits = code, slot_bits
+        self.cells = INPUTS << slot_bits
+
+    def steps(self, stream: SymbolStream, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All steps through the code that the chosen symbols take, and how many each takes."""
+        symbols = stream.symbols[chosen]
+        starts, lengths = self.code.starts[symbols], self.code.lengths[symbols]
+        return spread(starts, starts + lengths), lengths
+
+    def slots(self, stream: SymbolStream, chosen: np.ndarray, steps: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """For each input, the slot of every step."""
+        nodes, shift = self.code.nodes[steps], np.uint32(32 - self.slot_bits)
+        for i in range(INPUTS):
+            mixed = (np.repeat(stream.contexts[i][chosen], lengths) ^ nodes) * np.uint32(0x9E3779B1)
+            yield (mixed >> shift).astype(np.int64) + (i << self.slot_bits)
+
+    def count(self, stream: SymbolStream, counts: np.ndarray) -> None:
+        """Add the bits of all texts to counts, two for each slot."""
+        for start in range(0, len(stream.symbols), _COUNTED_SYMBOLS):
+            chosen = np.arange(start, min(start + _COUNTED_SYMBOLS, len(stream.symbols)))
+            steps, lengths = self.steps(stream, chosen)
+            bits = self.code.bits[steps]
+            for slots in self.slots(stream, chosen, steps, lengths):
+                np.add.at(counts, 2 * slots + bits, np.uint32(1))
+
+
+def predictions(counts: np.ndarray) -> np.ndarray:
+    """Logistic predictions of bit 1 from pairs of counts, in sixteenths."""
+    zeros, ones = counts.reshape(-1, 2).T + PRIOR
+    return np.clip(np.rint(_SCALE * np.log(ones / zeros)), -127, 127).astype(np.int8)
 
 
 class MixingModel:
-    """Predictions by class, and the weights that a text begins with."""
-
-    def __init__(self, counts: CorpusCounts) -> None:
-        self.code, self.classes = counts.code, counts.classes
-        leaves = counts.by_class[:, self.code.values]
-        self.class_sums = np.concatenate([np.zeros((CLASSES, 1), np.int64), np.cumsum(leaves, axis=1, dtype=np.int64)], axis=1)
-        self.letters = counts.letters.astype(np.float32)
-        self.weights = np.full((PRECEDING + 1, GATES), 0.1, np.float32)
-        self.weights[0] = 0.8
-
-    def _inputs(
-        self, stream: CodeStream, classes: np.ndarray, followers: np.ndarray, odds: np.ndarray, own: int = 0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Predictions of each bit by class and preceding words, gates, and bits up to each word.
-
-        odds belong to the distinct followers in order; own is taken off the counts by class.
-        """
-        lengths = self.code.lengths[stream.values]
-        steps = spread(self.code.starts[stream.values], self.code.starts[stream.values] + lengths)
-        named = np.repeat(classes[stream.texts], lengths)
-        after = self.class_sums[named, self.code.high[steps]] - self.class_sums[named, self.code.low[steps]]
-        bits = np.concatenate([[0], np.cumsum(lengths)])
-        before = np.append(0, after[:-1])
-        before[bits[:-1]] = self.class_sums[classes[stream.texts], -1]
-        inputs = np.empty((PRECEDING + 1, len(steps)), np.float32)
-        inputs[0] = np.log((np.maximum(after - own, 0) + 0.3) / (before - after + 0.3))
-        sizes = self.code.lengths[self.code.values[(followers & np.uint64((1 << LEAF_BITS) - 1)).astype(np.int64)]]
-        begins = np.cumsum(sizes) - sizes
-        for order in range(PRECEDING):
-            start = begins[np.searchsorted(followers, stream.followers[order])]
-            inputs[order + 1] = odds[spread(start, start + lengths)]
-        return inputs, self.code.gates[steps], bits
-
-    def fit_weights(self, texts: list[np.ndarray], counts: FollowerCounts, rounds: int = 40) -> None:
-        """Initial weights from words of some counted texts, by Newton's method per gate.
-
-        Each bit is predicted as if it had not been counted itself.
-        """
-        if not texts:
-            return
-        hashes, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
-        symbols = self.code.symbols(hashes)
-        stream = encode(hashes, symbols, bounds, self.code)
-        followers = np.unique(stream.followers)
-        odds = counts.odds(followers, self.code, own=1)
-        inputs, gates, _ = self._inputs(stream, self.classes.of(symbols, bounds), followers, odds, own=1)
-        for gate in range(GATES):
-            x = inputs[:, gates == gate].astype(np.float64)
-            weights = self.weights[:, gate].astype(np.float64)
-            for _ in range(rounds if x.shape[1] > 100 else 0):
-                p = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
-                curve = (x * (p * (1 - p))) @ x.T + np.eye(len(x))
-                step = np.linalg.solve(curve, x @ (1 - p))
-                weights += np.clip(step, -0.5, 0.5)
-                if np.abs(step).max() < 1e-6:
-                    break
-            self.weights[:, gate] = weights
-
-    def code_scores(
-        self, stream: CodeStream, classes: np.ndarray, followers: np.ndarray, odds: np.ndarray
-    ) -> np.ndarray:
-        """Log10 probability of each text's class and code, every bit predicted from earlier ones alone."""
-        inputs, gates, bits = self._inputs(stream, classes, followers, odds)
-        texts = np.arange(len(classes))
-        bounds = bits[np.searchsorted(stream.texts, np.arange(len(classes) + 1))]
-        scores, weights = np.zeros(len(texts)), np.tile(self.weights, (1, len(texts)))
-        start, end = bounds[:-1], np.minimum(bounds[:-1] + STRETCH, bounds[1:])
+    """Predictions learned from the corpus, mixed anew for each text."""
+
+    def __init__(self, tables: BitTables, table: np.ndarray) -> None:
+        self.tables, self.code, self.table = tables, tables.code, table
+
+    def scores(self, stream: SymbolStream) -> np.ndarray:
+        """Log10 probability of each text: its favourite leading word, then every bit by earlier ones alone."""
+        bounds = stream.bounds
+        texts = np.arange(len(bounds) - 1)
+        scores = np.full(len(texts), -np.log(len(self.code.lead_shares) + 1))
+        weights = np.tile(np.repeat(np.array(FIRST_WEIGHTS, np.float32).T, PLACES, axis=1), (1, len(texts)))
+        start, stretch = bounds[:-1], STRETCH
         while len(texts):
+            end = np.minimum(start + stretch, bounds[texts + 1])
             chosen = spread(start, end)
-            owner = np.repeat(texts.astype(np.int32), end - start)
-            cells = owner * np.int32(GATES) + gates[chosen]
-            known = inputs[:, chosen]
-            wrong = np.exp(np.minimum(-(weights[:, cells] * known).sum(axis=0), 60))
-            scores[texts] -= np.add.reduceat(np.log1p(wrong), np.cumsum(end - start) - (end - start))
+            steps, lengths = self.tables.steps(stream, chosen)
+            signs = self.code.signs[steps]
+            known = [self.table[slots] * signs for slots in self.tables.slots(stream, chosen, steps, lengths)]
+            last = np.cumsum(lengths)[np.cumsum(end - start) - 1]
+            taken = np.diff(last, prepend=0)
+            cells = np.repeat(np.arange(len(texts)) * _GATES, taken) + self.code.gates[steps]
+            total = sum(own[cells] * values for own, values in zip(weights, known))
+            wrong = np.exp(np.minimum(-total, 60))
+            scores[texts] -= np.add.reduceat(np.log1p(wrong), last - taken)
             more = end < bounds[texts + 1]
             if more.any():
                 error = wrong / (1 + wrong)
-                used, place = np.unique(cells, return_inverse=True)
-                for c, values in enumerate(known):
-                    step = np.bincount(place, error * values, len(used))
-                    weights[c, used] += np.clip(LEARNING_RATE * step, -0.2, 0.2)
-            texts, start = texts[more], end[more]
-            end = np.minimum(start + STRETCH, bounds[texts + 1])
-        return scores / np.log(10) + self.classes.shares[classes]
-
-    def spelling_scores(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word's letters, shorter contexts backing up longer ones."""
-        chance = np.float32(1 / 256)
-        for order, (context, both) in enumerate(letter_slots(block, starts, ends)):
-            seen, total = self.letters[order, 1][both], self.letters[order, 0][context]
-            chance = (np.minimum(seen, total) + 2 * chance) / (total + 2)
-        sums = np.concatenate([[0], np.cumsum(np.log10(chance), dtype=np.float64)])
-        to = np.cumsum(ends - starts + 1)
-        return (sums[to] - sums[to - (ends - starts + 1)]).astype(np.float32)
+                for own, values in zip(weights, known):
+                    change = LEARNING_RATE * np.bincount(cells, error * values, len(own))
+                    own += np.clip(change, -0.2, 0.2).astype(np.float32)
+                weights = weights.reshape(INPUTS, len(texts), _GATES)[:, more].reshape(INPUTS, -1)
+            texts, start, stretch = texts[more], end[more], min(2 * stretch, LONGEST_STRETCH)
+        return scores / np.log(10)

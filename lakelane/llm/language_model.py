@@ -1,466 +1,144 @@
 """Scores of texts under a language model learned from the corpus.
 
-Passes over the texts, each growing with the corpus: the most frequent words of
-all training texts get a code; classes are found among all training texts; what
-they hold is counted; all texts are scored. Runs of preceding words, and words without a code, are dealt
-out by hash to where the whole corpus's counts of each meet. Predictions for
-codes and sums for other words come back to the text.
+Three passes over the texts: count the training texts' words, of which the most
+frequent get a code of their own; count the bits that follow each hashed context;
+score all texts. Counted bits are added up in parts and shared as one table,
+so texts never travel. Counts of rarer words, which the base score needs, stay a
+distributed table that the words of each text are joined with.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelane.llm.context_mixing import (
-    CLASSES,
-    LEAF_BITS,
-    CorpusCounts,
-    FollowerCounts,
-    MixingModel,
-    TextClasses,
-    WordCode,
-    count_followers,
-    encode,
-)
+from lakelane.llm.context_mixing import BitTables, MixingModel, SymbolCode, predictions, read_symbols
 from lakelane.llm.shipping import ship_package
 from lakelane.llm.text_blocks import TextBlock, text_blocks
 from lakelane.llm.text_maps import map_text_blocks, per_text
 from lakelane.session import materialize
 
-CODED_WORDS = 1022
+CODED_WORDS = 65_534
+# Slots grow with the square root of the training tokens, as contexts that repeat do, up to what a task can hold.
+MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 24
 # Words counted together before their counts are sent on.
 COUNTED_WORDS = 1 << 20
-# Rounds in which texts move between classes after each new class.
-CLASS_ROUNDS = 2
-# Texts that the first weights, 24 numbers, are fitted to.
-FITTED_TEXTS = 150
-# Fitted texts are held in memory together, so longer ones are not drawn.
-MAX_FITTED_CHARS = 50_000
-BLOCK_BYTES = 256 << 10
-# Texts whose words are dealt out together.
-SCATTERED_BYTES = 4 << 20
-# Weight of a word's count in all texts beside its count in texts of the same class.
-SHARED_WEIGHT = 0.01
-_CHUNK = 1 << 16
+# Counts of bits that are sent and added up together.
+CHUNK = 1 << 18
+# What stands for the end of a text where letters are counted.
+_END = 256
 
 
-def _word_code(training: DataFrame) -> WordCode:
-    """A code for the most frequent words of all training texts."""
+def slot_bits(tokens: int) -> int:
+    """Size of the tables of contexts for this many training tokens."""
+    return int(np.clip(np.ceil(np.log2(max(tokens, 1)) / 2 + 10), MIN_SLOT_BITS, MAX_SLOT_BITS))
+
+
+def count_words(training: DataFrame) -> DataFrame:
+    """Stored counts n of word hashes (letter is null), and of bytes and ends of texts (word is null)."""
+    names = ["word", "letter", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, texts = ["word", "n", "texts"], 0
-        waiting: list[np.ndarray] = []
+        letters, waiting = np.zeros(_END + 1, np.int64), []
 
         def send() -> pa.RecordBatch:
             words, times = np.unique(np.concatenate(waiting), return_counts=True)
             waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times), pa.nulls(len(words), pa.int64())], names)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.nulls(len(words), pa.int32()), pa.array(times)], names)
 
         for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+            for block in text_blocks(batch.column("text")):
                 waiting.append(block.word_hashes())
-                texts += len(block)
+                letters[:_END] += np.bincount(block.data, minlength=_END)
+                letters[_END] += len(block)
                 if sum(map(len, waiting)) > COUNTED_WORDS:
                     yield send()
         if waiting:
             yield send()
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([0]), pa.array([texts])], names)
-
-    parts = training.select("text").mapInArrow(count, "word long, n long, texts long")
-    counted = materialize(parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "word-counts")
-    top = counted.where("word IS NOT NULL").orderBy(F.desc("n"), "word").limit(CODED_WORDS).toPandas()
-    total, texts = counted.agg(F.sum("n"), F.sum("texts")).first()
-    words, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    return WordCode(words, counts, int((total or 0) - counts.sum()), int(texts or 0))
-
-
-def _text_classes(training: DataFrame, code: WordCode) -> TextClasses:
-    """Up to CLASSES classes among all training texts, found by rounds of sums over their coded words.
-
-    Each new class begins with the texts that one word sets apart most from the classes so far.
-    """
-    width = code.end + 1
-    context = training.sparkSession.sparkContext
-
-    def count(block: TextBlock) -> dict[str, pa.Array]:
-        symbols = code.symbols(block.word_hashes())
-        texts = np.repeat(np.arange(len(block)), np.diff(block.word_bounds))
-        known = symbols != code.other
-        cells, times = np.unique(texts[known] * width + symbols[known], return_counts=True)
-        bounds = pa.array(np.searchsorted(cells, np.arange(len(block) + 1) * width), pa.int32())
-        lists = (pa.array((cells % width).astype(np.int16)), pa.array(times.astype(np.int32)))
-        return dict(zip(("words", "times"), (pa.ListArray.from_arrays(bounds, values) for values in lists)))
-
-    texts = materialize(
-        map_text_blocks(training.select("text"), count, "words array<smallint>, times array<int>").where("size(words) > 0"),
-        "coded-words",
-    )
+        numbers = pa.array(np.arange(_END + 1, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays([pa.nulls(_END + 1, pa.int64()), numbers, pa.array(letters)], names)
 
-    def sums(classes: TextClasses | None, split: bool, leader: tuple[int, int] | None = None) -> np.ndarray:
-        """Coded words and texts of each class; or, to split, gain, words and texts by class and leading word."""
-        shared = context.broadcast(classes)
+    parts = training.select("text").mapInArrow(count, "word long, letter int, n long")
+    return materialize(parts.groupBy("word", "letter").agg(F.sum("n").alias("n")), "word-counts")
 
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            classes, total = shared.value, 0
-            groups = 1 if classes is None else len(classes.logs)
-            for batch in batches:
-                for start in range(0, len(batch), 2000):
-                    part = batch.slice(start, 2000)
-                    rows = np.repeat(np.arange(len(part)), np.diff(part.column("words").offsets.to_numpy()))
-                    cells = rows * width + part.column("words").flatten().to_numpy()
-                    counts = np.bincount(cells, part.column("times").flatten().to_numpy(), len(part) * width).reshape(-1, width)
-                    member, sizes = np.zeros(len(part), int), counts.sum(axis=1)
-                    if classes is not None:
-                        member = np.argmax(counts @ classes.logs.T + classes.shares, axis=1)
-                    if split or leader:
-                        gains = counts * (np.log10((counts + 1e-9) / (sizes[:, None] + 20)) - classes.logs[member])
-                        leads = np.argmax(gains, axis=1)
-                    if split:
-                        values = np.column_stack([np.maximum(gains.sum(axis=1), 0), sizes, np.ones(len(part))])
-                        place = member * width + leads
-                        total += np.column_stack([np.bincount(place, v, groups * width) for v in values.T])
-                        continue
-                    if leader:
-                        member[(member == leader[0]) & (leads == leader[1])] = groups
-                    held = np.eye(groups + bool(leader))[member]
-                    total += np.column_stack([held.T @ counts, held.sum(axis=0)])
-            if not np.isscalar(total):
-                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
 
-        parts = [np.frombuffer(row.sums) for row in texts.mapInArrow(add, "sums binary").toLocalIterator()]
-        return np.sum(parts, axis=0).reshape(-1, 3 if split else width + 1) if parts else np.zeros((1, width + 1))
-
-    found = sums(None, False)
-    classes = TextClasses(found[:, :-1], found[:, -1])
-    for _ in range(CLASSES - 1 if found.any() else 0):
-        gain, words, members = sums(classes, True).T
-        # Groups of less than a thousandth of all words count for less, so that single odd texts begin no class.
-        best = int(np.argmax(gain / (words + words.sum() / 1000 + 50)))
-        if members[best] == 0 or gain[best] <= 0:
-            break
-        found = sums(classes, False, divmod(best, width))
-        for _ in range(CLASS_ROUNDS):
-            classes = TextClasses(found[:, :-1], found[:, -1])
-            found = sums(classes, False)
-        classes = TextClasses(found[:, :-1], found[:, -1])
-    return classes
-
-
-def _fitted_texts(training: DataFrame, texts: int) -> list[np.ndarray]:
-    """Some texts as hashes of words, to fit the few weights that every text begins with."""
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    short = training.where((draw < FITTED_TEXTS / max(texts, 1)) & (F.length("text") <= MAX_FITTED_CHARS))
-    hashes = map_text_blocks(
-        short,
-        lambda block: {
-            "words": pa.ListArray.from_arrays(
-                pa.array(block.word_bounds, pa.int32()), pa.array(block.word_hashes().view(np.int64))
-            )
-        },
-        "words array<bigint>",
-    )
-    return [np.array(row.words, np.int64).view(np.uint64) for row in hashes.orderBy("doc_id").collect()]
+def build_code(counted: DataFrame, tokens: int) -> SymbolCode:
+    """A code for the most frequent words, and for letters."""
+    top = counted.where("word IS NOT NULL").orderBy(F.desc("n"), "word").limit(CODED_WORDS).toPandas()
+    letters = np.zeros(_END + 1, np.int64)
+    for row in counted.where("letter IS NOT NULL").collect():
+        letters[row.letter] = row.n
+    letters[97:123] += letters[65:91]
+    letters[65:91] = 0
+    words, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    return SymbolCode(words, counts, tokens - int(counts.sum()) - int(letters[_END]), int(letters[_END]), letters[:_END])
 
 
-def _corpus_counts(
-    counted: DataFrame, code: WordCode, classes: TextClasses, fitted: list[np.ndarray], partitions: int
-) -> tuple[CorpusCounts, FollowerCounts]:
-    """Counts of all training texts: letters and words by class, and what follows the runs of words in fitted texts."""
-    hashes, bounds = np.concatenate([np.zeros(0, np.uint64), *fitted]), np.cumsum([0, *map(len, fitted)])
-    contexts = np.unique(encode(hashes, code.symbols(hashes), bounds, code).followers >> np.uint64(LEAF_BITS))
-    shared = counted.sparkSession.sparkContext.broadcast((code, classes, contexts))
+def learn_tables(training: DataFrame, tables: BitTables) -> np.ndarray:
+    """Predictions of every slot from all training texts."""
+    spark = training.sparkSession
+    shared, size = spark.sparkContext.broadcast(tables), 2 * tables.cells
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def rows(chunks: list[int], cells: list[np.ndarray], followers: list[np.ndarray | None]) -> pa.RecordBatch:
-        packed = [None if f is None else f.tobytes() for f in followers]
-        arrays = [pa.array(chunks, pa.int32()), pa.array([c.tobytes() for c in cells]), pa.array(packed, pa.binary())]
-        return pa.RecordBatch.from_arrays(arrays, ["chunk", "cells", "followers"])
+    def row(chunk: int, values: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([values], pa.binary())], ["chunk", "cells"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, classes, contexts = shared.value
-        counts, found = CorpusCounts(code, classes), (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        maybe = np.zeros(1 << 22, bool)
-        maybe[contexts >> np.uint64(31)] = True
+        tables, counts = shared.value, None
         for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                followers = counts.add(block).followers.ravel()
-                followers = followers[maybe[followers >> np.uint64(31 + LEAF_BITS)]]
-                at = np.searchsorted(contexts, followers >> np.uint64(LEAF_BITS))
-                followers = followers[contexts[np.minimum(at, len(contexts) - 1)] == followers >> np.uint64(LEAF_BITS)]
-                times = np.append(found[1], np.ones(len(followers), np.int64))
-                found = count_followers(np.append(found[0], followers), times)
-        for chunk, start in enumerate(range(0, len(counts.cells), _CHUNK)):
-            cells = counts.cells[start : start + _CHUNK]
-            if cells.any():
-                yield rows([chunk], [cells.astype(np.int64)], [None])
-        bounds = np.searchsorted(_part(found[0], partitions), np.arange(partitions + 1))
-        for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if a < b:
-                yield rows([-1 - part], [found[1][a:b]], [found[0][a:b]])
+            for block in text_blocks(batch.column("text")):
+                counts = np.zeros(size, np.uint32) if counts is None else counts
+                tables.count(read_symbols(block, tables.code, tables.code.symbols(block.word_hashes())), counts)
+        for chunk, start in enumerate(range(0, size if counts is not None else 0, CHUNK)):
+            yield row(chunk, pa.compress(counts[start : start + CHUNK].tobytes(), "zstd", asbytes=True))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-        found: defaultdict[int, list] = defaultdict(list)
         for batch in batches:
-            for row in batch.to_pylist():
-                chunk, cells = row["chunk"], np.frombuffer(row["cells"], np.int64)
-                if chunk < 0:
-                    found[chunk].append((np.frombuffer(row["followers"], np.uint64), cells))
-                else:
-                    sums[chunk] = sums[chunk] + cells if chunk in sums else cells
-        for chunk, cells in sums.items():
-            yield rows([chunk], [cells], [None])
-        for chunk, parts in found.items():
-            followers, times = count_followers(*map(np.concatenate, zip(*parts)))
-            yield rows([chunk], [times], [followers])
-
-    schema = "chunk int, cells binary, followers binary"
-    parts = counted.select("text").mapInArrow(count, schema)
+            for chunk, cells in zip(batch.column("chunk").to_pylist(), batch.column("cells")):
+                length = min(CHUNK, size - chunk * CHUNK)
+                counts = np.frombuffer(pa.decompress(cells.as_buffer(), 4 * length, "zstd"), np.uint32)
+                if chunk not in sums:
+                    sums[chunk] = np.zeros(length, np.int64)
+                sums[chunk] += counts
+        for chunk, counts in sums.items():
+            yield row(chunk, predictions(counts).tobytes())
+
+    schema = "chunk int, cells binary"
+    parts = training.select("text").mapInArrow(count, schema)
     summed = parts.repartitionById(partitions, F.pmod("chunk", F.lit(partitions))).mapInArrow(add_up, schema)
-    cells = np.zeros(len(CorpusCounts(code, classes).cells), np.int64)
-    followers, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row in summed.toLocalIterator():
-        found = np.frombuffer(row.cells, np.int64)
-        if row.chunk < 0:
-            followers.append(np.frombuffer(row.followers, np.uint64))
-            times.append(found)
-        else:
-            cells[row.chunk * _CHUNK : row.chunk * _CHUNK + len(found)] = found
-    return CorpusCounts(code, classes, cells), FollowerCounts(
-        *count_followers(np.concatenate(followers), np.concatenate(times))
-    )
-
-
-def _part(followers: np.ndarray, partitions: int) -> np.ndarray:
-    """Where counts of followers meet: parts are ranges, so sorted followers are sorted by part."""
-    return ((followers >> np.uint64(31)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
-
-
-def _home(block: int, partitions: int) -> int:
-    """Where the parts of a block of texts come together again."""
-    return ((block >> 32) * 7919 + (block & 0xFFFFFFFF)) % partitions
-
-
-def _pack(ordered: np.ndarray) -> bytes:
-    """Sorted numbers as differences, highest bytes together, which compresses well."""
-    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-_SCORED = "part int, block long, kind int, docs binary, counts binary, scores binary, words binary, spelled binary"
-_NAMES = [column.split()[0] for column in _SCORED.split(", ")]
-_TYPES = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
-_TEXTS, _WORDS, _SUMS, _CORPUS, _FOLLOWERS, _ODDS = range(6)
-# A text's class, and whether it is held out.
-_KINDS = 2 * CLASSES
-
-
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*([*row, *[None] * (len(_NAMES) - len(row))] for row in rows))
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
-
-
-def _score_texts(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Spell uncoded words of texts not learned from, and deal out uncoded words and what follows other words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixing: MixingModel = model.value
-        number = TaskContext.get().partitionId() << 32
-        waiting: list[tuple] = []
-        texts = size = 0
-
-        def send() -> pa.RecordBatch:
-            nonlocal number
-            docs, kinds, words, scores, keys, owners, spelled, data, sizes, followers, times = map(np.concatenate, zip(*waiting))
-            texts = docs.tobytes(), words.tobytes(), scores.tobytes(), data.tobytes(), sizes.tobytes()
-            rows = [(_home(number, partitions), number, _TEXTS, *texts)]
-            followers, times = count_followers(followers, times)
-            bounds = np.searchsorted(_part(followers, partitions), np.arange(partitions + 1)).tolist()
-            for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                if a < b:
-                    counts = times[a:b].astype(np.uint32).tobytes()
-                    rows.append((part, number, _FOLLOWERS, None, counts, None, _pack(followers[a:b])))
-            parts = ((keys >> np.uint64(40)) % np.uint64(partitions)).astype(np.int64)
-            order = np.lexsort((owners, keys, parts))
-            keys, owners, parts, spelled = keys[order], owners[order], parts[order], spelled[order]
-            first = np.flatnonzero(
-                np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[: len(keys)]
-            )
-            times = np.diff(np.append(first, len(keys)))
-            keys, owners, parts, spelled = keys[first], owners[first], parts[first], spelled[first]
-            bounds = np.searchsorted(parts, np.arange(partitions + 1)).tolist()
-            for part, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                if a < b:
-                    own = owners[a:b]
-                    held_out = kinds[own] % 2 == 1
-                    found = np.column_stack([own * _KINDS + kinds[own], times[a:b]]).astype(np.uint32)
-                    words_of = keys[a:b].tobytes()
-                    rows.append((part, number, _WORDS, None, found.tobytes(), None, words_of, spelled[a:b][held_out].tobytes()))
-            waiting.clear()
-            number += 1
-            return _rows(rows)
-
-        for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                part = batch.slice(block.first_row, len(block))
-                learned = part.column("learned").to_numpy(zero_copy_only=False).astype(bool)
-                hashes, bounds = block.word_hashes(), block.word_bounds
-                symbols = mixing.code.symbols(hashes)
-                classes = mixing.classes.of(symbols, bounds)
-                stream = encode(hashes, symbols, bounds, mixing.code)
-                coded = np.append(mixing.word_logs, 0.0)[np.minimum(symbols, mixing.code.other)]
-                other = symbols == mixing.code.other
-                base = per_text(np.where(other, 0.0, coded), bounds) + mixing.end_log
-                known = per_text((~other & (coded > mixing.unseen_log)).astype(np.int64), bounds) + mixing.end_known
-                owners = np.repeat(np.arange(len(block)), np.diff(bounds))
-                spell = other & ~learned[owners]
-                spelled = np.zeros(len(hashes), np.float32)
-                starts, ends = block.word_spans
-                spelled[spell] = mixing.spelling_scores(block, starts[spell], ends[spell])
-                waiting.append(
-                    (
-                        part.column("row").to_numpy(),
-                        2 * classes + ~learned,
-                        np.column_stack([np.diff(bounds) + 1, known, classes]),
-                        np.column_stack([base, np.zeros(len(block))]),
-                        hashes[other],
-                        owners[other] + texts,
-                        spelled[other],
-                        block.data,
-                        np.diff(block.bounds),
-                        *count_followers(stream.followers.ravel(), np.tile(learned[stream.texts].astype(np.int64), len(stream.followers))),
-                    )
-                )
-                texts, size = texts + len(block), size + len(block.data)
-                if size >= SCATTERED_BYTES:
-                    yield send()
-                    texts = size = 0
-        if waiting:
-            yield send()
-
-    return run
-
-
-def _count_words(model, partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count what was dealt to this partition; predict codes, and sum each text's logs and spellings."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, keys, found, spelled, runs = [], [], [], [], []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["kind"] == _TEXTS:
-                    yield _rows([tuple(row.values())])
-                    continue
-                if row["kind"] == _FOLLOWERS:
-                    runs.append((row["part"], row["block"], row["words"], np.frombuffer(row["counts"], np.uint32)))
-                    continue
-                blocks.append(row["block"])
-                keys.append(np.frombuffer(row["words"], np.uint64))
-                found.append(np.frombuffer(row["counts"], np.uint32).reshape(-1, 2))
-                spelled.append(np.frombuffer(row["spelled"], np.float32))
-        if runs:
-            every = np.concatenate([_unpack(followers) for _, _, followers, _ in runs])
-            times = np.concatenate([times for *_, times in runs])
-            counts = FollowerCounts(*count_followers(every[times > 0], times[times > 0]))
-            del every, times
-            for part, block, followers, _ in runs:
-                odds = counts.odds(_unpack(followers), model.value.code).tobytes()
-                yield _rows([(_home(block, partitions), block, _ODDS, None, np.int64(part).tobytes(), odds)])
-            del counts, runs
-        if not blocks:
-            return
-        words, place = np.unique(np.concatenate(keys), return_inverse=True)
-        every = np.concatenate(found)
-        times, classes = every[:, 1] * (every[:, 0] % 2 == 0), every[:, 0] % _KINDS // 2
-        by_class = np.bincount(place * CLASSES + classes, times, len(words) * CLASSES).reshape(-1, CLASSES)
-        counts = by_class.sum(axis=1)
-        corpus = np.array([(counts > 0).sum(), (counts == 1).sum(), *by_class.sum(axis=0)], np.int64)
-        yield _rows([(0, blocks[0], _CORPUS, None, corpus.tobytes())])
-        at = 0
-        for block, pairs, letters in zip(blocks, found, spelled):
-            own = place[at : at + len(pairs)]
-            count = counts[own]
-            likely = by_class[own, pairs[:, 0] % _KINDS // 2] + SHARED_WEIGHT * count
-            at += len(pairs)
-            texts, times = pairs[:, 0] // _KINDS, pairs[:, 1].astype(np.int64)
-            names = np.zeros(len(pairs))
-            names[pairs[:, 0] % 2 == 1] = letters
-            new = count == 0
-            used, owner = np.unique(texts, return_inverse=True)
-            sums = [
-                np.bincount(owner, times * np.log10(count + 0.5), len(used)),
-                np.bincount(owner, times * np.where(new, names, np.log10(np.where(new, 1, likely))), len(used)),
-            ]
-            numbers = [used, np.bincount(owner, times * ~new, len(used)), np.bincount(owner, times * new, len(used))]
-            packed = np.column_stack(numbers).astype(np.uint32).tobytes()
-            yield _rows([(_home(block, partitions), block, _SUMS, None, packed, np.column_stack(sums).tobytes())])
-
-    return run
-
-
-def _code_scores(mixing: MixingModel, data: bytes, sizes: np.ndarray, classes: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """Score the codes of a block of texts by the predictions that came back for it."""
-    ends = np.cumsum(sizes)
-    texts = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data))
-    streams = []
-    for block in text_blocks(texts, BLOCK_BYTES):
-        hashes = block.word_hashes()
-        stream = encode(hashes, mixing.code.symbols(hashes), block.word_bounds, mixing.code)
-        streams.append((stream, classes[block.first_row : block.first_row + len(block)]))
-    followers = np.unique(np.concatenate([stream.followers.ravel() for stream, _ in streams]))
-    return np.concatenate([mixing.code_scores(stream, own, followers, odds) for stream, own in streams])
-
-
-def _add_up(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per text, and one for what each partition says about the corpus."""
-    columns = ["row", "n_tokens", "n_known", "class", "base", "score", "others", "new", "bytes", "corpus"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: dict[int, tuple] = {}
-        sums: defaultdict[int, list] = defaultdict(list)
-        odds: defaultdict[int, list] = defaultdict(list)
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["kind"] == _CORPUS:
-                    corpus = pa.array([np.frombuffer(row["counts"], np.int64).tolist()], pa.list_(pa.int64()))
-                    whole, real = pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64())
-                    yield pa.RecordBatch.from_arrays([*[whole] * 4, real, real, whole, whole, whole, corpus], columns)
-                elif row["kind"] == _TEXTS:
-                    texts[row["block"]] = (
-                        np.frombuffer(row["docs"], np.int64),
-                        np.frombuffer(row["counts"], np.int64).reshape(-1, 3),
-                        np.frombuffer(row["scores"], np.float64).reshape(-1, 2).copy(),
-                        row["words"],
-                        np.frombuffer(row["spelled"], np.int64),
-                    )
-                elif row["kind"] == _ODDS:
-                    odds[row["block"]].append((int(np.frombuffer(row["counts"], np.int64)[0]), row["scores"]))
-                else:
-                    sums[row["block"]].append((row["counts"], row["scores"]))
-        for block, (rows, counts, scores, data, sizes) in texts.items():
-            predicted = np.frombuffer(b"".join(found for _, found in sorted(odds.pop(block))), np.float16)
-            scores[:, 1] += _code_scores(model.value, data, sizes, counts[:, 2], predicted)
-            known, new = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-            for numbers, logs in sums.pop(block, []):
-                numbers = np.frombuffer(numbers, np.uint32).reshape(-1, 3).astype(np.int64)
-                scores[numbers[:, 0]] += np.frombuffer(logs, np.float64).reshape(-1, 2)
-                known[numbers[:, 0]] += numbers[:, 1]
-                new[numbers[:, 0]] += numbers[:, 2]
-            values = [rows, counts[:, 0], counts[:, 1] + known, counts[:, 2], *scores.T, known + new, new, sizes]
-            nothing = pa.nulls(len(rows), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, values), nothing], columns)
-
-    return run
+    table = np.zeros(tables.cells, np.int8)
+    for found in summed.collect():
+        start = found.chunk * CHUNK // 2
+        table[start : start + len(found.cells)] = np.frombuffer(found.cells, np.int8)
+    return table
+
+
+def _score_block(model: MixingModel, block: TextBlock) -> dict[str, np.ndarray | pa.Array]:
+    """Score texts; words without a code are returned, to be looked up in the corpus's counts."""
+    code, hashes, bounds = model.code, block.word_hashes(), block.word_bounds
+    symbols = code.symbols(hashes)
+    other = symbols == code.other
+    texts = np.repeat(np.arange(len(block)), np.diff(bounds))[other]
+    order = np.lexsort((hashes[other], texts))
+    texts, words = texts[order], hashes[other][order]
+    first = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (words[1:] != words[:-1]))[: len(words)])
+    lists = pa.array(np.searchsorted(texts[first], np.arange(len(block) + 1)), pa.int32())
+    times = np.diff(np.append(first, len(words)))
+    logs = np.append(np.log10(code.counts + 0.5), np.log10(0.5))
+    return {
+        "n_tokens": np.diff(bounds) + 1,
+        "coded": per_text((~other).astype(np.int64), bounds),
+        "base": per_text(logs[symbols], bounds),
+        "score": model.scores(read_symbols(block, code, symbols)),
+        "bytes": np.diff(block.bounds),
+        "words": pa.ListArray.from_arrays(lists, pa.array(words[first].view(np.int64))),
+        "times": pa.ListArray.from_arrays(lists, pa.array(times, pa.int64())),
+    }
 
 
 def score_language_model(documents: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -470,62 +148,45 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     training texts hold), train_tokens, base_score (the sum of log10 of each
     token's smoothed share of the training tokens), score (log10 of the
     model's probability of the text's words) and bits_per_byte (the same in bits
-    for each byte of the text, null for empty texts). Null and empty
-    texts have one token, the end. Words nobody knows are spelled, so the score
-    covers the whole text. The documents must come from stored tables with an
-    integer doc_id, as they are read more than once; rows with the same id are
-    scored each for itself, and rows without an id are left unlearned from.
+    for each byte of the text, null for empty texts). Null and empty texts have
+    one token, the end. Other columns are not returned, whatever their names.
+    The documents must come from stored tables, as they are read more than
+    once; rows with the same id are scored each for itself. Rows for which
+    learn_from is null are not learned from.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.select(F.col(key).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), learn_from.alias("learned"))
-    training = documents.where("learned").select("doc_id", "text")
-    code = _word_code(training)
-    classes = _text_classes(training, code)
-    fitted = _fitted_texts(training, code.texts)
-    counts, followers = _corpus_counts(training, code, classes, fitted, partitions)
-    model = MixingModel(counts)
-    model.fit_weights(fitted, followers)
-    symbols = counts.by_class.sum(axis=0).astype(np.float64)
-    total, others, ends = int(symbols.sum()), int(symbols[code.other]), int(symbols[code.end])
-    model.word_logs, model.unseen_log = np.log10(symbols[: code.other] + 0.5), float(np.log10(0.5))
-    model.end_log, model.end_known = float(np.log10(ends + 0.5)), int(ends > 0)
-    coded_types = int((symbols[: code.other] > 0).sum()) + model.end_known
-
-    shared = spark.sparkContext.broadcast(model)
-    schema = (
-        "row long, n_tokens long, n_known long, class long, base double, score double, others long, new long, bytes long, "
-        "corpus array<bigint>"
-    )
-    part = F.col("part")
+    training = documents.where("learned").select("text")
+    counted = count_words(training)
+    is_token = F.col("word").isNotNull() | (F.col("letter") == _END)
+    total, types = counted.where(is_token & (F.col("n") > 0)).agg(F.sum("n"), F.count("*")).first()
+    total = total or 0
+    code = build_code(counted, total)
+    tables = BitTables(code, slot_bits(total))
+    model = spark.sparkContext.broadcast(MixingModel(tables, learn_tables(training, tables)))
     scored = materialize(
-        documents.select(F.col("doc_id").cast("long").alias("row"), "text", "learned")
-        .mapInArrow(_score_texts(shared, partitions), _SCORED)
-        .repartitionById(partitions, part)
-        .mapInArrow(_count_words(shared, partitions), _SCORED)
-        .repartitionById(partitions, part)
-        .mapInArrow(_add_up(shared), schema),
+        map_text_blocks(
+            documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()),
+            lambda block: _score_block(model.value, block),
+            "n_tokens long, coded long, base double, score double, bytes long, words array<bigint>, times array<bigint>",
+        ),
         "text-scores",
     )
-    types, singles, *by_class = (
-        n or 0 for n in scored.agg(*(F.sum(F.col("corpus")[i]) for i in range(2 + CLASSES))).first()
+    unseen, ends = float(np.log10(0.5)), code.texts
+    found = (
+        scored.select("row", F.inline(F.arrays_zip("words", "times")))
+        .join(counted.where("word IS NOT NULL").select(F.col("word").alias("words"), "n"), "words")
+        .groupBy("row")
+        .agg(F.sum("times").alias("rare"), F.sum(F.col("times") * (F.log10(F.col("n") + 0.5) - unseen)).alias("more"))
     )
-    types, singles = types + coded_types, singles + 1
-    # Of the words without a code, some are new; the others are shared out within the text's class.
-    seen = F.lit(np.log10(others + singles) - np.log10(max(others, 1)) + np.log10(np.array(by_class) + SHARED_WEIGHT * others + 1e-9))
     share = float(np.log10(total + 0.5 * (types + 1)))
-    score = (
-        F.col("score")
-        - (F.col("others") - F.col("new")) * seen[F.col("class").cast("int")]
-        - F.col("new") * float(np.log10((others + singles) / singles))
-    )
-    return scored.where(F.col("n_tokens").isNotNull()).select(
-        F.col("row").alias("doc_id"),
+    return scored.join(found, "row", "left").select(
+        "doc_id",
         "n_tokens",
-        "n_known",
+        (F.col("coded") + F.coalesce("rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * share).alias("base_score"),
-        score.alias("score"),
-        F.when(F.col("bytes") > 0, -score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
+        (F.col("base") + F.coalesce("more", F.lit(0.0)) + float(np.log10(ends + 0.5)) - F.col("n_tokens") * share).alias("base_score"),
+        "score",
+        F.when(F.col("bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
     )

@@ -15,17 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakelane.llm.context_mixing import (
-    LEAF_BITS,
-    CorpusCounts,
-    FollowerCounts,
-    MixingModel,
-    TextClasses,
-    WordCode,
-    encode,
-)
+from lakelane.llm.context_mixing import BitTables, MixingModel, SymbolCode, SymbolStream, predictions, read_symbols
 from lakelane.llm.language import fit_language_filter, identify_languages
-from lakelane.llm.language_model import _text_classes, _word_code, score_language_model
+from lakelane.llm.language_model import build_code, count_words, score_language_model
 from lakelane.llm.line_dedup import drop_repeated_lines
 from lakelane.llm.metric_tree import top_inner_products
 from lakelane.llm.mixing import mix_sources, plan_copies
@@ -128,49 +120,71 @@ def test_language_model_beats_word_counts(spark):
     assert found.score > 0.97 * found.base
 
 
-def test_short_texts_refine_their_weights():
-    code = WordCode(np.arange(1, 9, dtype=np.uint64), np.full(8, 5), 5, 5)
-    counts = CorpusCounts(code, TextClasses(np.ones((1, code.end + 1)), np.ones(1)))
-    counts.by_class[:] = 10
-    counts.by_class[:, 0] = 60
-    model = MixingModel(counts)
+def small_model(texts, slot_bits):
+    """A model of a few texts whose first words have a code; few slots make contexts collide."""
+    block = next(text_blocks(pa.array(texts)))
+    words, counts = np.unique(block.word_hashes(), return_counts=True)
+    code = SymbolCode(words[:5], counts[:5], int(counts[5:].sum()), len(texts), np.bincount(block.data, minlength=256))
+    tables = BitTables(code, slot_bits)
+    counts = np.zeros(2 * tables.cells, np.uint32)
+    tables.count(read_symbols(block, code, code.symbols(block.word_hashes())), counts)
+    return MixingModel(tables, predictions(counts)), block
+
+
+def test_chances_of_all_next_symbols_add_up_to_one():
+    """After any context, the chances of all words, and of all letters, are a distribution, collisions or not."""
+    model, block = small_model(["a few words a few more words", "Ünused and a few others", "", "a a a"], 6)
+    code = model.code
+    stream = read_symbols(block, code, code.symbols(block.word_hashes()))
+    naming = math.log10(len(code.lead_shares) + 1)
+    for at in (0, 1, 5, len(stream.symbols) - 1):
+        for symbols in (np.arange(code.letter), code.letter + np.arange(256)):
+            contexts = np.repeat(stream.contexts[:, at : at + 1], len(symbols), axis=1)
+            each = SymbolStream(symbols, contexts, np.arange(len(symbols) + 1))
+            assert np.sum(10 ** (model.scores(each) + naming)) == pytest.approx(1, rel=1e-4)
+
+
+def test_texts_are_spelled_out_in_symbols():
+    """Words without a code are read as a mark, their letters and a blank; nothing depends on other texts of a block."""
+    texts = ["a few words a few more words", "Ünused and a few others", "", " \n", "a a a"]
+    model, block = small_model(texts, 12)
+    code = model.code
+    stream = read_symbols(block, code, code.symbols(block.word_hashes()))
+    together = model.scores(stream)
+    for i, text in enumerate(texts):
+        expected = []
+        alone = next(text_blocks(pa.array([text])))
+        for word, symbol in zip(tokens(text), code.symbols(alone.word_hashes())):
+            spelled = [code.letter + b for b in f"{word} ".encode()] if symbol == code.other else []
+            expected += [symbol, *spelled]
+        assert stream.symbols[stream.bounds[i] : stream.bounds[i + 1]].tolist() == [*expected, code.end]
+        own = read_symbols(alone, code, code.symbols(alone.word_hashes()))
+        assert model.scores(own)[0] == pytest.approx(together[i], rel=1e-5)
 
-    def score(words):
-        stream = encode(np.ones(words, np.uint64), np.zeros(words, int), np.array([0, words]), code)
-        followers = np.unique(stream.followers)
-        steps = code.lengths[code.values[(followers & np.uint64((1 << LEAF_BITS) - 1)).astype(int)]].sum()
-        return model.code_scores(stream, np.zeros(1, int), followers, np.zeros(steps, np.float16))[0]
 
-    assert 200 * code.lengths[0] < 1024
-    assert score(200) - score(100) > score(100) - score(0) + 0.1
+def test_short_texts_refine_their_weights():
+    """The second half of a text of one repeated word costs less than the first."""
+    model, _ = small_model(["a b c d e a b f g h"] * 20, 12)
 
+    def score(words):
+        block = next(text_blocks(pa.array(["a " * words])))
+        return model.scores(read_symbols(block, model.code, model.code.symbols(block.word_hashes())))[0]
 
-def test_followers_are_counted_for_each_context():
-    """Predictions come from a context's own counts, however many other contexts there are."""
-    code = WordCode(np.arange(1, 9, dtype=np.uint64), np.arange(8, 0, -1), 5, 3)
-    draw = np.random.default_rng(4)
-    contexts = np.unique(draw.integers(0, 1 << 53, 1 << 20, dtype=np.uint64)) << np.uint64(LEAF_BITS)
-    leaves = draw.integers(0, len(code.values), len(contexts))
-    counts = FollowerCounts(contexts + leaves.astype(np.uint64), np.full(len(contexts), 2))
-    odds = counts.odds(counts.followers, code)
-    assert len(odds) == code.lengths[code.values[leaves]].sum()
-    assert np.allclose(odds, math.log(2.3 / 0.3), rtol=1e-3)
+    assert score(400) - score(200) > score(200) - score(0) + 0.1
 
 
-def test_small_languages_get_a_class(spark, tmp_path):
+def test_small_languages_are_told_apart(spark, tmp_path):
     """Invented words: one text in 200 is in a language of its own."""
     draw = np.random.default_rng(6)
     rows = []
     for i in range(4000):
         lang = "rare" if i % 200 == 7 else "often"
         rows.append((i, " ".join(f"{lang}{j}" for j in draw.zipf(1.3, 60) % 150), lang, None, None))
-    training = stored(spark, tmp_path, rows).select("doc_id", "text")
-    code = _word_code(training)
     counts = Counter(t for _, text, *_ in rows for t in text.split())
-    assert len(code.words) == len(counts) and code.texts == len(rows)
-    classes = _text_classes(training, code)
+    code = build_code(count_words(stored(spark, tmp_path, rows)), sum(counts.values()) + len(rows))
+    assert sorted(code.counts.tolist()) == sorted(counts.values()) and code.texts == len(rows)
     block = next(text_blocks(pa.array([text for _, text, *_ in rows]), 1 << 30))
-    found = classes.of(code.symbols(block.word_hashes()), block.word_bounds)
+    found = code.favourites(code.symbols(block.word_hashes()), block.word_bounds)
     rare = {int(c) for c, row in zip(found, rows) if row[2] == "rare"}
     assert not rare & {int(c) for c, row in zip(found, rows) if row[2] == "often"}
 
