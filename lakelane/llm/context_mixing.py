@@ -92,11 +92,11 @@ class SymbolCode:
         self.lengths = np.bincount(symbols, minlength=self.letter + 256)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.nodes = mix(nodes[order].astype(np.uint64) + np.uint64(1)).astype(np.uint32)
-        self.bits = bits[order]
+        self.bits = bits[order].astype(np.uint32)
         # Steps are listed from the last to the first.
         place = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(len(order)) - 1
         self.gates = np.minimum(place, PLACES - 1) + PLACES * (symbols[order] >= self.letter)
-        self.signs = ((2 * self.bits - 1) / _SCALE).astype(np.float32)
+        self.signs = ((2.0 * self.bits - 1) / _SCALE).astype(np.float32)
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """The symbol of each word."""
@@ -149,7 +149,9 @@ def read_symbols(block: TextBlock, code: SymbolCode, words: np.ndarray) -> Symbo
     symbols[at] = words
 
     # Words and ends, each text for itself.
-    heads = np.sort(np.concatenate([at, closes]))
+    is_head = np.zeros(total, bool)
+    is_head[at] = is_head[closes] = True
+    heads = np.flatnonzero(is_head)
     first = np.searchsorted(heads, np.append(0, closes[:-1] + 1)[: len(block)])
     count = np.diff(np.append(first, len(heads)))
     place = np.arange(len(heads)) - np.repeat(first, count)
@@ -192,11 +194,11 @@ class BitTables:
         return spread(starts, starts + lengths), lengths
 
     def slots(self, stream: SymbolStream, chosen: np.ndarray, steps: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """For each input, the slot of every step."""
+        """For each input, the slot of every step among the input's own."""
         nodes, shift = self.code.nodes[steps], np.uint32(32 - self.slot_bits)
         for i in range(INPUTS):
             mixed = (np.repeat(stream.contexts[i][chosen], lengths) ^ nodes) * np.uint32(0x9E3779B1)
-            yield (mixed >> shift).astype(np.int64) + (i << self.slot_bits)
+            yield mixed >> shift
 
     def count(self, stream: SymbolStream, counts: np.ndarray) -> None:
         """Add the bits of all texts to counts, two for each slot."""
@@ -204,8 +206,8 @@ class BitTables:
             chosen = np.arange(start, min(start + _COUNTED_SYMBOLS, len(stream.symbols)))
             steps, lengths = self.steps(stream, chosen)
             bits = self.code.bits[steps]
-            for slots in self.slots(stream, chosen, steps, lengths):
-                np.add.at(counts, 2 * slots + bits, np.uint32(1))
+            for own, slots in zip(counts.reshape(INPUTS, -1), self.slots(stream, chosen, steps, lengths)):
+                np.add.at(own, (slots << np.uint32(1) | bits).astype(np.int64), np.uint32(1))
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:
@@ -218,7 +220,7 @@ class MixingModel:
     """Predictions learned from the corpus, mixed anew for each text."""
 
     def __init__(self, tables: BitTables, table: np.ndarray) -> None:
-        self.tables, self.code, self.table = tables, tables.code, table
+        self.tables, self.code, self.table = tables, tables.code, table.reshape(INPUTS, -1)
 
     def scores(self, stream: SymbolStream) -> np.ndarray:
         """Log10 probability of each text: its favourite leading word, then every bit by earlier ones alone."""
@@ -232,7 +234,8 @@ class MixingModel:
             chosen = spread(start, end)
             steps, lengths = self.tables.steps(stream, chosen)
             signs = self.code.signs[steps]
-            known = [self.table[slots] * signs for slots in self.tables.slots(stream, chosen, steps, lengths)]
+            slots = self.tables.slots(stream, chosen, steps, lengths)
+            known = [own[found] * signs for own, found in zip(self.table, slots)]
             last = np.cumsum(lengths)[np.cumsum(end - start) - 1]
             taken = np.diff(last, prepend=0)
             cells = np.repeat(np.arange(len(texts)) * _GATES, taken) + self.code.gates[steps]

@@ -29,6 +29,8 @@ MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 24
 COUNTED_WORDS = 1 << 20
 # Counts of bits that are sent and added up together.
 CHUNK = 1 << 18
+# Training tokens counted in one table before it is sent, if that leaves work for all cores.
+TABLE_TOKENS = 1 << 22
 # What stands for the end of a text where letters are counted.
 _END = 256
 
@@ -78,7 +80,7 @@ def build_code(counted: DataFrame, tokens: int) -> SymbolCode:
     return SymbolCode(words, counts, tokens - int(counts.sum()) - int(letters[_END]), int(letters[_END]), letters[:_END])
 
 
-def learn_tables(training: DataFrame, tables: BitTables) -> np.ndarray:
+def learn_tables(training: DataFrame, tables: BitTables, tokens: int) -> np.ndarray:
     """Predictions of every slot from all training texts."""
     spark = training.sparkSession
     shared, size = spark.sparkContext.broadcast(tables), 2 * tables.cells
@@ -94,22 +96,25 @@ def learn_tables(training: DataFrame, tables: BitTables) -> np.ndarray:
                 counts = np.zeros(size, np.uint32) if counts is None else counts
                 tables.count(read_symbols(block, tables.code, tables.code.symbols(block.word_hashes())), counts)
         for chunk, start in enumerate(range(0, size if counts is not None else 0, CHUNK)):
-            yield row(chunk, pa.compress(counts[start : start + CHUNK].tobytes(), "zstd", asbytes=True))
+            # Most counts are small: with the bytes of each rank together, all but the first compress to nothing.
+            ranks = counts[start : start + CHUNK].view(np.uint8).reshape(-1, 4).T
+            yield row(chunk, pa.compress(ranks.tobytes(), "zstd", asbytes=True))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, cells in zip(batch.column("chunk").to_pylist(), batch.column("cells")):
                 length = min(CHUNK, size - chunk * CHUNK)
-                counts = np.frombuffer(pa.decompress(cells.as_buffer(), 4 * length, "zstd"), np.uint32)
+                ranks = np.frombuffer(pa.decompress(cells.as_buffer(), 4 * length, "zstd"), np.uint8).reshape(4, -1)
                 if chunk not in sums:
                     sums[chunk] = np.zeros(length, np.int64)
-                sums[chunk] += counts
+                sums[chunk] += np.ascontiguousarray(ranks.T).view(np.uint32).ravel()
         for chunk, counts in sums.items():
             yield row(chunk, predictions(counts).tobytes())
 
     schema = "chunk int, cells binary"
-    parts = training.select("text").mapInArrow(count, schema)
+    tasks = max(3 * spark.sparkContext.defaultParallelism, tokens // TABLE_TOKENS)
+    parts = training.select("text").coalesce(tasks).mapInArrow(count, schema)
     summed = parts.repartitionById(partitions, F.pmod("chunk", F.lit(partitions))).mapInArrow(add_up, schema)
     table = np.zeros(tables.cells, np.int8)
     for found in summed.collect():
@@ -164,7 +169,7 @@ def score_language_model(documents: DataFrame, learn_from: Column, key: str = "d
     total = total or 0
     code = build_code(counted, total)
     tables = BitTables(code, slot_bits(total))
-    model = spark.sparkContext.broadcast(MixingModel(tables, learn_tables(training, tables)))
+    model = spark.sparkContext.broadcast(MixingModel(tables, learn_tables(training, tables, total)))
     scored = materialize(
         map_text_blocks(
             documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()),
