@@ -118,11 +118,12 @@ class SymbolCode:
 
 @dataclass
 class SymbolStream:
-    """Symbols of several texts, INPUTS contexts of each symbol, and the bounds of texts."""
+    """Symbols of several texts, INPUTS contexts of each symbol, the bounds of texts, and the symbols of words alone."""
 
     symbols: np.ndarray
     contexts: np.ndarray
     bounds: np.ndarray
+    words: np.ndarray | None = None
 
 
 def _letter_contexts(letters: np.ndarray, place: np.ndarray, prefixes: np.ndarray) -> Iterator[np.ndarray]:
@@ -136,9 +137,9 @@ def _letter_contexts(letters: np.ndarray, place: np.ndarray, prefixes: np.ndarra
     yield prefixes
 
 
-def read_symbols(block: TextBlock, code: SymbolCode, words: np.ndarray) -> SymbolStream:
-    """The texts of a block as symbols; words are the symbols of its words."""
-    hashes, bounds, (starts, ends) = block.word_hashes(), block.word_bounds, block.word_spans
+def read_symbols(block: TextBlock, code: SymbolCode, hashes: np.ndarray) -> SymbolStream:
+    """The texts of a block as symbols; hashes are those of its words."""
+    words, bounds, (starts, ends) = code.symbols(hashes), block.word_bounds, block.word_spans
     other = words == code.other
     sizes = np.where(other, ends - starts + 2, 1)
     texts = np.repeat(np.arange(len(block)), np.diff(bounds))
@@ -177,7 +178,7 @@ def read_symbols(block: TextBlock, code: SymbolCode, words: np.ndarray) -> Symbo
     prefixes = block.span_hashes(begins, begins + place, fold_case=True)
     for i, values in enumerate(_letter_contexts(letters, place, prefixes)):
         contexts[i, cells] = values.astype(np.uint32)
-    return SymbolStream(symbols, contexts, np.append(0, closes + 1))
+    return SymbolStream(symbols, contexts, np.append(0, closes + 1), words)
 
 
 class BitTables:

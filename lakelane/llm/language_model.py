@@ -94,7 +94,7 @@ def learn_tables(training: DataFrame, tables: BitTables, tokens: int) -> np.ndar
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 counts = np.zeros(size, np.uint32) if counts is None else counts
-                tables.count(read_symbols(block, tables.code, tables.code.symbols(block.word_hashes())), counts)
+                tables.count(read_symbols(block, tables.code, block.word_hashes()), counts)
         for chunk, start in enumerate(range(0, size if counts is not None else 0, CHUNK)):
             # Most counts are small: with the bytes of each rank together, all but the first compress to nothing.
             ranks = counts[start : start + CHUNK].view(np.uint8).reshape(-1, 4).T
@@ -126,7 +126,8 @@ def learn_tables(training: DataFrame, tables: BitTables, tokens: int) -> np.ndar
 def _score_block(model: MixingModel, block: TextBlock) -> dict[str, np.ndarray | pa.Array]:
     """Score texts; words without a code are returned, to be looked up in the corpus's counts."""
     code, hashes, bounds = model.code, block.word_hashes(), block.word_bounds
-    symbols = code.symbols(hashes)
+    stream = read_symbols(block, code, hashes)
+    symbols = stream.words
     other = symbols == code.other
     texts = np.repeat(np.arange(len(block)), np.diff(bounds))[other]
     order = np.lexsort((hashes[other], texts))
@@ -139,7 +140,7 @@ def _score_block(model: MixingModel, block: TextBlock) -> dict[str, np.ndarray |
         "n_tokens": np.diff(bounds) + 1,
         "coded": per_text((~other).astype(np.int64), bounds),
         "base": per_text(logs[symbols], bounds),
-        "score": model.scores(read_symbols(block, code, symbols)),
+        "score": model.scores(stream),
         "bytes": np.diff(block.bounds),
         "words": pa.ListArray.from_arrays(lists, pa.array(words[first].view(np.int64))),
         "times": pa.ListArray.from_arrays(lists, pa.array(times, pa.int64())),

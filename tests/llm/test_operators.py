@@ -127,7 +127,7 @@ def small_model(texts, slot_bits):
     code = SymbolCode(words[:5], counts[:5], int(counts[5:].sum()), len(texts), np.bincount(block.data, minlength=256))
     tables = BitTables(code, slot_bits)
     counts = np.zeros(2 * tables.cells, np.uint32)
-    tables.count(read_symbols(block, code, code.symbols(block.word_hashes())), counts)
+    tables.count(read_symbols(block, code, block.word_hashes()), counts)
     return MixingModel(tables, predictions(counts)), block
 
 
@@ -135,7 +135,7 @@ def test_chances_of_all_next_symbols_add_up_to_one():
     """After any context, the chances of all words, and of all letters, are a distribution, collisions or not."""
     model, block = small_model(["a few words a few more words", "Ünused and a few others", "", "a a a"], 6)
     code = model.code
-    stream = read_symbols(block, code, code.symbols(block.word_hashes()))
+    stream = read_symbols(block, code, block.word_hashes())
     naming = math.log10(len(code.lead_shares) + 1)
     for at in (0, 1, 5, len(stream.symbols) - 1):
         for symbols in (np.arange(code.letter), code.letter + np.arange(256)):
@@ -149,7 +149,7 @@ def test_texts_are_spelled_out_in_symbols():
     texts = ["a few words a few more words", "Ünused and a few others", "", " \n", "a a a"]
     model, block = small_model(texts, 12)
     code = model.code
-    stream = read_symbols(block, code, code.symbols(block.word_hashes()))
+    stream = read_symbols(block, code, block.word_hashes())
     together = model.scores(stream)
     for i, text in enumerate(texts):
         expected = []
@@ -158,7 +158,7 @@ def test_texts_are_spelled_out_in_symbols():
             spelled = [code.letter + b for b in f"{word} ".encode()] if symbol == code.other else []
             expected += [symbol, *spelled]
         assert stream.symbols[stream.bounds[i] : stream.bounds[i + 1]].tolist() == [*expected, code.end]
-        own = read_symbols(alone, code, code.symbols(alone.word_hashes()))
+        own = read_symbols(alone, code, alone.word_hashes())
         assert model.scores(own)[0] == pytest.approx(together[i], rel=1e-5)
 
 
@@ -168,7 +168,7 @@ def test_short_texts_refine_their_weights():
 
     def score(words):
         block = next(text_blocks(pa.array(["a " * words])))
-        return model.scores(read_symbols(block, model.code, model.code.symbols(block.word_hashes())))[0]
+        return model.scores(read_symbols(block, model.code, block.word_hashes()))[0]
 
     assert score(400) - score(200) > score(200) - score(0) + 0.1
 
