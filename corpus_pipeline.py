@@ -8,6 +8,8 @@ All but the last return documents with their original columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,23 @@ from lakelane.llm.packing import pack_documents
 from lakelane.session import materialize, table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# Columns that stages read; all others only pass through.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def passing_others(stage: Stage) -> Stage:
+    """Give columns that no stage reads other names while the stage runs, so that they can't clash with its own."""
+
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in READ else f"_other_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).toDF(*docs.columns)
+
+    return renamed
+
+
+@passing_others
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language; all stay if the corpus names no language to learn from."""
     model = fit_language_filter(docs, learn_from=F.lit(True))
@@ -30,6 +49,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return kept.withColumnRenamed("_text", "text").select(*docs.columns)
 
 
+@passing_others
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents repeat; n_chars follows the text."""
     cleaned = drop_repeated_lines(docs)
@@ -38,6 +58,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return cleaned.select(*docs.columns)
 
 
+@passing_others
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
@@ -50,6 +71,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
+@passing_others
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin documents so that sources reach their target shares."""
     return mix_sources(docs)
