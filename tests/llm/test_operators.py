@@ -286,6 +286,23 @@ def test_language_stage_keeps_clean_texts(spark, tmp_path):
     assert corpus_pipeline.keep_identified(spark, unnamed, "").count() == len(rows)
 
 
+def test_stages_pass_on_columns_named_like_their_own(spark, tmp_path):
+    """Invented texts in two made-up languages, with extra columns that have the names stages use inside."""
+    names = ["score", "lang_pred", "n_lines", "n_dropped", "_id", "_row", "_text", "target", "size", "copies"]
+    draw = np.random.default_rng(8)
+    rows = []
+    for i in range(40):
+        words = [f"{'ab'[i % 2] * 3}{'xyzuvw'[j % 6]}{'klmn'[j % 4]}" for j in draw.integers(0, 500, 60)]
+        rows.append((i, " ".join(words), "ab"[i % 2], "web", *(f"{name} {i}" for name in names)))
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{name} string" for name in names)
+    docs = stored(spark, tmp_path, rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert kept and all(r[name] == f"{name} {r.doc_id}" for r in kept for name in names)
+
+
 def test_one_row_of_each_group_stays(spark, tmp_path):
     """Invented texts with repeated ids: exact repeats, and a copy that shares its id with another text."""
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
