@@ -24,7 +24,7 @@ from lakelane.session import materialize
 
 CODED_WORDS = 65_534
 # Slots grow with the square root of the training tokens, as contexts that repeat do, up to what a task can hold.
-MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 24
+MIN_SLOT_BITS, MAX_SLOT_BITS = 22, 24
 # Words counted together before their counts are sent on.
 COUNTED_WORDS = 1 << 20
 # Counts of bits that are sent and added up together.
