@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lakelane.llm import metric_tree
 from lakelane.llm.context_mixing import BitTables, MixingModel, SymbolCode, SymbolStream, predictions, read_symbols
 from lakelane.llm.language import fit_language_filter, identify_languages
 from lakelane.llm.language_model import build_code, count_words, score_language_model
@@ -222,6 +223,23 @@ def test_top_inner_products(spark, tmp_path):
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_move_once_however_many_tasks_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metric_tree, "TREE_VECTORS", 100)
+    monkeypatch.setattr(metric_tree, "PANEL_QUERIES", 20)
+    draw = np.random.default_rng(2)
+    vectors = draw.integers(-9, 9, size=(1000, 3)).astype(float)
+    table = stored(spark, tmp_path, [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = top_inner_products(table, F.col("vec_id") % 25 == 0, k=4, scale=1)
+    wanted = []
+    for q in range(0, 1000, 25):
+        scores = (vectors @ vectors[q]).astype(int)
+        order = [int(i) for i in np.lexsort((np.arange(1000), -scores)) if i != q][:4]
+        wanted += [(q, n + 1, i, int(scores[i])) for n, i in enumerate(order)]
+    assert sorted(map(tuple, found.collect())) == wanted
+    # Nothing is copied to every task by way of the driver.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_classifiers_on_held_out_texts(spark, tmp_path):
     """Invented texts: label 1 if a text has a rude word, or good quality if it has no signs."""
     draw = np.random.default_rng(2)
