@@ -24,6 +24,8 @@ HOURLY_COLUMNS = (
     "total_passengers",
     "trip_count",
 )
+# Whole rows that one task compares with each other.
+ROWS_PER_PART = 250_000
 
 
 def clean(df: DataFrame) -> DataFrame:
@@ -209,10 +211,12 @@ def duplicate_report(trips: DataFrame, file_col: str = "source_file") -> DataFra
     """Per landed file: rows, distinct rows and rows that repeat an earlier identical row.
 
     Rows are compared on every column (NULLs and NaNs compare equal here).
-    Identical rows are counted by a grouped aggregate on the whole row, so no
-    file's rows are gathered in one task.
+    Nearly every row is a group of its own, so they are dealt out by a hash of the
+    whole row into parts of bounded size, and each task counts within its part.
     """
-    per_row = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    parts = -(-trips.count() // ROWS_PER_PART) or 1
+    dealt = trips.withColumn("_part", F.pmod(F.xxhash64(*trips.columns), F.lit(parts)).cast("int"))
+    per_row = dealt.repartitionById(parts, "_part").groupBy("_part", *trips.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy(file_col).agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

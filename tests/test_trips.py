@@ -141,3 +141,11 @@ def test_hourly_plan_has_one_shuffle(spark, sf001):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_rows_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_PART", 3)
+    nan = float("nan")
+    rows = [("a", 0.0, 1), ("a", -0.0, 1), ("a", nan, None), ("a", nan, None), ("a", nan, 2), ("b", 0.0, 1), ("b", None, 1)]
+    report = ops.duplicate_report(spark.createDataFrame(rows, "source_file string, fare double, vendor int"))
+    assert sorted(map(tuple, report.collect())) == [("a", 5, 3, 2), ("b", 2, 2, 0)]
