@@ -133,6 +133,21 @@ def test_streaming_hourly_and_incremental_etl_match_batch(spark, tmp_path):
     assert _hourly_rows(spark.read.parquet(str(tmp_path / "t" / "hourly_stats"))) == want
 
 
+def test_hourly_state_stays_in_few_parts(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    landing, checkpoint, before = str(tmp_path / "landing"), str(tmp_path / "ck"), spark.conf.get(setting)
+    _land(spark, landing, next(iter(FILES)))
+    spark.conf.set(setting, "40")
+    try:
+        schema = _frame(spark, []).schema
+        trip_stream.run_streaming_hourly(spark, landing, schema, str(tmp_path / "h"), checkpoint)
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    parts = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(parts) == trip_stream.STATE_PARTITIONS
+
+
 LANDING = "batch_id long, object_key string, landed_at timestamp_ntz, body string"
 
 
