@@ -95,6 +95,16 @@ def test_scheduled_loads_skip_quiet_months_and_failures(spark, tmp_path):
     assert L.load_if_due(spark, _landings(spark, rows), store, dt.datetime(2024, 6, 1)) is None
 
 
+def test_scheduled_loads_parse_every_body_once(spark, tmp_path, monkeypatch):
+    # Made-up landings, one a month; the second version holds the first landing too.
+    rows = [(i, f"{i}.json", f"2024-0{i}-05 00:00:00", '[{"title": "One"}]') for i in (1, 2)]
+    store, parsed, map_elements = IndexStore(spark, str(tmp_path / "idx")), [], L.D.map_elements
+    monkeypatch.setattr(L.D, "map_elements", lambda *args: parsed.append(1) or map_elements(*args))
+    L.replay_monthly_loads(spark, _landings(spark, rows), store)
+    assert sorted(r.documents for r in store.versions().collect()) == [1, 2]
+    assert len(parsed) == 1
+
+
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
     base = shared_dir(spark)
     assert spark.sparkContext.getCheckpointDir().rstrip("/") == base
